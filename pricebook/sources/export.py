@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricebook.functions.text import canonical_charset, decode_line
+
 LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
 STANDARD_CHARSETS = {"utf-8", "utf8", "us-ascii", "iso-8859-1", "latin1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
 
@@ -24,30 +26,18 @@ STANDARD_CHARSETS = {"utf-8", "utf8", "us-ascii", "iso-8859-1", "latin1", "utf-1
 def plain_number(x: Column) -> Column:
     """Shortest round-trip text of a double in plain decimal notation.
 
-    Java prints doubles outside [1e-3, 1e7) with an exponent; the mantissa's
-    digits are shifted by the exponent instead, and trailing zeros of the
-    fraction dropped (keeping one digit after the point).
+    Java prints doubles outside [1e-3, 1e7) with an exponent; those are
+    re-read as decimals, which print plainly, and trailing zeros of the
+    fraction are dropped (one digit after the point is kept). Non-finite
+    values keep their text.
     """
     text = x.cast("string")
-    mantissa = F.substring_index(text, "E", 1)
-    exponent = F.substring_index(text, "E", -1).cast("int")
-    negative = F.startswith(mantissa, F.lit("-"))
-    unsigned = F.when(negative, F.substring(mantissa, 2, 1 << 30)).otherwise(mantissa)
-    whole = F.substring_index(unsigned, ".", 1)
-    fraction = F.substring_index(unsigned, ".", -1)
-    digits = F.concat(whole, fraction)
-    point = F.length(whole) + exponent
-    n = F.length(digits)
-    shifted = (
-        F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
-        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .otherwise(F.concat(F.substring(digits, 1, point), F.lit("."), F.substring(digits, point + 1, 1 << 30)))
+    plain = F.regexp_replace(
+        text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?[0-9])0+$", "$1"
     )
-    trimmed = F.regexp_replace(shifted, r"(\.[0-9]*?)0+$", "$1")
-    trimmed = F.when(F.endswith(trimmed, F.lit(".")), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    signed = F.when(negative, F.concat(F.lit("-"), trimmed)).otherwise(trimmed)
-    finite = F.abs(x) < F.lit(float("inf"))
-    return F.when(F.contains(text, F.lit("E")) & finite, signed).otherwise(text)
+    # Beyond the decimal range every double is a whole number.
+    whole = F.call_function("format_number", x, F.lit("0"))
+    return F.when(F.contains(text, F.lit("E")), F.coalesce(plain, whole)).otherwise(text)
 
 
 def _as_text(df: DataFrame) -> DataFrame:
@@ -101,21 +91,32 @@ def write_csv(df: DataFrame, path: str, encoding: str = "utf-8") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "utf-8") -> DataFrame:
-    """Read CSV written by ``write_csv`` back into typed columns."""
+    """Read CSV written by ``write_csv`` back into typed columns.
+
+    Charsets outside the standard set are read as raw lines, decoded with the
+    feed decoder and parsed with ``from_csv``, so the session's charset
+    setting is never left changed.
+    """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     options = _csv_options(encoding)
-    options["emptyValue"] = ""
-    options["enforceSchema"] = "false"
-    with _charset_enabled(spark, encoding):
+    if encoding.lower() in STANDARD_CHARSETS:
         raw = spark.read.options(**options).schema(text_schema).csv(path)
+    else:
+        header = ",".join(f.name for f in schema.fields)
+        codec = canonical_charset(F.lit(encoding))
+        lines = spark.read.text(path).select(
+            F.rtrim(decode_line(F.col("value").cast("binary"), codec), F.lit("\r")).alias("line")
+        )
+        parse_options = {k: v for k, v in options.items() if k not in ("header", "encoding", "lineSep")}
+        raw = lines.filter(F.col("line") != header).select(
+            F.from_csv(F.col("line"), text_schema.simpleString(), parse_options).alias("r")
+        ).select("r.*")
     typed = []
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.BooleanType):
             c = F.when(c == "true", F.lit(True)).when(c == "false", F.lit(False))
-        elif isinstance(f.dataType, T.StringType):
-            c = F.coalesce(c, F.lit(None).cast("string"))
-        else:
+        elif not isinstance(f.dataType, T.StringType):
             c = c.cast(f.dataType)
         typed.append(c.alias(f.name))
     return raw.select(*typed)
