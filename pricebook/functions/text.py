@@ -128,7 +128,11 @@ def decode_line(raw: Column, codec: Column) -> Column:
     single_byte = F.call_function(
         "translate", latin, _table_lookup(codec, 0), _table_lookup(codec, 1)
     )
-    return F.when(codec == F.lit(UTF_8), _decode_utf8(raw)).otherwise(single_byte)
+    return (
+        F.when(codec == F.lit(LATIN_1), latin)
+        .when(codec == F.lit(UTF_8), _decode_utf8(raw))
+        .otherwise(single_byte)
+    )
 
 
 def is_single_byte(codec: Column) -> Column:

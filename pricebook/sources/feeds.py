@@ -34,7 +34,21 @@ def feed_register(feed_files: DataFrame) -> DataFrame:
 
 
 def _register_for_join(feeds: FeedTables) -> DataFrame:
-    return with_optional_broadcast(feed_register(feeds.feed_files), REGISTER_BROADCAST_ROWS)
+    small = with_optional_broadcast(feeds.feed_files, REGISTER_BROADCAST_ROWS)
+    return feed_register(small)
+
+
+def spread_small_scan(lines: DataFrame) -> DataFrame:
+    """Spreads a scan of few, large splits over the session's cores.
+
+    Decoding and parsing cost CPU per line. A feed table stored as a handful
+    of unsplittable row groups would otherwise run in a handful of tasks; a
+    scan over many files already has enough splits and is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() * 2 <= cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def decoded_lines(feeds: FeedTables, dedupe: bool = False) -> DataFrame:
@@ -45,7 +59,7 @@ def decoded_lines(feeds: FeedTables, dedupe: bool = False) -> DataFrame:
     With ``dedupe`` rows repeated in (feed_id, line_no) count once; merges
     do not need that, since a copy repeats identical values.
     """
-    lines = feeds.feed_lines
+    lines = spread_small_scan(feeds.feed_lines)
     if dedupe:
         lines = lines.dropDuplicates(["feed_id", "line_no"])
     joined = lines.join(_register_for_join(feeds), "feed_id")

@@ -11,6 +11,7 @@ A tables folder holds one Parquet table per name:
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,16 @@ def small_enough_to_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
+
 def with_optional_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint behind a size check; larger sides are left to the planner."""
-    return F.broadcast(df) if small_enough_to_broadcast(df, max_rows) else df
+    """Broadcast hint behind a size check; larger sides are left to the planner.
+
+    The check runs once per DataFrame object, however often a plan reuses it.
+    """
+    small = _CHECKED.get(df)
+    if small is None:
+        small = small_enough_to_broadcast(df, max_rows)
+        _CHECKED[df] = small
+    return F.broadcast(df) if small else df
