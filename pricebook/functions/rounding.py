@@ -5,9 +5,8 @@ value of the double, true ties to even: ``round(2.675, 2)`` is 2.67 because
 2.675 is stored as 2.67499999... Spark's ``round`` and ``bround`` first turn
 the double into its shortest decimal text, so they give 2.68.
 
-Away from a tie both agree, so the common case uses ``round`` inside whole-stage
-codegen. Near a tie the value is formatted with ``format_number`` and a fixed
-pattern, which rounds the exact binary value half-to-even, and read back.
+``format_number`` with a fixed pattern formats through Java's DecimalFormat,
+which rounds the exact binary value half to even, as Python does.
 """
 
 from __future__ import annotations
@@ -42,22 +41,20 @@ def validate_digits(digits) -> int:
 def python_round(x: Column, digits=DEFAULT_DIGITS) -> Column:
     """Round a double column exactly as Python's ``round(x, digits)``.
 
-    Non-finite values pass through, and negative zero becomes 0.0.
+    ``format_number`` with a fixed pattern rounds the exact binary value half
+    to even; its text is read back as a double. The input is referenced once,
+    so the generated code stays small however complex ``x`` is. Non-finite
+    values pass through, and negative zero becomes 0.0. At three or more
+    digits the formatter misses exactly half a unit of the last place, which
+    is answered from Python's own result.
     """
     d = validate_digits(digits)
-    scale = float(10**d)
-    scaled = x * F.lit(scale)
-    fraction = scaled - F.floor(scaled)
-    tolerance = F.lit(1e-9) + F.abs(scaled) * F.lit(1e-14)
-    near_tie = F.abs(fraction - F.lit(0.5)) <= tolerance
     pattern = "0" if d == 0 else "0." + "0" * d
-    exact = F.call_function("format_number", x, F.lit(pattern)).try_cast("double")
-    half_unit = 0.5 / scale
-    finite = F.abs(x) < F.lit(float("inf"))
-    rounded = (
-        F.when(~finite, x)
-        .when(F.abs(x) == F.lit(half_unit), F.signum(x) * F.lit(round(half_unit, d)))
-        .when(near_tie, exact)
-        .otherwise(F.round(x, d))
-    )
+    text = F.call_function("format_number", x, F.lit(pattern))
+    rounded = F.coalesce(text.try_cast("double"), x)
+    if d >= 3:
+        half_unit = 0.5 / float(10**d)
+        rounded = F.when(
+            F.abs(x) == F.lit(half_unit), F.signum(x) * F.lit(round(half_unit, d))
+        ).otherwise(rounded)
     return rounded + F.lit(0.0)

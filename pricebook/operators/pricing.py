@@ -74,53 +74,76 @@ def resolved_price(tiers: Column, article_price: Column, quantity: Column) -> Co
 
 def resolve_prices(df: DataFrame, quantity: Column) -> DataFrame:
     """Replaces list_price and purchase_price by the resolved prices at a quantity."""
-    return df.withColumn(
-        "list_price", resolved_price(F.col("list_tiers"), F.col("list_price"), quantity)
-    ).withColumn(
-        "purchase_price",
-        resolved_price(F.col("purchase_tiers"), F.col("purchase_price"), quantity),
+    return df.withColumns(
+        {
+            "list_price": resolved_price(F.col("list_tiers"), F.col("list_price"), quantity),
+            "purchase_price": resolved_price(
+                F.col("purchase_tiers"), F.col("purchase_price"), quantity
+            ),
+        }
     )
 
 
-def derived_measures(
-    df: DataFrame, overhead: Column, quantity: Column, digits=DEFAULT_DIGITS
-) -> DataFrame:
-    """Adds discount, overhead, calculated price, markup, sale price and totals."""
+def measure_columns(
+    lst: Column, pur: Column, overhead: Column, quantity: Column, digits=DEFAULT_DIGITS
+) -> dict[str, Column]:
+    """Discount, overhead, calculated price, markup, sale price and totals as expressions."""
 
     def rnd(x: Column) -> Column:
         return python_round(x, digits)
 
-    lst, pur = F.col("list_price"), F.col("purchase_price")
-    calc, sale = F.col("calculated_purchase_price"), F.col("sale_price")
+    calc = rnd(pur * (F.lit(1.0) + overhead / F.lit(100.0)))
+    sale = F.coalesce(lst, calc)
     positive = quantity > 0
-    with_prices = (
-        df.withColumn(
-            "supplier_discount_pct",
-            F.when(
-                (lst > 0) & pur.isNotNull() & (pur != 0),
-                rnd((F.lit(1.0) - pur / lst) * F.lit(100.0)),
-            ),
-        )
-        .withColumn("overhead_pct", overhead)
-        .withColumn(
-            "calculated_purchase_price",
-            rnd(pur * (F.lit(1.0) + overhead / F.lit(100.0))),
-        )
-        .withColumn("sale_price", F.coalesce(lst, calc))
-        .withColumn(
-            "markup_pct",
-            F.when(
-                calc.isNotNull() & (calc != 0) & sale.isNotNull(),
-                rnd((sale / calc - F.lit(1.0)) * F.lit(100.0)),
-            ),
-        )
-        .withColumn("quantity", F.when(positive, quantity))
+    columns = {
+        "supplier_discount_pct": F.when(
+            (lst > 0) & pur.isNotNull() & (pur != 0),
+            rnd((F.lit(1.0) - pur / lst) * F.lit(100.0)),
+        ),
+        "overhead_pct": overhead,
+        "calculated_purchase_price": calc,
+        "markup_pct": F.when(
+            calc.isNotNull() & (calc != 0) & sale.isNotNull(),
+            rnd((sale / calc - F.lit(1.0)) * F.lit(100.0)),
+        ),
+        "sale_price": sale,
+        "quantity": F.when(positive, quantity),
+    }
+    for name, price in (
+        ("list_price", lst),
+        ("purchase_price", pur),
+        ("calculated_purchase_price", calc),
+        ("sale_price", sale),
+    ):
+        columns[f"total_{name}"] = F.when(positive, rnd(price * quantity))
+    return columns
+
+
+def derived_measures(
+    df: DataFrame, overhead: Column, quantity: Column, digits=DEFAULT_DIGITS
+) -> DataFrame:
+    """Adds discount, overhead, calculated price, markup, sale price and totals.
+
+    The rounded calculated price is computed in its own projection, so the
+    measures that use it read a column instead of repeating its expression.
+    """
+    with_calc = df.withColumn(
+        "calculated_purchase_price",
+        python_round(F.col("purchase_price") * (F.lit(1.0) + overhead / F.lit(100.0)), digits),
+    )
+    columns = measure_columns(F.col("list_price"), F.col("purchase_price"), overhead, quantity, digits)
+    calc = F.col("calculated_purchase_price")
+    sale = F.coalesce(F.col("list_price"), calc)
+    positive = quantity > 0
+    columns["calculated_purchase_price"] = calc
+    columns["sale_price"] = sale
+    columns["markup_pct"] = F.when(
+        calc.isNotNull() & (calc != 0) & sale.isNotNull(),
+        python_round((sale / calc - F.lit(1.0)) * F.lit(100.0), digits),
     )
-    for source in ("list_price", "purchase_price", "calculated_purchase_price", "sale_price"):
-        with_prices = with_prices.withColumn(
-            f"total_{source}", F.when(positive, rnd(F.col(source) * quantity))
-        )
-    return with_prices
+    columns["total_calculated_purchase_price"] = F.when(positive, python_round(calc * quantity, digits))
+    columns["total_sale_price"] = F.when(positive, python_round(sale * quantity, digits))
+    return with_calc.withColumns(columns)
 
 
 def price_rows(df: DataFrame, overhead, quantity, digits=DEFAULT_DIGITS) -> DataFrame:
