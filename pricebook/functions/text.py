@@ -15,9 +15,10 @@ opened with ``errors="ignore"`` would do.
 from __future__ import annotations
 
 import codecs
+import re
 from encodings import aliases as _aliases
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LATIN_1 = "latin_1"
@@ -110,23 +111,51 @@ def _decode_utf8(raw: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
-def _table_lookup(codec: Column, part: int) -> Column:
+TRANSLATION_SCHEMA = "codec string, from_chars string, to_chars string"
+CHARSET_SCHEMA = "label string, codec string, from_chars string, to_chars string"
+
+
+def translation_rows() -> list[tuple[str, str, str]]:
+    """(codec, from, to) translation strings of every single-byte charset."""
+    return [(name, *_translation(name)) for name in SINGLE_BYTE_CODECS]
+
+
+def translation_table(spark) -> DataFrame:
+    """Small table of translation strings per single-byte codec, joined to feed registers.
+
+    Keeping the strings as data rather than literals keeps query plans small.
+    """
+    return spark.createDataFrame(translation_rows(), TRANSLATION_SCHEMA)
+
+
+def normalized_label(label: Column) -> Column:
+    """Charset label normalized as Python normalizes codec names."""
+    return F.regexp_replace(F.lower(F.trim(label)), r"[^a-z0-9.]+", "_")
+
+
+def charset_table(spark) -> DataFrame:
+    """Every supported normalized label with its codec and translation strings.
+
+    A few dozen rows; joined to the feed register instead of being written
+    into each plan as literals.
+    """
     tables = {name: _translation(name) for name in SINGLE_BYTE_CODECS}
-    mapping = F.create_map(
-        *[F.lit(x) for name in SINGLE_BYTE_CODECS for x in (name, tables[name][part])]
-    )
-    return F.coalesce(F.element_at(mapping, codec), F.lit(""))
+    rows = [
+        (label, codec, *tables.get(codec, ("", "")))
+        for label, codec in sorted(_alias_table().items())
+    ]
+    return spark.createDataFrame(rows, CHARSET_SCHEMA)
 
 
-def decode_line(raw: Column, codec: Column) -> Column:
+def decode_line(raw: Column, codec: Column, from_chars: Column, to_chars: Column) -> Column:
     """Decode a binary line in the codec named by ``canonical_charset``.
 
-    One ``translate`` serves every single-byte charset: its tables are looked
-    up by codec name, so the generated code stays small.
+    ``from_chars`` and ``to_chars`` are the codec's translation strings (see
+    ``translation_table``); one ``translate`` serves every single-byte charset.
     """
     latin = F.decode(raw, "ISO-8859-1")
     single_byte = F.call_function(
-        "translate", latin, _table_lookup(codec, 0), _table_lookup(codec, 1)
+        "translate", latin, F.coalesce(from_chars, F.lit("")), F.coalesce(to_chars, F.lit(""))
     )
     return (
         F.when(codec == F.lit(LATIN_1), latin)
@@ -135,6 +164,22 @@ def decode_line(raw: Column, codec: Column) -> Column:
     )
 
 
+def decode_with_codec(raw: Column, codec_name: str) -> Column:
+    """Decode with one codec known when the plan is built."""
+    if codec_name in SINGLE_BYTE_CODECS and codec_name != LATIN_1:
+        source, target = _translation(codec_name)
+        return decode_line(raw, F.lit(codec_name), F.lit(source), F.lit(target))
+    return decode_line(raw, F.lit(codec_name), F.lit(""), F.lit(""))
+
+
+def codec_name(label: str | None) -> str:
+    """Supported codec for a charset label, as ``canonical_charset`` resolves it."""
+    if label is None:
+        return LATIN_1
+    normalized = re.sub(r"[^a-z0-9.]+", "_", label.strip().lower())
+    return _alias_table().get(normalized, LATIN_1)
+
+
 def is_single_byte(codec: Column) -> Column:
     """True for codecs that map each kept byte to exactly one character."""
     return codec.isin(*SINGLE_BYTE_CODECS)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricebook.functions.text import canonical_charset, decode_line
+from pricebook.functions.text import codec_name, decode_with_codec
 
 LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
 STANDARD_CHARSETS = {"utf-8", "utf8", "us-ascii", "iso-8859-1", "latin1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
@@ -103,10 +103,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
         raw = spark.read.options(**options).schema(text_schema).csv(path)
     else:
         header = ",".join(f.name for f in schema.fields)
-        codec = canonical_charset(F.lit(encoding))
-        lines = spark.read.text(path).select(
-            F.rtrim(decode_line(F.col("value").cast("binary"), codec), F.lit("\r")).alias("line")
-        )
+        decoded = decode_with_codec(F.col("value").cast("binary"), codec_name(encoding))
+        lines = spark.read.text(path).select(F.rtrim(decoded, F.lit("\r")).alias("line"))
         parse_options = {k: v for k, v in options.items() if k not in ("header", "encoding", "lineSep")}
         raw = lines.filter(F.col("line") != header).select(
             F.from_csv(F.col("line"), text_schema.simpleString(), parse_options).alias("r")

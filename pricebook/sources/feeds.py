@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.functions.text import canonical_charset, decode_line, is_single_byte
+from pricebook.functions.text import (
+    LATIN_1,
+    charset_table,
+    decode_line,
+    is_single_byte,
+    normalized_label,
+)
 from pricebook.sources.tables import FeedTables, with_optional_broadcast
 
 # Feed registers above this many rows are joined by the planner's choice
@@ -23,13 +29,25 @@ BOM = "﻿"
 
 
 def feed_register(feed_files: DataFrame) -> DataFrame:
-    """Register columns the line pipeline needs, with the resolved codec."""
-    return feed_files.select(
+    """Register columns the line pipeline needs: resolved codec and its translation strings."""
+    register = feed_files.select(
         "feed_id",
         "supplier_id",
         "issued_at",
         F.coalesce(F.lower(F.col("encoding")), F.lit("latin-1")).alias("charset"),
-        canonical_charset(F.col("encoding")).alias("codec"),
+        normalized_label(F.col("encoding")).alias("label"),
+    )
+    # A few dozen rows: one per supported charset label.
+    charsets = F.broadcast(charset_table(feed_files.sparkSession))
+    # Labels outside the supported set, and missing labels, read as Latin-1.
+    return register.join(charsets, "label", "left").select(
+        "feed_id",
+        "supplier_id",
+        "issued_at",
+        "charset",
+        F.coalesce(F.col("codec"), F.lit(LATIN_1)).alias("codec"),
+        "from_chars",
+        "to_chars",
     )
 
 
@@ -63,7 +81,7 @@ def decoded_lines(feeds: FeedTables, dedupe: bool = False) -> DataFrame:
     if dedupe:
         lines = lines.dropDuplicates(["feed_id", "line_no"])
     joined = lines.join(_register_for_join(feeds), "feed_id")
-    decoded = decode_line(F.col("raw"), F.col("codec"))
+    decoded = decode_line(F.col("raw"), F.col("codec"), F.col("from_chars"), F.col("to_chars"))
     without_bom = F.when(
         (F.col("line_no") == 1) & F.startswith(F.col("decoded"), F.lit(BOM)),
         F.substring(F.col("decoded"), 2, 1 << 30),
@@ -72,7 +90,7 @@ def decoded_lines(feeds: FeedTables, dedupe: bool = False) -> DataFrame:
         joined.withColumn("decoded", decoded)
         .withColumn("line", F.rtrim(without_bom, F.lit("\r\n")))
         .withColumn("raw_bytes", F.octet_length("raw"))
-        .drop("raw")
+        .drop("raw", "from_chars", "to_chars")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.numbers import parse_integer, parse_number
 from pricebook.functions.rounding import python_round, validate_digits
-from pricebook.functions.text import canonical_charset, decode_line
+from pricebook.functions.text import canonical_charset, decode_line, translation_table
 
 
 def _near_ties(n, seed):
@@ -99,7 +99,9 @@ def test_decoding_drops_bytes_like_python(spark, label, codec):
     rng = random.Random(7)
     samples = [b"".join(rng.choice(PIECES) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
     df = spark.createDataFrame([(i, bytearray(b), label) for i, b in enumerate(samples)], "i long, raw binary, enc string")
-    got = df.select("i", decode_line(F.col("raw"), canonical_charset(F.col("enc"))).alias("s")).collect()
+    df = df.withColumn("codec", canonical_charset(F.col("enc"))).join(translation_table(spark), "codec", "left")
+    decoded = decode_line(F.col("raw"), F.col("codec"), F.col("from_chars"), F.col("to_chars"))
+    got = df.select("i", decoded.alias("s")).collect()
     for row in got:
         assert row.s == samples[row.i].decode(codec, errors="ignore"), samples[row.i]
 
