@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +73,10 @@ def duplicate_lines(feeds: FeedTables) -> DataFrame:
 
 SECONDS_PER_DAY = 86_400
 
+# Plain SQL statements of two reports, used to test the jobs on DuckDB.
+LATE_FEEDS_SQL = (Path(__file__).parent / "late_feeds.sql").read_text()
+RESENT_FEEDS_SQL = (Path(__file__).parent / "resent_feeds.sql").read_text()
+
 
 def day(ts):
     """Whole UTC days since the epoch."""
