@@ -9,7 +9,9 @@ Records of a supplier apply in feed order (issued_at, feed_id, line_no).
   replaces the whole row, nulls included. Steps whose article never arrived
   (orphans) are kept.
 
-Both merges are kept as last-writer-wins registers: every value carries the
+Articles and steps share one register table keyed by (supplier_id,
+article_no, step_code), step_code null for articles, so one scan of the
+lines and one aggregation build both. Both merges are last-writer-wins registers: every value carries the
 feed position that set it. Merging is then a grouped ``max`` over
 (position, value) structs, which is associative, commutative and idempotent.
 So saved state and new changes merge in any order and batch split, a late
@@ -25,6 +27,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricebook.operators.records import (
+    ARTICLE,
+    MIN_FIELDS,
+    STEP,
+    article_fields,
+    list_price,
+    purchase_price,
+    step_fields,
+)
+
 ARTICLE_KEY = ["supplier_id", "article_no"]
 STEP_KEY = ["supplier_id", "article_no", "step_code"]
 ARTICLE_VALUES = ["name", "unit", "list_price", "purchase_price", "raw_line"]
@@ -68,26 +80,54 @@ def article_registers(changes: DataFrame) -> DataFrame:
     )
 
 
-def step_registers(changes: DataFrame) -> DataFrame:
-    """Step changes as mergeable registers: one (position, whole row) struct."""
-    row = F.struct(*[F.col(c) for c in STEP_VALUES])
-    return changes.select(
-        *STEP_KEY, F.struct(feed_position().alias("at"), row.alias("v")).alias("row")
-    )
-
-
-def merge_article_registers(registers: DataFrame) -> DataFrame:
-    return registers.groupBy(*ARTICLE_KEY).agg(
-        *[F.max(c).alias(c) for c in ARTICLE_VALUES]
+REGISTER_KEY = ["supplier_id", "article_no", "step_code"]
+REGISTER_VALUES = ARTICLE_VALUES + ["row"]
+
+
+def _position_struct(value: Column) -> Column:
+    return F.struct(feed_position().alias("at"), value.alias("v"))
+
+
+def record_registers(records: DataFrame) -> DataFrame:
+    """One register row per valid article or step record, in one schema.
+
+    Key (supplier_id, article_no, step_code), step_code null for article
+    records. Article records fill name, unit, list_price, purchase_price and
+    raw_line; step records fill row. One scan of the lines feeds both tables.
+    """
+    f = F.col("fields")
+    kind = F.col("record_type")
+    is_article = (kind == ARTICLE) & (F.col("n_fields") >= MIN_FIELDS[ARTICLE])
+    is_step = (kind == STEP) & (F.col("n_fields") >= MIN_FIELDS[STEP])
+    a = article_fields(f)
+    z = step_fields(f)
+    lst = list_price(a["price_type"], a["price_value"])
+    pur = purchase_price(a["price_type"], a["price_value"])
+    step_row = F.struct(*[z[c].alias(c) if c in z else F.col("line").alias(c) for c in STEP_VALUES])
+
+    def when_article(condition: Column, value: Column) -> Column:
+        return F.when(is_article & condition, _position_struct(value))
+
+    return records.filter(is_article | is_step).select(
+        "supplier_id",
+        a["article_no"].alias("article_no"),
+        F.when(is_step, z["step_code"]).alias("step_code"),
+        when_article(a["name"] != "", a["name"]).alias("name"),
+        when_article(a["unit"].isNotNull(), a["unit"]).alias("unit"),
+        when_article(lst.isNotNull(), lst).alias("list_price"),
+        when_article(pur.isNotNull(), pur).alias("purchase_price"),
+        when_article(F.lit(True), F.col("line")).alias("raw_line"),
+        F.when(is_step, _position_struct(step_row)).alias("row"),
     )
 
 
-def merge_step_registers(registers: DataFrame) -> DataFrame:
-    return registers.groupBy(*STEP_KEY).agg(F.max("row").alias("row"))
+def merge_registers(registers: DataFrame) -> DataFrame:
+    """One row per key holding, for every value, the register of its last setting."""
+    return registers.groupBy(*REGISTER_KEY).agg(*[F.max(c).alias(c) for c in REGISTER_VALUES])
 
 
 def articles_view(state: DataFrame) -> DataFrame:
-    """Public article columns of a merged article state."""
+    """Public article columns of merged article registers."""
     return state.select(
         *ARTICLE_KEY,
         F.coalesce(F.col("name.v"), F.lit("")).alias("name"),
@@ -99,16 +139,23 @@ def articles_view(state: DataFrame) -> DataFrame:
 
 
 def steps_view(state: DataFrame) -> DataFrame:
-    """Public step columns of a merged step state."""
+    """Public step columns of merged step registers."""
     return state.select(*STEP_KEY, *[F.col(f"row.v.{c}").alias(c) for c in STEP_VALUES])
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """Merged catalog state: article and step registers, keyed and deduplicated."""
+    """Merged catalog state: one register table for articles and steps."""
 
-    article_state: DataFrame
-    step_state: DataFrame
+    state: DataFrame
+
+    @property
+    def article_state(self) -> DataFrame:
+        return self.state.filter(F.col("step_code").isNull())
+
+    @property
+    def step_state(self) -> DataFrame:
+        return self.state.filter(F.col("step_code").isNotNull())
 
     @property
     def articles(self) -> DataFrame:
@@ -119,25 +166,27 @@ class Catalog:
         return steps_view(self.step_state)
 
     def merge(self, other: "Catalog") -> "Catalog":
-        """Catalog holding the changes of both, each column ordered by feed position."""
-        return Catalog(
-            merge_article_registers(self.article_state.unionByName(other.article_state)),
-            merge_step_registers(self.step_state.unionByName(other.step_state)),
-        )
+        """Catalog holding the changes of both, each value ordered by feed position."""
+        return Catalog(merge_registers(self.state.unionByName(other.state)))
+
+    def restricted(self, keys: DataFrame) -> "Catalog":
+        """Only the articles and steps of the given (supplier_id, article_no) keys."""
+        return Catalog(self.state.join(keys, ARTICLE_KEY, "left_semi"))
+
+    def keys(self) -> DataFrame:
+        """Distinct (supplier_id, article_no) keys with an article or a step."""
+        return self.state.select(*ARTICLE_KEY).distinct()
 
 
 @dataclass(frozen=True)
 class Changes:
     """Unmerged registers of valid records, one row per record."""
 
-    articles: DataFrame
-    steps: DataFrame
+    registers: DataFrame
 
     def merged(self) -> Catalog:
-        return Catalog(
-            merge_article_registers(self.articles), merge_step_registers(self.steps)
-        )
+        return Catalog(merge_registers(self.registers))
 
     def as_catalog_input(self) -> Catalog:
         """The raw registers in catalog form, for merging with saved state."""
-        return Catalog(self.articles, self.steps)
+        return Catalog(self.registers)

@@ -14,7 +14,7 @@ and 15 maximum quantity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.numbers import field, parse_integer, parse_number
@@ -70,53 +70,74 @@ def rejected_records(records: DataFrame, feed_files: DataFrame) -> DataFrame:
     )
 
 
+def article_fields(f: Column) -> dict[str, Column]:
+    """Typed columns of an article record from its split fields."""
+    unit = field(f, 5)
+    return {
+        "article_no": field(f, 2),
+        "name": F.coalesce(field(f, 3), F.lit("")),
+        "unit": F.when(unit != "", unit),
+        "price_type": parse_integer(field(f, 7)),
+        "price_value": parse_number(field(f, 8)),
+    }
+
+
+def step_fields(f: Column) -> dict[str, Column]:
+    """Typed columns of a price-step record from its split fields."""
+    return {
+        "article_no": field(f, 2),
+        "step_code": field(f, 3),
+        "description": field(f, 5),
+        "price_kind": parse_integer(field(f, 7)),
+        "sign": field(f, 8),
+        "base_price_type": parse_integer(field(f, 9)),
+        "value": parse_number(field(f, 11)),
+        "min_quantity": parse_number(field(f, 14)),
+        "max_quantity": parse_number(field(f, 15)),
+    }
+
+
+def list_price(price_type: Column, price_value: Column) -> Column:
+    """The record's price when its type is a list price (1 or 9)."""
+    return F.when(price_type.isin(1, 9), price_value)
+
+
+def purchase_price(price_type: Column, price_value: Column) -> Column:
+    """The record's price when its type is a purchase price (2)."""
+    return F.when(price_type == 2, price_value)
+
+
+CONTEXT = ["feed_id", "line_no", "supplier_id", "issued_at"]
+
+
 def extract_articles(records: DataFrame) -> DataFrame:
     """Typed article changes of valid ``A`` records, keeping feed context columns."""
-    f = F.col("fields")
-    unit = field(f, 5)
+    fields = article_fields(F.col("fields"))
     return records.filter(
         (F.col("record_type") == ARTICLE) & (F.col("n_fields") >= MIN_FIELDS[ARTICLE])
     ).select(
-        "feed_id",
-        "line_no",
-        "supplier_id",
-        "issued_at",
-        field(f, 2).alias("article_no"),
-        F.coalesce(field(f, 3), F.lit("")).alias("name"),
-        F.when(unit != "", unit).alias("unit"),
-        parse_integer(field(f, 7)).alias("price_type"),
-        parse_number(field(f, 8)).alias("price_value"),
+        *CONTEXT,
+        *[c.alias(name) for name, c in fields.items()],
         F.col("line").alias("raw_line"),
     )
 
 
 def classify_prices(articles: DataFrame) -> DataFrame:
     """Adds list_price (types 1 and 9) and purchase_price (type 2) of each article change."""
-    price_type = F.col("price_type")
-    return articles.withColumn(
-        "list_price", F.when(price_type.isin(1, 9), F.col("price_value"))
-    ).withColumn("purchase_price", F.when(price_type == 2, F.col("price_value")))
+    price_type, value = F.col("price_type"), F.col("price_value")
+    return articles.withColumns(
+        {"list_price": list_price(price_type, value), "purchase_price": purchase_price(price_type, value)}
+    )
 
 
 def extract_price_steps(records: DataFrame) -> DataFrame:
     """Typed step changes of valid ``Z`` records, keeping feed context columns."""
-    f = F.col("fields")
+    fields = step_fields(F.col("fields"))
     return records.filter(
         (F.col("record_type") == STEP) & (F.col("n_fields") >= MIN_FIELDS[STEP])
     ).select(
-        "feed_id",
-        "line_no",
-        "supplier_id",
-        "issued_at",
-        field(f, 2).alias("article_no"),
-        field(f, 3).alias("step_code"),
-        field(f, 5).alias("description"),
-        parse_integer(field(f, 7)).alias("price_kind"),
-        field(f, 8).alias("sign"),
-        parse_integer(field(f, 9)).alias("base_price_type"),
-        parse_number(field(f, 11)).alias("value"),
-        parse_number(field(f, 14)).alias("min_quantity"),
-        parse_number(field(f, 15)).alias("max_quantity"),
+        *CONTEXT,
+        *[c.alias(name) for name, c in fields.items()],
         F.col("line").alias("raw_line"),
     )
 

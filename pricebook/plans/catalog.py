@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pricebook.operators.merge import Catalog, Changes, article_registers, step_registers
+from pricebook.operators.merge import Catalog, Changes, record_registers
 from pricebook.operators.records import (
     classify_prices,
     extract_articles,
@@ -32,10 +32,8 @@ def step_changes(feeds: FeedTables, dedupe: bool = False) -> DataFrame:
 
 
 def feed_changes(feeds: FeedTables) -> Changes:
-    """Mergeable registers of every valid record; copies of a line are harmless."""
-    return Changes(
-        article_registers(article_changes(feeds)), step_registers(step_changes(feeds))
-    )
+    """Mergeable registers of every valid record from one scan; copies of a line are harmless."""
+    return Changes(record_registers(routed_records(feeds)))
 
 
 def build_catalog(feeds: FeedTables) -> Catalog:

@@ -131,8 +131,11 @@ def write_catalog_partitioned(spark: SparkSession, tables_dir: str, target: str
     over many tasks, each writing files of one article range, so file
     statistics prune key lookups and no single task writes a whole supplier.
     """
-    catalog = catalog_from(spark, tables_dir)
     root = target or new_run_folder(spark, "catalog_partitioned")
+    # The merged registers are saved once, so both tables come from one scan of the lines.
+    store = CatalogStore(spark, f"{root}/registers")
+    save_catalog(store, 1, catalog_from(spark, tables_dir))
+    catalog = load_catalog(store, 1)
     for name, df in (("articles", catalog.articles), ("steps", catalog.steps)):
         (
             df.repartitionByRange(*ARTICLE_KEY)

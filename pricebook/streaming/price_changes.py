@@ -16,19 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricebook.operators.merge import ARTICLE_KEY, Catalog
+from pricebook.operators.merge import ARTICLE_KEY
 from pricebook.operators.pricing import PRICE_LIST_COLUMNS, price_list
 from pricebook.sources.store import BASE, DELTA, CatalogStore, load_catalog
 from pricebook.streaming.ingest import FeedIngest
 
 
-def _restricted(catalog: Catalog, keys: DataFrame) -> Catalog:
-    return Catalog(
-        catalog.article_state.join(keys, ARTICLE_KEY, "left_semi"),
-        catalog.step_state.join(keys, ARTICLE_KEY, "left_semi"),
-    )
-
-
 def current_prices(store: CatalogStore) -> DataFrame | None:
     """Current price table: the highest-version row of each article in the upsert log."""
     versions = store.current_versions()
@@ -64,13 +57,9 @@ class PriceChangeFeed:
 
     def _reprice(self, lines: DataFrame, version: int) -> None:
         delta = self.ingest.batch_catalog(lines)
-        keys = (
-            delta.article_state.select(*ARTICLE_KEY)
-            .unionByName(delta.step_state.select(*ARTICLE_KEY))
-            .distinct()
-        )
+        keys = delta.keys()
         saved = load_catalog(self.catalog_store)
-        touched = delta if saved is None else _restricted(saved, keys).merge(delta)
+        touched = delta if saved is None else saved.restricted(keys).merge(delta)
         fresh = price_list(touched, 0.0, None)
         old = current_prices(self.price_store)
         if old is None:
