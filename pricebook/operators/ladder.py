@@ -58,7 +58,8 @@ def tier_struct() -> Column:
     )
 
 
-def _sorted_collect(item: Column, condition: Column = None) -> Column:
+def sorted_collect(item: Column, condition: Column = None) -> Column:
+    """Collected items in ladder order (by ``ladder_key`` of the input row)."""
     keyed = F.struct(ladder_key().alias("k"), item.alias("x"))
     if condition is not None:
         keyed = F.when(condition, keyed)
@@ -70,7 +71,7 @@ def price_ladder(steps: DataFrame) -> DataFrame:
     step = F.struct(*[F.col(c) for c in STEP_FIELDS])
     return (
         steps.groupBy(*ARTICLE_KEY)
-        .agg(_sorted_collect(step).alias("steps"))
+        .agg(sorted_collect(step).alias("steps"))
         .select(*ARTICLE_KEY, F.size("steps").cast("bigint").alias("n_steps"), "steps")
     )
 
@@ -78,8 +79,8 @@ def price_ladder(steps: DataFrame) -> DataFrame:
 def tier_ladders(steps: DataFrame) -> DataFrame:
     """Per article with eligible tiers: list_tiers and purchase_tiers in ladder order."""
     return steps.filter(F.col("price_kind") == 1).groupBy(*ARTICLE_KEY).agg(
-        _sorted_collect(tier_struct(), is_eligible(LIST_BASE)).alias("list_tiers"),
-        _sorted_collect(tier_struct(), is_eligible(PURCHASE_BASE)).alias("purchase_tiers"),
+        sorted_collect(tier_struct(), is_eligible(LIST_BASE)).alias("list_tiers"),
+        sorted_collect(tier_struct(), is_eligible(PURCHASE_BASE)).alias("purchase_tiers"),
     )
 
 

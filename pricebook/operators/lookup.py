@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricebook.operators.ladder import price_ladder, tier_ladders
+from pricebook.operators.ladder import price_ladder
 from pricebook.operators.merge import ARTICLE_KEY, STEP_COLUMNS, Catalog
-from pricebook.operators.pricing import PRICE_LIST_COLUMNS, price_rows
+from pricebook.operators.pricing import PRICE_LIST_COLUMNS, price_rows, priced_base
 
 AVAILABLE = "Article found, stock level unknown"
 
@@ -95,13 +95,13 @@ def list_articles(catalog: Catalog, n: int | None = 5, overhead=0.0, quantity=No
     """
     if n is not None and n < 0:
         raise ValueError(f"n must not be negative, got {n}")
-    articles = catalog.articles
     by_number = Window.partitionBy("supplier_id").orderBy("article_no")
-    ranked = articles.withColumn("position", F.row_number().over(by_number).cast("bigint"))
+    ranked = priced_base(catalog).withColumn(
+        "position", F.row_number().over(by_number).cast("bigint")
+    )
     if n is not None:
         ranked = ranked.filter(F.col("position") <= F.lit(int(n)))
-    base = ranked.join(tier_ladders(catalog.steps), ARTICLE_KEY, "left")
-    return price_rows(base, overhead, quantity).select(*PRICE_LIST_COLUMNS, "position")
+    return price_rows(ranked, overhead, quantity).select(*PRICE_LIST_COLUMNS, "position")
 
 
 def attach_steps(catalog: Catalog, keys: DataFrame) -> DataFrame:

@@ -126,8 +126,8 @@ def merge_registers(registers: DataFrame) -> DataFrame:
     return registers.groupBy(*REGISTER_KEY).agg(*[F.max(c).alias(c) for c in REGISTER_VALUES])
 
 
-def articles_view(state: DataFrame) -> DataFrame:
-    """Public article columns of merged article registers."""
+def articles_view(state: DataFrame, *extra: str) -> DataFrame:
+    """Public article columns of merged article registers, plus any extra columns."""
     return state.select(
         *ARTICLE_KEY,
         F.coalesce(F.col("name.v"), F.lit("")).alias("name"),
@@ -135,6 +135,7 @@ def articles_view(state: DataFrame) -> DataFrame:
         F.col("list_price.v").alias("list_price"),
         F.col("purchase_price.v").alias("purchase_price"),
         F.col("raw_line.v").alias("raw_line"),
+        *extra,
     )
 
 
@@ -149,13 +150,16 @@ class Catalog:
 
     state: DataFrame
 
+    # The views filter on merged values, not on the grouping key, so the
+    # optimizer cannot push them below the aggregation: both views then read
+    # the same shuffle, and the lines are scanned once.
     @property
     def article_state(self) -> DataFrame:
-        return self.state.filter(F.col("step_code").isNull())
+        return self.state.filter(F.col("raw_line").isNotNull())
 
     @property
     def step_state(self) -> DataFrame:
-        return self.state.filter(F.col("step_code").isNotNull())
+        return self.state.filter(F.col("row").isNotNull())
 
     @property
     def articles(self) -> DataFrame:

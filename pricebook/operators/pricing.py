@@ -25,8 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.rounding import DEFAULT_DIGITS, python_round
-from pricebook.operators.ladder import matching_tier, first_tier, tier_ladders
-from pricebook.operators.merge import ARTICLE_KEY, Catalog
+from pricebook.operators.ladder import (
+    LIST_BASE,
+    PURCHASE_BASE,
+    first_tier,
+    is_eligible,
+    matching_tier,
+    sorted_collect,
+    tier_struct,
+)
+from pricebook.operators.merge import ARTICLE_KEY, ARTICLE_VALUES, Catalog, articles_view
 
 PRICE_COLUMNS = [
     "article_no",
@@ -56,13 +64,34 @@ def as_column(value, dtype: str = "double") -> Column:
     return F.lit(value).cast(dtype)
 
 
-def priced_base(catalog: Catalog) -> DataFrame:
-    """Catalog articles with their eligible tiers attached, one row per article.
+TIER_INPUTS = ["price_kind", "base_price_type", "value", "min_quantity", "max_quantity"]
 
-    Both sides come out of aggregations keyed by (supplier_id, article_no), so
-    the join reuses their partitioning instead of shuffling again.
+
+def priced_base(catalog: Catalog, articles: DataFrame | None = None) -> DataFrame:
+    """Catalog articles with their eligible tiers, one row per article.
+
+    The merged registers are rolled up once more by (supplier_id, article_no):
+    the article's values and its tier arrays come out of the same
+    aggregation, so pricing needs no join between articles and ladders and
+    the lines are scanned once. Orphan steps have no article values and drop
+    out. ``articles`` optionally restricts the roll-up to selected keys.
     """
-    return catalog.articles.join(tier_ladders(catalog.steps), ARTICLE_KEY, "left")
+    state = catalog.state
+    if articles is not None:
+        state = state.join(articles.select(*ARTICLE_KEY), ARTICLE_KEY, "left_semi")
+    flat = state.select(
+        *ARTICLE_KEY,
+        "step_code",
+        *ARTICLE_VALUES,
+        *[F.col(f"row.v.{c}").alias(c) for c in TIER_INPUTS],
+    )
+    is_step = F.col("step_code").isNotNull()
+    rolled = flat.groupBy(*ARTICLE_KEY).agg(
+        *[F.max(c).alias(c) for c in ARTICLE_VALUES],
+        sorted_collect(tier_struct(), is_step & is_eligible(LIST_BASE)).alias("list_tiers"),
+        sorted_collect(tier_struct(), is_step & is_eligible(PURCHASE_BASE)).alias("purchase_tiers"),
+    )
+    return articles_view(rolled.filter(F.col("raw_line").isNotNull()), "list_tiers", "purchase_tiers")
 
 
 def resolved_price(tiers: Column, article_price: Column, quantity: Column) -> Column:
@@ -163,19 +192,18 @@ def price_list(
 ) -> DataFrame:
     """The priced catalog: every article, one exact article number, or the first N.
 
-    The article filter applies first, then the order by (supplier_id,
-    article_no) and the limit, all before the tiers are joined, so a short
-    listing never prices the whole catalog. Without a limit no global sort is
-    made.
+    The article filter applies first (it reaches the record scan, since
+    article_no is a grouping key), then the order by (supplier_id,
+    article_no) and the limit, before any price is computed. Without a limit
+    no global sort is made.
     """
     if limit is not None and limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    articles = catalog.articles
+    base = priced_base(catalog)
     if article_no:
-        articles = articles.filter(F.col("article_no") == F.lit(article_no))
+        base = base.filter(F.col("article_no") == F.lit(article_no))
     if limit is not None:
-        articles = articles.orderBy(*ARTICLE_KEY).limit(int(limit))
-    base = articles.join(tier_ladders(catalog.steps), ARTICLE_KEY, "left")
+        base = base.orderBy(*ARTICLE_KEY).limit(int(limit))
     priced = price_rows(base, overhead, quantity, digits).select(*PRICE_LIST_COLUMNS)
     if limit is not None:
         priced = priced.orderBy(*ARTICLE_KEY)

@@ -52,8 +52,8 @@ def feed_register(feed_files: DataFrame) -> DataFrame:
 
 
 def _register_for_join(feeds: FeedTables) -> DataFrame:
-    small = with_optional_broadcast(feeds.feed_files, REGISTER_BROADCAST_ROWS)
-    return feed_register(small)
+    """The register, broadcast when its row count is proven small (one row per feed file)."""
+    return with_optional_broadcast(feed_register(feeds.feed_files), REGISTER_BROADCAST_ROWS)
 
 
 def spread_small_scan(lines: DataFrame) -> DataFrame:
