@@ -249,3 +249,83 @@ FROM counted c
 WHERE NOT EXISTS (
     SELECT 1 FROM merged_articles a WHERE a.supplier_id = c.supplier_id AND a.article_no = c.article_no)
 """
+
+
+def quote_requests_sql(overhead: float = 12.5) -> str:
+    """Every distinct request priced at its own quantity, as SQL."""
+    o = f"CAST({float(overhead)!r} AS DOUBLE)"
+    q = "coalesce(quantity, 1e0)"
+    positive = "(found AND quantity > 0)"
+
+    def total(x: str) -> str:
+        return f"CASE WHEN {positive} THEN {_rnd(f'{x} * quantity')} END"
+
+    return f"""WITH {FEED_TEXT_CTE},
+requests AS (
+    SELECT DISTINCT ON (request_id) request_id, order_ref, supplier_id, article_no, quantity
+    FROM price_requests ORDER BY request_id
+),
+tiers AS (
+    SELECT supplier_id, article_no, base_price_type, value, min_quantity, step_code,
+           coalesce(min_quantity, 0e0) AS lo, coalesce(max_quantity, 'inf'::DOUBLE) AS hi
+    FROM merged_steps WHERE price_kind = 1 AND base_price_type IN (1, 2)
+),
+matching AS (
+    SELECT r.request_id, t.base_price_type, t.value,
+           row_number() OVER (PARTITION BY r.request_id, t.base_price_type
+                              ORDER BY t.min_quantity NULLS FIRST, t.step_code) AS place
+    FROM requests r
+    JOIN tiers t ON t.supplier_id = r.supplier_id AND t.article_no = r.article_no
+     AND t.lo <= {q.replace("quantity", "r.quantity")} AND {q.replace("quantity", "r.quantity")} <= t.hi
+),
+band AS (SELECT request_id, base_price_type, value FROM matching WHERE place = 1),
+entry AS (
+    SELECT supplier_id, article_no, base_price_type,
+           first(value ORDER BY min_quantity NULLS FIRST, step_code) AS value
+    FROM tiers GROUP BY supplier_id, article_no, base_price_type
+),
+resolved AS (
+    SELECT r.request_id, r.order_ref, a.article_no IS NOT NULL AS found, r.supplier_id, r.article_no,
+           a.name, a.unit, r.quantity,
+           CASE WHEN a.article_no IS NOT NULL THEN coalesce(bl.value, a.list_price, el.value) END AS list_price,
+           CASE WHEN a.article_no IS NOT NULL THEN coalesce(bp.value, a.purchase_price, ep.value) END AS purchase_price
+    FROM requests r
+    LEFT JOIN merged_articles a ON a.supplier_id = r.supplier_id AND a.article_no = r.article_no
+    LEFT JOIN band bl ON bl.request_id = r.request_id AND bl.base_price_type = 1
+    LEFT JOIN band bp ON bp.request_id = r.request_id AND bp.base_price_type = 2
+    LEFT JOIN entry el ON el.supplier_id = r.supplier_id AND el.article_no = r.article_no AND el.base_price_type = 1
+    LEFT JOIN entry ep ON ep.supplier_id = r.supplier_id AND ep.article_no = r.article_no AND ep.base_price_type = 2
+),
+measured AS (
+    SELECT *,
+      CASE WHEN list_price > 0 AND purchase_price IS NOT NULL AND purchase_price <> 0
+           THEN {_rnd("(1e0 - purchase_price / list_price) * 100e0")} END AS supplier_discount_pct,
+      {o} AS overhead_pct,
+      {_rnd(f"purchase_price * (1e0 + {o} / 100e0)")} AS calculated_purchase_price
+    FROM resolved
+),
+priced AS (
+    SELECT *, coalesce(list_price, calculated_purchase_price) AS sale_price FROM measured
+)
+SELECT request_id, order_ref, found, supplier_id, article_no, name, unit, list_price, supplier_discount_pct,
+  purchase_price, overhead_pct, calculated_purchase_price,
+  CASE WHEN calculated_purchase_price IS NOT NULL AND calculated_purchase_price <> 0 AND sale_price IS NOT NULL
+       THEN {_rnd("(sale_price / calculated_purchase_price - 1e0) * 100e0")} END AS markup_pct,
+  sale_price,
+  CASE WHEN {positive} THEN quantity END AS quantity,
+  {total("list_price")} AS total_list_price,
+  {total("purchase_price")} AS total_purchase_price,
+  {total("calculated_purchase_price")} AS total_calculated_purchase_price,
+  {total("sale_price")} AS total_sale_price
+FROM priced
+"""
+
+
+QUOTE_REQUESTS_SQL = quote_requests_sql()
+
+ORDER_TOTALS_SQL = f"""SELECT order_ref, count(*) AS lines, count(*) FILTER (WHERE NOT found) AS unknown_lines,
+  count(total_sale_price) AS priced_lines, sum(total_sale_price) AS total_sale,
+  sum(total_calculated_purchase_price) AS total_calculated,
+  sum(total_sale_price) - sum(total_calculated_purchase_price) AS margin
+FROM ({QUOTE_REQUESTS_SQL}) quotes GROUP BY order_ref
+"""

@@ -46,9 +46,23 @@ def spark_rows(df):
         (pricing_jobs.price_list, sql_text.PRICE_LIST_SQL),
         (pricing_jobs.price_feed, sql_text.PRICE_FEED_SQL),
         (pricing_jobs.select_article, sql_text.SELECT_ARTICLE_SQL),
+        (pricing_jobs.quote_requests, sql_text.QUOTE_REQUESTS_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
 def test_job_equals_sql(spark, data_dir, scale, job, sql):
     tables = f"{data_dir.rstrip('/')}/{scale}"
     assert spark_rows(job(spark, tables)) == duckdb_rows(tables, sql)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_order_totals_equal_sql(spark, data_dir, scale):
+    tables = f"{data_dir.rstrip('/')}/{scale}"
+    got = {r.order_ref: r for r in pricing_jobs.order_totals(spark, tables).collect()}
+    expected = {r[0]: r for r in duckdb_rows(tables, sql_text.ORDER_TOTALS_SQL)}
+    assert set(got) == set(expected)
+    for ref, row in expected.items():
+        g = got[ref]
+        assert (g.lines, g.unknown_lines, g.priced_lines) == tuple(row[1:4])
+        for mine, theirs in zip((g.total_sale, g.total_calculated, g.margin), row[4:7]):
+            assert (mine is None and theirs is None) or abs(mine - theirs) <= 1e-6 * max(1.0, abs(theirs))
