@@ -329,3 +329,122 @@ ORDER_TOTALS_SQL = f"""SELECT order_ref, count(*) AS lines, count(*) FILTER (WHE
   sum(total_sale_price) - sum(total_calculated_purchase_price) AS margin
 FROM ({QUOTE_REQUESTS_SQL}) quotes GROUP BY order_ref
 """
+
+
+def _columns(sql: str, columns: str, where: str = "") -> str:
+    return f"SELECT {columns} FROM ({sql}) priced {where}"
+
+
+RESOLVE_PRICES_SQL = _columns(price_list_sql(0.0, None), "supplier_id, article_no, list_price, purchase_price")
+SUPPLIER_DISCOUNT_SQL = _columns(
+    price_list_sql(0.0, None), "supplier_id, article_no, list_price, purchase_price, supplier_discount_pct"
+)
+CALCULATED_PURCHASE_SQL = _columns(
+    price_list_sql(0.0, None), "supplier_id, article_no, purchase_price, overhead_pct, calculated_purchase_price"
+)
+SALE_PRICE_SQL = _columns(
+    price_list_sql(0.0, None), "supplier_id, article_no, list_price, calculated_purchase_price, sale_price"
+)
+MARKUP_SQL = _columns(
+    price_list_sql(0.0, None), "supplier_id, article_no, sale_price, calculated_purchase_price, markup_pct"
+)
+LINE_TOTALS_SQL = _columns(
+    price_list_sql(0.0, 20.0),
+    "supplier_id, article_no, quantity, total_list_price, total_purchase_price, "
+    "total_calculated_purchase_price, total_sale_price",
+)
+ROUND_PRICES_SQL = PRICE_LIST_SQL
+NEGATIVE_MARKUP_ARTICLES_SQL = _columns(
+    PRICE_LIST_SQL,
+    "supplier_id, article_no, list_price, calculated_purchase_price, sale_price, markup_pct",
+    "WHERE markup_pct < 0",
+)
+PRICE_LIST_QUANTITY_GRID_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({price_list_sql(0.0, q)}) grid" for q in (1.0, 10.0, 50.0, 250.0, 1000.0)
+)
+
+ENTRY_TIER_PRICE_SQL = f"""WITH {FEED_TEXT_CTE}
+SELECT supplier_id, article_no, base_price_type,
+       first(step_code ORDER BY min_quantity NULLS FIRST, step_code) AS step_code,
+       first(value ORDER BY min_quantity NULLS FIRST, step_code) AS value
+FROM merged_steps WHERE price_kind = 1 AND base_price_type IN (1, 2)
+GROUP BY supplier_id, article_no, base_price_type
+"""
+
+QUANTITY_TIER_PRICE_SQL = f"""WITH {FEED_TEXT_CTE}
+SELECT supplier_id, article_no, base_price_type,
+       first(step_code ORDER BY min_quantity NULLS FIRST, step_code) AS step_code,
+       first(value ORDER BY min_quantity NULLS FIRST, step_code) AS value
+FROM merged_steps
+WHERE price_kind = 1 AND base_price_type IN (1, 2)
+  AND coalesce(min_quantity, 0e0) <= 1e0 AND 1e0 <= coalesce(max_quantity, 'inf'::DOUBLE)
+GROUP BY supplier_id, article_no, base_price_type
+"""
+
+CONDITION_STEPS_SQL = f"""WITH {FEED_TEXT_CTE}
+SELECT s.supplier_id, s.article_no, s.step_code, s.description, s.price_kind, s.sign, s.base_price_type,
+       s.value, s.min_quantity, s.max_quantity,
+       EXISTS (SELECT 1 FROM merged_articles a
+               WHERE a.supplier_id = s.supplier_id AND a.article_no = s.article_no) AS has_article
+FROM merged_steps s WHERE s.price_kind IS NULL OR s.price_kind <> 1
+"""
+
+ATTACH_STEPS_SQL = f"""WITH {FEED_TEXT_CTE},
+selected AS (
+    SELECT a.supplier_id, a.article_no FROM merged_articles a
+    WHERE EXISTS (SELECT 1 FROM price_requests r
+                  WHERE r.supplier_id = a.supplier_id AND r.article_no = a.article_no)
+)
+SELECT k.supplier_id, k.article_no, s.step_code, s.value
+FROM selected k
+LEFT JOIN merged_steps s ON s.supplier_id = k.supplier_id AND s.article_no = k.article_no
+"""
+
+REQUEST_KEY_MISMATCHES_SQL = f"""WITH {FEED_TEXT_CTE},
+unknown AS (
+    SELECT DISTINCT r.supplier_id, r.article_no FROM price_requests r
+    WHERE NOT EXISTS (SELECT 1 FROM merged_articles a
+                      WHERE a.supplier_id = r.supplier_id AND a.article_no = r.article_no)
+)
+SELECT u.supplier_id, u.article_no, a.article_no AS candidate
+FROM unknown u
+JOIN merged_articles a ON a.supplier_id = u.supplier_id
+ AND lower(trim(a.article_no)) = lower(trim(u.article_no)) AND a.article_no <> u.article_no
+"""
+
+SUPPLIER_CATALOG_SUMMARY_SQL = f"""WITH {FEED_TEXT_CTE},
+tiered AS (SELECT DISTINCT supplier_id, article_no FROM merged_steps WHERE price_kind = 1),
+orphans AS (
+    SELECT s.supplier_id, count(*) AS orphan_steps FROM merged_steps s
+    WHERE NOT EXISTS (SELECT 1 FROM merged_articles a
+                      WHERE a.supplier_id = s.supplier_id AND a.article_no = s.article_no)
+    GROUP BY s.supplier_id
+),
+rejects AS (
+    SELECT supplier_id, count(*) AS rejected FROM records
+    WHERE (record_type = 'A' AND len(f) < 3) OR (record_type = 'Z' AND len(f) < 6)
+    GROUP BY supplier_id
+),
+articles AS (
+    SELECT a.supplier_id, count(*) AS articles,
+           count(*) FILTER (WHERE a.list_price IS NOT NULL) AS with_list,
+           count(*) FILTER (WHERE a.purchase_price IS NOT NULL) AS with_purchase,
+           count(*) FILTER (WHERE a.list_price IS NOT NULL AND a.purchase_price IS NOT NULL) AS with_both,
+           count(t.article_no) AS with_tiers
+    FROM merged_articles a
+    LEFT JOIN tiered t ON t.supplier_id = a.supplier_id AND t.article_no = a.article_no
+    GROUP BY a.supplier_id
+),
+steps AS (SELECT supplier_id, count(*) AS steps FROM merged_steps GROUP BY supplier_id),
+suppliers AS (SELECT supplier_id, count(*) AS feeds FROM feed_files GROUP BY supplier_id)
+SELECT p.supplier_id, p.feeds,
+       coalesce(a.articles, 0) AS articles, coalesce(a.with_list, 0) AS with_list,
+       coalesce(a.with_purchase, 0) AS with_purchase, coalesce(a.with_both, 0) AS with_both,
+       coalesce(a.with_tiers, 0) AS with_tiers, coalesce(s.steps, 0) AS steps,
+       coalesce(o.orphan_steps, 0) AS orphan_steps, coalesce(r.rejected, 0) AS rejected
+FROM suppliers p
+LEFT JOIN articles a USING (supplier_id)
+LEFT JOIN steps s USING (supplier_id)
+LEFT JOIN orphans o USING (supplier_id)
+LEFT JOIN rejects r USING (supplier_id)
+"""

@@ -20,11 +20,11 @@ def duckdb_rows(tables, sql):
     con.execute("SET TimeZone = 'UTC'")
     for name in ("feed_files", "feed_lines", "price_requests"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
-    return sorted(tuple(_plain(v) for v in r) for r in con.execute(sql).fetchall())
+    return sorted((tuple(_plain(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
 def spark_rows(df):
-    return sorted(tuple(_plain(v) for v in r) for r in df.collect())
+    return sorted((tuple(_plain(v) for v in r) for r in df.collect()), key=repr)
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
@@ -47,6 +47,21 @@ def spark_rows(df):
         (pricing_jobs.price_feed, sql_text.PRICE_FEED_SQL),
         (pricing_jobs.select_article, sql_text.SELECT_ARTICLE_SQL),
         (pricing_jobs.quote_requests, sql_text.QUOTE_REQUESTS_SQL),
+        (pricing_jobs.resolve_prices, sql_text.RESOLVE_PRICES_SQL),
+        (pricing_jobs.supplier_discount, sql_text.SUPPLIER_DISCOUNT_SQL),
+        (pricing_jobs.calculated_purchase, sql_text.CALCULATED_PURCHASE_SQL),
+        (pricing_jobs.sale_price, sql_text.SALE_PRICE_SQL),
+        (pricing_jobs.markup, sql_text.MARKUP_SQL),
+        (pricing_jobs.line_totals, sql_text.LINE_TOTALS_SQL),
+        (pricing_jobs.round_prices, sql_text.ROUND_PRICES_SQL),
+        (pricing_jobs.negative_markup_articles, sql_text.NEGATIVE_MARKUP_ARTICLES_SQL),
+        (pricing_jobs.price_list_quantity_grid, sql_text.PRICE_LIST_QUANTITY_GRID_SQL),
+        (catalog_jobs.entry_tier_price, sql_text.ENTRY_TIER_PRICE_SQL),
+        (catalog_jobs.quantity_tier_price, sql_text.QUANTITY_TIER_PRICE_SQL),
+        (catalog_jobs.condition_steps, sql_text.CONDITION_STEPS_SQL),
+        (catalog_jobs.attach_steps, sql_text.ATTACH_STEPS_SQL),
+        (catalog_jobs.request_key_mismatches, sql_text.REQUEST_KEY_MISMATCHES_SQL),
+        (catalog_jobs.supplier_catalog_summary, sql_text.SUPPLIER_CATALOG_SUMMARY_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
