@@ -27,7 +27,7 @@ def feed_tables(spark: SparkSession, feeds: list[dict]) -> FeedTables:
         encoding = f.get("encoding", "latin-1")
         issued = T0 + dt.timedelta(hours=f.get("issued", f["feed_id"]))
         received = T0 + dt.timedelta(hours=f.get("received", f.get("issued", f["feed_id"]) + 1))
-        files.append((f["feed_id"], f.get("supplier_id", 1), f.get("file_name", "DATANORM.001"), encoding, issued, received))
+        files.append((f["feed_id"], f.get("supplier_id", 1), f.get("file_name", "PRICES.001"), encoding, issued, received))
         codec = {"latin-1": "latin-1", None: "latin-1"}.get(encoding, encoding)
         for n, line in enumerate(f["lines"], start=1):
             raw = line if isinstance(line, bytes) else line.encode(codec)
