@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from pricebook.operators import tiers
-from pricebook.plans import catalog_jobs, feed_jobs
+from pricebook.plans import catalog_jobs, feed_jobs, pricing_jobs
 from pricebook.plans.catalog import build_catalog
 from tests import plain_model
 from tests.helpers import feed_tables
@@ -111,3 +111,50 @@ def test_current_versions_equal_the_merge(spark, odd):
     assert sorted(tuple(r[c] for c in cols) for r in versions.collect()) == sorted(
         tuple(r[c] for c in cols) for r in merged.collect()
     )
+
+
+def test_list_articles_first_five(spark, odd):
+    files, lines = plain_model.load(odd)
+    articles, _ = plain_model.catalog(files, lines)
+    expected = {}
+    for supplier in {k[0] for k in articles}:
+        numbers = sorted((k[1] for k in articles if k[0] == supplier), key=lambda s: s.encode("utf-8"))
+        for position, number in enumerate(numbers[:5], start=1):
+            expected[(supplier, number)] = position
+    got = {(r.supplier_id, r.article_no): r.position for r in catalog_jobs.list_articles(spark, odd).collect()}
+    assert got == expected
+
+
+def test_price_resolution_source(spark, odd):
+    files, lines = plain_model.load(odd)
+    articles, steps = plain_model.catalog(files, lines)
+    expected = {}
+    for key, a in articles.items():
+        lad = plain_model.ladder(steps, *key)
+        for side, base, own in (("list", 1, a["list_price"]), ("purchase", 2, a["purchase_price"])):
+            band, entry = plain_model._band(lad, base, 20.0), plain_model._entry(lad, base)
+            if band is not None:
+                expected[key + (side,)] = ("tier", band)
+            elif own is not None:
+                expected[key + (side,)] = ("article", own)
+            elif entry is not None:
+                expected[key + (side,)] = ("entry", entry)
+            else:
+                expected[key + (side,)] = ("none", None)
+    got = {
+        (r.supplier_id, r.article_no, r.side): (r.source, r.price)
+        for r in pricing_jobs.price_resolution_source(spark, odd).collect()
+    }
+    assert got == expected
+
+
+def test_sample_is_reproducible_and_per_supplier(spark, odd):
+    first = {(r.supplier_id, r.article_no) for r in pricing_jobs.sample_price_list(spark, odd).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        second = {(r.supplier_id, r.article_no) for r in pricing_jobs.sample_price_list(spark, odd).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert first == second and first
+    everything = {(r.supplier_id, r.article_no) for r in catalog_jobs.merge_articles(spark, odd).collect()}
+    assert first <= everything and len(first) < len(everything)
