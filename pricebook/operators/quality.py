@@ -132,7 +132,9 @@ def resent_feeds(feeds: FeedTables) -> DataFrame:
     Each feed gets a content fingerprint: its distinct line count plus two
     independent sums of 64-bit and 32-bit line hashes, summed as decimals so
     line order does not matter and sums never overflow. Feeds of a supplier
-    with equal fingerprints are copies.
+    with equal fingerprints are candidate copies; each candidate is then
+    confirmed line by line against its first copy, joining only the lines of
+    candidate feeds.
     """
     lines = feeds.feed_lines.dropDuplicates(["feed_id", "line_no"])
     prints = lines.groupBy("feed_id").agg(
@@ -145,11 +147,30 @@ def resent_feeds(feeds: FeedTables) -> DataFrame:
     keyed = prints.join(register, "feed_id")
     content = ["supplier_id", "lines", "h1", "h2", "bytes"]
     first = Window.partitionBy(*content)
-    return (
+    candidates = (
         keyed.withColumn("first_feed_id", F.min("feed_id").over(first))
         .filter(F.col("feed_id") != F.col("first_feed_id"))
         .select("feed_id", "supplier_id", "first_feed_id", F.col("lines").cast("bigint"))
     )
+    involved = candidates.select("feed_id").unionByName(
+        candidates.select(F.col("first_feed_id").alias("feed_id"))
+    )
+    candidate_lines = lines.join(involved, "feed_id", "left_semi")
+    copy = candidate_lines.join(candidates.select("feed_id", "first_feed_id"), "feed_id")
+    original = candidate_lines.select(
+        F.col("feed_id").alias("first_feed_id"), "line_no", F.col("raw").alias("first_raw")
+    )
+    matched = (
+        copy.join(original, ["first_feed_id", "line_no"])
+        .filter(F.col("raw") == F.col("first_raw"))
+        .groupBy("feed_id")
+        .agg(F.count(F.lit(1)).alias("matched"))
+    )
+    return (
+        candidates.join(matched, "feed_id")
+        .filter(F.col("matched") == F.col("lines"))
+        .select("feed_id", "supplier_id", "first_feed_id", "lines")
+    )
 
 
 def strict_load_check(feeds: FeedTables) -> DataFrame:

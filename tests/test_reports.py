@@ -158,3 +158,21 @@ def test_sample_is_reproducible_and_per_supplier(spark, odd):
     assert first == second and first
     everything = {(r.supplier_id, r.article_no) for r in catalog_jobs.merge_articles(spark, odd).collect()}
     assert first <= everything and len(first) < len(everything)
+
+
+def test_resent_feeds_on_built_feeds(spark):
+    from pricebook.operators.quality import resent_feeds
+
+    same = ["A;N;R1;One;;PCS;1;1;5", "Z;N;R1;01;1;t;;1;+;1;1;4;;1;1;9"]
+    feeds = feed_tables(
+        spark,
+        [
+            {"feed_id": 30, "lines": same},
+            {"feed_id": 31, "lines": same},
+            {"feed_id": 32, "lines": same[:1] + ["Z;N;R1;01;1;t;;1;+;1;1;3;;1;1;9"]},
+            {"feed_id": 33, "lines": same, "supplier_id": 2},
+            {"feed_id": 34, "lines": same},
+        ],
+    )
+    got = sorted(tuple(r) for r in resent_feeds(feeds).collect())
+    assert got == [(31, 1, 30, 2), (34, 1, 30, 2)]
