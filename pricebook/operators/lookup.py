@@ -177,3 +177,26 @@ def orphan_steps(catalog: Catalog) -> DataFrame:
     return catalog.steps.join(
         catalog.articles.select(*ARTICLE_KEY), ARTICLE_KEY, "left_anti"
     ).select(*STEP_COLUMNS)
+
+
+def article_overview(catalog: Catalog, article_no: str | None = None, overhead=0.0, quantity=None) -> DataFrame:
+    """The stored document and the calculated price row of one article, side by side.
+
+    By default the first article of each supplier (smallest number); with
+    ``article_no`` that exact article. An empty catalog gives no row.
+    """
+    if article_no is None:
+        keys = first_article(catalog).select(
+            "supplier_id", F.col("first_article_no").alias("article_no")
+        )
+    else:
+        keys = catalog.articles.filter(F.col("article_no") == F.lit(article_no)).select(*ARTICLE_KEY)
+    document_fields = [c for c in DOCUMENT_COLUMNS if c != "supplier_id"]
+    price_fields = [c for c in PRICE_LIST_COLUMNS if c != "supplier_id"]
+    documents = article_documents(catalog, keys).select(
+        *ARTICLE_KEY, F.struct(*document_fields).alias("article")
+    )
+    prices = price_rows(priced_base(catalog, keys), overhead, quantity).select(
+        *ARTICLE_KEY, F.struct(*price_fields).alias("prices")
+    )
+    return documents.join(prices, ARTICLE_KEY)

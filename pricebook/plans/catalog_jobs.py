@@ -182,6 +182,13 @@ def list_articles(spark: SparkSession, tables_dir: str, n: int | None = 5, overh
     return lookup.list_articles(catalog_from(spark, tables_dir), n, overhead, quantity)
 
 
+def article_overview(
+    spark: SparkSession, tables_dir: str, article_no: str | None = None, overhead=0.0, quantity=None
+) -> DataFrame:
+    """Stored document and calculated prices of each supplier's first article, side by side."""
+    return lookup.article_overview(catalog_from(spark, tables_dir), article_no, overhead, quantity)
+
+
 def attach_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Steps of the requested articles only."""
     catalog, requests = _with_requests(spark, tables_dir)

@@ -176,3 +176,22 @@ def test_resent_feeds_on_built_feeds(spark):
     )
     got = sorted(tuple(r) for r in resent_feeds(feeds).collect())
     assert got == [(31, 1, 30, 2), (34, 1, 30, 2)]
+
+
+def test_article_overview(spark, odd):
+    overview = {r.supplier_id: r for r in catalog_jobs.article_overview(spark, odd).collect()}
+    firsts = {r.supplier_id: r.first_article_no for r in catalog_jobs.first_article(spark, odd).collect()}
+    assert {k: r.article_no for k, r in overview.items()} == firsts
+    prices = {
+        (r.supplier_id, r.article_no): r for r in pricing_jobs.price_list(spark, odd, 0.0, None).collect()
+    }
+    for supplier, row in overview.items():
+        assert row.article.availability_status == "Article found, stock level unknown"
+        assert row.prices.asDict() == {k: v for k, v in prices[(supplier, row.article_no)].asDict().items() if k != "supplier_id"}
+
+
+def test_article_overview_of_empty_catalog(spark):
+    from pricebook.operators.lookup import article_overview
+
+    empty = build_catalog(feed_tables(spark, [{"feed_id": 40, "lines": ["V;N;header only"]}]))
+    assert article_overview(empty).count() == 0
