@@ -3,11 +3,13 @@
 import datetime as dt
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from pricebook.operators import tiers
 from pricebook.plans import catalog_jobs, feed_jobs, pricing_jobs
 from pricebook.plans.catalog import build_catalog
+from pricebook.sources.workspace import new_run_folder
 from tests import plain_model
 from tests.helpers import feed_tables
 
@@ -195,3 +197,47 @@ def test_article_overview_of_empty_catalog(spark):
 
     empty = build_catalog(feed_tables(spark, [{"feed_id": 40, "lines": ["V;N;header only"]}]))
     assert article_overview(empty).count() == 0
+
+
+STEP_FIELDS = ["step_code", "description", "price_kind", "sign", "base_price_type", "value", "min_quantity", "max_quantity"]
+
+
+def _model_ladders(odd):
+    files, lines = plain_model.load(odd)
+    articles, steps = plain_model.catalog(files, lines)
+    keys = {(s, a) for s, a, _c in steps}
+    ladders = {}
+    for key in keys:
+        ladders[key] = [
+            tuple([code] + [s[c] for c in STEP_FIELDS[1:]]) for code, s in plain_model.ladder(steps, *key)
+        ]
+    return articles, ladders
+
+
+def test_price_ladder(spark, odd):
+    _articles, expected = _model_ladders(odd)
+    got = {
+        (r.supplier_id, r.article_no): (r.n_steps, [tuple(s) for s in r.steps])
+        for r in catalog_jobs.price_ladder(spark, odd).collect()
+    }
+    assert got == {k: (len(v), v) for k, v in expected.items()}
+
+
+def test_article_lookup(spark, odd):
+    articles, ladders = _model_ladders(odd)
+    requested = {(r["supplier_id"], r["article_no"]) for r in pq.read_table(f"{odd}/price_requests.parquet").to_pylist()}
+    got = {(r.supplier_id, r.article_no): r for r in catalog_jobs.article_lookup(spark, odd).collect()}
+    assert set(got) == requested & set(articles)
+    for key, row in got.items():
+        assert (row.name, row.unit, row.list_price, row.purchase_price) == tuple(
+            articles[key][c] for c in ("name", "unit", "list_price", "purchase_price")
+        )
+        assert [tuple(s) for s in row.price_steps] == ladders.get(key, [])
+
+
+def test_partitioned_catalog_reads_one_supplier(spark, odd):
+    target = new_run_folder(spark, "test_partitioned")
+    catalog_jobs.write_catalog_partitioned(spark, odd, target)
+    one = spark.read.parquet(f"{target}/articles/supplier_id=1")
+    expected = catalog_jobs.merge_articles(spark, odd).filter("supplier_id = 1").drop("supplier_id")
+    assert sorted(map(tuple, one.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
