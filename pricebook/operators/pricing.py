@@ -113,15 +113,19 @@ def resolve_prices(df: DataFrame, quantity: Column) -> DataFrame:
     )
 
 
+def calculated_purchase(purchase: Column, overhead: Column, digits=DEFAULT_DIGITS) -> Column:
+    """rnd(purchase * (1 + overhead / 100)); null when there is no purchase price."""
+    return python_round(purchase * (F.lit(1.0) + overhead / F.lit(100.0)), digits)
+
+
 def measure_columns(
-    lst: Column, pur: Column, overhead: Column, quantity: Column, digits=DEFAULT_DIGITS
+    lst: Column, pur: Column, calc: Column, overhead: Column, quantity: Column, digits=DEFAULT_DIGITS
 ) -> dict[str, Column]:
-    """Discount, overhead, calculated price, markup, sale price and totals as expressions."""
+    """Discount, overhead, sale price, markup and totals, given the rounded calculated price."""
 
     def rnd(x: Column) -> Column:
         return python_round(x, digits)
 
-    calc = rnd(pur * (F.lit(1.0) + overhead / F.lit(100.0)))
     sale = F.coalesce(lst, calc)
     positive = quantity > 0
     columns = {
@@ -130,12 +134,11 @@ def measure_columns(
             rnd((F.lit(1.0) - pur / lst) * F.lit(100.0)),
         ),
         "overhead_pct": overhead,
-        "calculated_purchase_price": calc,
+        "sale_price": sale,
         "markup_pct": F.when(
             calc.isNotNull() & (calc != 0) & sale.isNotNull(),
             rnd((sale / calc - F.lit(1.0)) * F.lit(100.0)),
         ),
-        "sale_price": sale,
         "quantity": F.when(positive, quantity),
     }
     for name, price in (
@@ -153,25 +156,20 @@ def derived_measures(
 ) -> DataFrame:
     """Adds discount, overhead, calculated price, markup, sale price and totals.
 
-    The rounded calculated price is computed in its own projection, so the
-    measures that use it read a column instead of repeating its expression.
+    The rounded calculated price is computed in its own projection first, so
+    the measures built on it read a column instead of repeating its expression.
     """
     with_calc = df.withColumn(
-        "calculated_purchase_price",
-        python_round(F.col("purchase_price") * (F.lit(1.0) + overhead / F.lit(100.0)), digits),
+        "calculated_purchase_price", calculated_purchase(F.col("purchase_price"), overhead, digits)
     )
-    columns = measure_columns(F.col("list_price"), F.col("purchase_price"), overhead, quantity, digits)
-    calc = F.col("calculated_purchase_price")
-    sale = F.coalesce(F.col("list_price"), calc)
-    positive = quantity > 0
-    columns["calculated_purchase_price"] = calc
-    columns["sale_price"] = sale
-    columns["markup_pct"] = F.when(
-        calc.isNotNull() & (calc != 0) & sale.isNotNull(),
-        python_round((sale / calc - F.lit(1.0)) * F.lit(100.0), digits),
+    columns = measure_columns(
+        F.col("list_price"),
+        F.col("purchase_price"),
+        F.col("calculated_purchase_price"),
+        overhead,
+        quantity,
+        digits,
     )
-    columns["total_calculated_purchase_price"] = F.when(positive, python_round(calc * quantity, digits))
-    columns["total_sale_price"] = F.when(positive, python_round(sale * quantity, digits))
     return with_calc.withColumns(columns)
 
 
