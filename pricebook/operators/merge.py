@@ -11,9 +11,10 @@ Records of a supplier apply in feed order (issued_at, feed_id, line_no).
 
 Articles and steps share one register table keyed by (supplier_id,
 article_no, step_code), step_code null for articles, so one scan of the
-lines and one aggregation build both. Both merges are last-writer-wins registers: every value carries the
-feed position that set it. Merging is then a grouped ``max`` over
-(position, value) structs, which is associative, commutative and idempotent.
+lines and one aggregation build both. Both merges are last-writer-wins
+registers: every value carries the feed position that set it. Merging is
+then a grouped ``max`` over (position, value) structs, which is associative,
+commutative and idempotent.
 So saved state and new changes merge in any order and batch split, a late
 feed lands where it belongs, and re-applying a feed changes nothing. The
 aggregation combines map-side first, so a hot article is reduced in every
@@ -63,13 +64,17 @@ def feed_position() -> Column:
     )
 
 
+def _position_struct(value: Column) -> Column:
+    return F.struct(feed_position().alias("at"), value.alias("v"))
+
+
 def _register(value: str, when: Column) -> Column:
     """(position, value) struct, null when the record does not set the value."""
-    return F.when(when, F.struct(feed_position().alias("at"), F.col(value).alias("v")))
+    return F.when(when, _position_struct(F.col(value)))
 
 
 def article_registers(changes: DataFrame) -> DataFrame:
-    """Article changes (with list_price, purchase_price) as mergeable registers."""
+    """Typed article changes as registers, for reports over article history only."""
     return changes.select(
         *ARTICLE_KEY,
         _register("name", F.col("name") != "").alias("name"),
@@ -84,10 +89,6 @@ REGISTER_KEY = ["supplier_id", "article_no", "step_code"]
 REGISTER_VALUES = ARTICLE_VALUES + ["row"]
 
 
-def _position_struct(value: Column) -> Column:
-    return F.struct(feed_position().alias("at"), value.alias("v"))
-
-
 def record_registers(records: DataFrame) -> DataFrame:
     """One register row per valid article or step record, in one schema.
 
