@@ -8,6 +8,7 @@ overwrites another's output.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,10 +17,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, from the session.
+
+    In local mode, where the one machine's disk is what every task sees, a
+    session without the setting gets a fresh folder of its own; on a cluster
+    the setting is required.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pricebook-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it to a folder shared by all executors"

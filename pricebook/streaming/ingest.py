@@ -47,7 +47,10 @@ class FeedIngest:
         version = batch_id + 1
         if self.store.is_committed(version):
             return
-        delta = self.batch_catalog(lines)
+        self.save_delta(self.batch_catalog(lines), version)
+
+    def save_delta(self, delta: Catalog, version: int) -> None:
+        """Write one batch's merged registers as a delta, or compact into a new base."""
         if version % self.compact_every == 0:
             current = load_catalog(self.store)
             merged = delta if current is None else current.merge(delta)

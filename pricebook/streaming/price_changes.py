@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricebook.operators.merge import ARTICLE_KEY
+from pricebook.operators.merge import ARTICLE_KEY, Catalog
 from pricebook.operators.pricing import PRICE_LIST_COLUMNS, price_list
 from pricebook.sources.store import BASE, DELTA, CatalogStore, load_catalog
 from pricebook.streaming.ingest import FeedIngest
@@ -51,12 +51,18 @@ class PriceChangeFeed:
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if not self.price_store.is_committed(version):
-            self._reprice(lines, version)
-        self.ingest.process_batch(lines, batch_id)
+        # The batch's merged registers feed both the re-pricing and the
+        # catalog delta; they are kept for the duration of the batch.
+        delta = Catalog(self.ingest.batch_catalog(lines).state.persist())
+        try:
+            if not self.price_store.is_committed(version):
+                self._reprice(delta, version)
+            if not self.catalog_store.is_committed(version):
+                self.ingest.save_delta(delta, version)
+        finally:
+            delta.state.unpersist()
 
-    def _reprice(self, lines: DataFrame, version: int) -> None:
-        delta = self.ingest.batch_catalog(lines)
+    def _reprice(self, delta: Catalog, version: int) -> None:
         keys = delta.keys()
         saved = load_catalog(self.catalog_store)
         touched = delta if saved is None else saved.restricted(keys).merge(delta)
