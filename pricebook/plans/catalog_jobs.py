@@ -11,7 +11,13 @@ from pricebook.operators import history, ladder, lookup, records, tiers
 from pricebook.operators.merge import ARTICLE_KEY, Catalog, article_registers
 from pricebook.operators.quality import strict_feeds
 from pricebook.plans.catalog import article_changes, build_catalog, feed_changes, routed_records
-from pricebook.sources.store import CatalogStore, load_catalog, save_catalog
+from pricebook.sources.store import (
+    CatalogStore,
+    load_catalog,
+    save_catalog,
+    saved_articles,
+    saved_price_steps,
+)
 from pricebook.sources.tables import FeedTables, read_feeds, read_requests
 from pricebook.sources.workspace import new_run_folder
 
@@ -26,14 +32,20 @@ def catalog_from(spark: SparkSession, tables_dir: str) -> Catalog:
     return build_catalog(read_feeds(spark, tables_dir))
 
 
-def merge_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current articles: one row per supplier and article number."""
-    return catalog_from(spark, tables_dir).articles
+def _saved_catalog(spark: SparkSession, tables_dir: str, target: str | None, job: str) -> CatalogStore:
+    store = CatalogStore(spark, target or new_run_folder(spark, job))
+    save_catalog(store, 1, catalog_from(spark, tables_dir))
+    return store
+
+
+def merge_articles(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Current articles, one row per supplier and article number: written as a table, read back."""
+    return saved_articles(_saved_catalog(spark, tables_dir, target, "merge_articles"), 1)
 
 
-def merge_price_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current price steps, orphans included."""
-    return catalog_from(spark, tables_dir).steps
+def merge_price_steps(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Current price steps, orphans included: written as a table, read back."""
+    return saved_price_steps(_saved_catalog(spark, tables_dir, target, "merge_price_steps"), 1)
 
 
 def price_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +78,7 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, target: str | None = None
     store = CatalogStore(spark, f"{root}/catalog")
     version = (store.latest_version() or 0) + 1
     save_catalog(store, version, build_catalog(applied))
-    return load_catalog(store, version).articles
+    return saved_articles(store, version)
 
 
 def catalog_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -74,7 +86,7 @@ def catalog_snapshot(spark: SparkSession, tables_dir: str, target: str | None =
     store = CatalogStore(spark, target or new_run_folder(spark, "catalog_snapshot"))
     version = (store.latest_version() or 0) + 1
     save_catalog(store, version, catalog_from(spark, tables_dir))
-    return load_catalog(store, version).articles
+    return saved_articles(store, version)
 
 
 def apply_feed(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, target: str | None = None) -> DataFrame:
@@ -91,7 +103,7 @@ def apply_feed(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, targ
     saved = load_catalog(store, 1)
     later = feed_changes(feeds.where_feeds(F.col("received_at") > limit)).as_catalog_input()
     save_catalog(store, 2, saved.merge(later))
-    return load_catalog(store, 2).articles
+    return saved_articles(store, 2)
 
 
 def replay_feeds_incrementally(
@@ -121,7 +133,7 @@ def replay_feeds_incrementally(
         previous = load_catalog(store, number + 1)
     if previous is None:
         return feed_changes(feeds).merged().articles
-    return previous.articles
+    return saved_articles(store, number + 1)
 
 
 def write_catalog_partitioned(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
