@@ -112,3 +112,20 @@ def test_deltas_merge_to_the_same_catalog(spark):
     current = load_catalog(store)
     assert isinstance(current, Catalog)
     assert _sorted_rows(current.articles) == _sorted_rows(build_catalog(feeds).articles)
+
+
+def test_strict_load_leaves_failed_feeds_out(spark):
+    from pricebook.operators.quality import strict_feeds
+
+    # The second feed holds a too-short record, so a strict load applies none of its lines.
+    feeds = feed_tables(
+        spark,
+        [
+            {"feed_id": 50, "lines": ["A;N;S1;Kept;;PCS;1;1;10"]},
+            {"feed_id": 51, "lines": ["A;N;S1;Changed;;PCS;1;1;99", "A;N", "A;N;S2;New;;PCS;1;1;5"]},
+        ],
+    )
+    strict = build_catalog(strict_feeds(feeds)).articles.collect()
+    assert [(r.article_no, r.name, r.list_price) for r in strict] == [("S1", "Kept", 10.0)]
+    lenient = {r.article_no: r.name for r in build_catalog(feeds).articles.collect()}
+    assert lenient == {"S1": "Changed", "S2": "New"}
