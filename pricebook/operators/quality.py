@@ -87,9 +87,10 @@ def late_feeds(feed_files: DataFrame) -> DataFrame:
     """Feeds overtaken by a later-issued feed of the same supplier that arrived earlier.
 
     A feed g can overtake f only if it was issued while f was under way
-    (f.issued_at <= g.issued_at < f.received_at). Each feed is keyed by the
-    days of that window and joined to feeds issued on those days, so the join
-    pairs only feeds close in time instead of all feeds of a supplier.
+    (f.issued_at <= g.issued_at < f.received_at), given that no feed is
+    received before it is issued. Each feed is keyed by the days of that
+    window and joined to feeds issued on those days, so the join pairs only
+    feeds close in time instead of all feeds of a supplier.
     """
     f = feed_files.select(
         F.col("feed_id").alias("f_id"),

@@ -51,11 +51,6 @@ def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "price_requests")
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; repeated ids are identical copies."""
-    return requests.dropDuplicates(["request_id"])
-
-
 def small_enough_to_broadcast(df: DataFrame, max_rows: int) -> bool:
     """Whether a side is proven to hold at most ``max_rows`` rows.
 
