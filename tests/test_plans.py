@@ -44,3 +44,32 @@ def test_price_list_reads_only_needed_columns(spark, data_dir):
     assert schemas
     for schema in schemas:
         assert "received_at" not in schema and "file_name" not in schema
+
+
+def simple_plan(df) -> list[str]:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().splitlines()
+
+
+def _ancestors(lines: list[str], index: int) -> list[str]:
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :|+-"))
+
+    found, level = [], depth(lines[index])
+    for line in reversed(lines[:index]):
+        if line.strip() and depth(line) < level:
+            found.append(line.strip(" :|+-"))
+            level = depth(line)
+    return found
+
+
+@pytest.mark.parametrize("job", [pricing_jobs.price_list, pricing_jobs.quote_requests, feed_jobs.feed_scan],
+                         ids=lambda f: f.__name__)
+def test_feed_lines_are_never_broadcast(spark, data_dir, job):
+    lines = simple_plan(job(spark, f"{data_dir}/sf0.01"))
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "raw:binary" in line]
+    assert scans
+    for i in scans:
+        assert not any(a.startswith("BroadcastExchange") for a in _ancestors(lines, i))
