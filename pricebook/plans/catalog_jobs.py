@@ -18,7 +18,8 @@ from pricebook.sources.store import (
     saved_articles,
     saved_price_steps,
 )
-from pricebook.sources.tables import FeedTables, read_feeds, read_requests
+from pricebook.sources.feeds import REGISTER_BROADCAST_ROWS
+from pricebook.sources.tables import FeedTables, read_feeds, read_requests, with_optional_broadcast
 from pricebook.sources.workspace import new_run_folder
 
 UTC = dt.timezone.utc
@@ -106,6 +107,9 @@ def apply_feed(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, targ
     return saved_articles(store, 2)
 
 
+STAGED_LINES_SCHEMA = "feed_id bigint, line_no bigint, raw binary, round int"
+
+
 def replay_feeds_incrementally(
     spark: SparkSession, tables_dir: str, feeds_per_round: int = 25, target: str | None = None
 ) -> DataFrame:
@@ -119,14 +123,23 @@ def replay_feeds_incrementally(
         "feed_id", ((F.row_number().over(order) - 1) / feeds_per_round).cast("int").alias("round")
     )
     rounds = ranked.agg(F.max("round").alias("r")).first()["r"]
-    store = CatalogStore(spark, target or new_run_folder(spark, "replay_feeds"))
+    root = target or new_run_folder(spark, "replay_feeds")
+    store = CatalogStore(spark, f"{root}/catalog")
+    # Lines are tagged with their round once and written partitioned by round,
+    # so each round reads only its own partition instead of the whole table.
+    staged = f"{root}/lines_by_round"
+    tagged = feeds.feed_lines.join(with_optional_broadcast(ranked, REGISTER_BROADCAST_ROWS), "feed_id")
+    tagged.write.mode("overwrite").partitionBy("round").parquet(staged)
     previous = None
     for number in range(0, (rounds if rounds is not None else -1) + 1):
         ids = ranked.filter(F.col("round") == number).select("feed_id")
-        batch = FeedTables(
-            feeds.feed_files.join(ids, "feed_id", "left_semi"),
-            feeds.feed_lines.join(ids, "feed_id", "left_semi"),
+        lines = (
+            spark.read.schema(STAGED_LINES_SCHEMA)
+            .parquet(staged)
+            .filter(F.col("round") == number)
+            .drop("round")
         )
+        batch = FeedTables(feeds.feed_files.join(ids, "feed_id", "left_semi"), lines)
         changes = feed_changes(batch)
         merged = changes.merged() if previous is None else previous.merge(changes.as_catalog_input())
         save_catalog(store, number + 1, merged)
