@@ -69,5 +69,5 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     """Which of ``n`` positions lie in a stretch of ``size`` from one of the starts."""
     edges = np.zeros(n + size + 1, np.int64)
     np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + size, -1)
+    np.add.at(edges, np.minimum(starts + size, n + size), -1)
     return np.cumsum(edges[:n]) > 0
