@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm.byte_bpe import rank_file, token_digests
+from pricebook.llm.byte_bpe import rank_file, read_ranks, token_digests
 from pricebook.llm.cover_dedup import remove_repeated_words
 from pricebook.llm.decontaminate import find_benchmark_passages
 from pricebook.llm.license_lookup import known_licences, scan_licences
 from pricebook.llm.line_chunks import remove_repeated_chunks
+from pricebook.llm.page_text import extract_text, fit_page_weights
 from pricebook.llm.quality_rules import fit_line_labels, measure_documents
+from pricebook.llm.secret_scan import example_findings, scan_secrets, train_forest
 from pricebook.llm.shingle_join import similar_documents
 from pricebook.llm.suffix_dedup import remove_repeated_bytes
 from pricebook.sources.tables import read_table
@@ -39,11 +41,25 @@ def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_digest(remove_repeated_bytes(read_table(spark, tables_dir, "documents")))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return extract_text(pages, fit_page_weights(pages))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of what they decode to."""
     return token_digests(spark, read_table(spark, tables_dir, "documents"), rank_file())
 
 
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and tokens that documents give away, false positives removed; words come from the tokenizer's vocabulary."""
+    tokens = (token.decode("ascii", "ignore").strip() for token in read_ranks(rank_file()))
+    words = sorted({token.lower() for token in tokens if token.isalpha() and len(token) > 3})
+    forest = train_forest(spark, example_findings(words), frozenset(words))
+    return scan_secrets(read_table(spark, tables_dir, "documents"), forest, frozenset(words))
+
+
 def repeated_line_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of several lines that occur earlier in the corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
