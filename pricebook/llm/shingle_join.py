@@ -5,9 +5,11 @@ fragments, so each document's set falls into pieces that can be compared on
 their own:
 
 1. Two similar sets differ in few n-grams, so with more fragments than
-   possible differences at least one fragment is equal in both. Every fragment
-   of every document is hashed, and equal fragments link documents into
-   families. A family holds everything a document can be similar to.
+   possible differences at least one fragment is equal in both. The fullest
+   fragments of every document are hashed, and equal fragments link documents
+   into families. A family holds everything a document can be similar to.
+   N-grams that many documents share are left out of the fragments, as they
+   would link unrelated documents; that only removes differences.
 2. Inside a family the order puts rare n-grams first. Similar sets share one
    of their first n-grams, which yields the candidates. Their overlaps are
    counted fragment by fragment and summed per pair, until the sum decides.
@@ -35,6 +37,10 @@ UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 TO_LOWER = bytes.maketrans(UPPER, UPPER.lower())
 # Sizes of sets are grouped in steps of this ratio; a group shares its number of fragments.
 SIZE_STEP = 1.4
+# Fragments per possible difference: some spare ones, since a few stay empty.
+SPARE = 1.3
+# Documents looked at to learn which n-grams are common. The result does not depend on them, only the time.
+COMMON_SAMPLE = 3000
 # Parts in which the overlap of a pair is counted.
 COUNTED_PARTS = 8
 
@@ -50,22 +56,67 @@ def size_group(n: int) -> int:
     return int(np.log(n) / np.log(SIZE_STEP) + 1e-9)
 
 
-def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's fragments, for each size group in which the smaller set of a similar pair may lie."""
-    n, sums = len(grams), np.concatenate([[np.uint64(0)], np.cumsum(mixed(grams), dtype=np.uint64)])
+def differences(n: int, percent: int) -> int:
+    """Most n-grams in which a set of ``n`` and a similar one can differ."""
+    return n * (100 - percent) // percent
+
+
+def fragments(grams: np.ndarray, group: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and sizes of the ``count`` fragments into which the order of hashes is cut."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(grams), dtype=np.uint64)])
+    cuts = (np.arange(1, count, dtype=np.float64) / count * 2.0**64).astype(np.uint64)
+    edges = np.concatenate([[0], np.searchsorted(grams, cuts), [len(grams)]])
+    label = mixed(np.uint64(group << 32) + np.arange(count, dtype=np.uint64))
+    return mixed(sums[edges[1:]] - sums[edges[:-1]] + label), np.diff(edges)
+
+
+def fragment_keys(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of fragments such that any two similar sets have one in common.
+
+    They are taken for each size group in which the smaller set of a similar
+    pair may lie. With more filled fragments than possible differences d, the
+    d + 1 fullest are enough: at most d of them can differ from those of a
+    similar set. A set with fewer filled fragments gives all of them and, to
+    meet others of its kind, those of the next kind: first with the common
+    n-grams, then the empty ones too.
+    """
+    n, most = len(grams), differences(len(grams), percent)
+    rare = grams
+    if len(common):
+        rare = grams[common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] != grams]
     found = []
     for group in range(size_group(max(1, -(-n * percent // 100))), size_group(n) + 1):
         largest = int(np.ceil(SIZE_STEP ** (group + 1)))
-        count = largest * (100 - percent) // percent + 1  # more than the differences of a similar pair
-        cuts = (np.arange(1, count, dtype=np.float64) / count * 2.0**64).astype(np.uint64)
-        edges = np.concatenate([[0], np.searchsorted(grams, cuts), [n]])
-        label = mixed(np.uint64(group << 32) + np.arange(count, dtype=np.uint64))
-        found.append(mixed(sums[edges[1:]] - sums[edges[:-1]] + label))
+        count = int(SPARE * differences(largest, percent)) + 1
+        for kind, part in enumerate((rare, grams)):
+            keys, sizes = fragments(part, 2 * group + kind, count)
+            filled = np.flatnonzero(sizes)
+            found.append(keys[filled[np.lexsort((keys[filled], -sizes[filled]))[: most + 1]]])
+            if len(filled) > most:
+                break
+        else:
+            found.append(keys[sizes == 0])
     return np.concatenate(found)
 
 
+def common_grams(texts: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of n-grams that several of about COMMON_SAMPLE documents hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # The smallest hashes of a long text are the same n-grams in every document.
+            grams = [shingle_set(text.as_py(), words)[:5000].view(np.int64) for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams) if grams else [], pa.int64())], names=["gram"])
+
+    every = max(1, texts.count() // COMMON_SAMPLE)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").mapInArrow(run, "gram long")
+    found = sample.groupBy("gram").count().where("count > 2").orderBy(F.desc("count"), "gram").limit(200_000).toArrow()
+    return np.sort(found.column("gram").to_numpy().view(np.uint64))
+
+
 def fragment_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(key, doc_id, n): a row for each fragment with n null, and one for the whole set with its size n."""
+    common = docs.sparkSession.sparkContext.broadcast(common_grams(docs, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +126,7 @@ def fragment_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 for row, text in enumerate(part.column(1)):
                     grams = shingle_set(text.as_py(), words)
                     whole = mixed(np.array([mixed(grams).sum(dtype=np.uint64) + np.uint64(len(grams))], np.uint64))
-                    found = fragment_keys(grams, percent) if len(grams) else whole[:0]
+                    found = fragment_keys(grams, common.value, percent) if len(grams) else whole[:0]
                     keys += [whole, found]
                     rows.append(np.full(1 + len(found), row))
                     sizes += [[len(grams)], np.full(len(found), -1)]
