@@ -73,7 +73,7 @@ def anchor_rows(texts: DataFrame) -> DataFrame:
                     at = np.flatnonzero(IN_COVER[np.arange(len(codes)) % PERIOD])
                     whole = mixed(np.cumsum(mixed(words + np.arange(len(words), dtype=np.uint64)), dtype=np.uint64)[-1:])
                     found.append((
-                        np.concatenate([codes[at], whole]), np.full(len(at) + len(whole), doc_id), np.append(at, [WHOLE] * len(whole))
+                        np.concatenate([codes[at], whole]), np.full(len(at) + len(whole), doc_id), np.append(at, np.full(len(whole), WHOLE))
                     ))
                 keys, doc_ids, places = map(np.concatenate, zip(*found))
                 rows = batch_rows(keys, doc_ids, 2 * places)

@@ -1,7 +1,7 @@
 """Removal of passages of several lines that repeat across documents.
 
 Lines are hashed, and a rolling hash over neighbouring line hashes chooses the
-chunk boundaries. A boundary depends only on the two lines beside it, so an
+chunk boundaries. A boundary depends only on the three lines around it, so an
 inserted or missing line shifts nothing after the next boundary, and a passage
 shared by two documents falls into the same chunks in both.
 
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from pricebook.llm.staging import staged
 
-# A boundary falls before one line in so many, on average.
-LINES_PER_CHUNK = 3
+# Half of all pairs of lines could end a chunk; the first of a row of such pairs does, so chunks have two lines or more.
+CANDIDATES_IN = 2
 
 
 def line_hashes(lines: Column) -> Column:
@@ -31,10 +31,12 @@ def line_hashes(lines: Column) -> Column:
 
 def boundaries(hashes: Column) -> Column:
     """Line numbers (from 0) at which a new chunk starts, the first line not counted."""
+
+    def candidate(i: Column) -> Column:
+        return F.pmod(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(CANDIDATES_IN)) == 0
+
     return F.filter(
-        F.sequence(F.lit(1), F.size(hashes)),
-        lambda i: (i < F.size(hashes))
-        & (F.pmod(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(LINES_PER_CHUNK)) == 0),
+        F.sequence(F.lit(1), F.size(hashes)), lambda i: (i < F.size(hashes)) & candidate(i) & ((i == 1) | ~candidate(i - 1))
     )
 
 

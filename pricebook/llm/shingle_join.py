@@ -221,7 +221,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         first = similar_within([shingle_set(text.as_py(), words) for text in table.column("text")], percent)
         return pa.table({"class_id": ids, "component_id": [ids[i] for i in first]})
 
-    members = texts.join(families.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id"])
+    # Families grow with the corpus, so they are merged with the texts at every size, never broadcast.
+    members = texts.join(families.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     components = members.groupBy("component").applyInArrow(run, "class_id long, component_id long")
     return classes.join(components, "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")
