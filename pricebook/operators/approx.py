@@ -1,19 +1,14 @@
 """Approximate profiles that stay cheap at scale.
 
 * Distinct article numbers per feed: HyperLogLog sketches (``hll_sketch_agg``)
-  merged map-side; small sets are held exactly by the sketch's list mode.
+  merged map-side; feeds with few articles are counted exactly.
 * Sale price quantiles per supplier: ``percentile_approx``, which returns
   values present in the data, with rank error at most n / accuracy.
-* Heavy articles: Misra-Gries summaries with k counters, built per partition
-  over Arrow batches and merged. Counts never overestimate and undercount by
-  at most N / (k + 1); merging keeps that bound.
+* Heavy articles: plain counts, combined before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +16,22 @@ from pricebook.operators.merge import ARTICLE_KEY
 
 # lgConfigK 12 gives a relative standard error of about 1.6%.
 HLL_LG_K = 12
+# Feeds with a lower estimate are counted; far enough above 100 to catch every feed below it.
+COUNTED_BELOW = 120
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.25, 0.5, 0.75, 0.99)
 
 
 def approx_distinct_articles(records: DataFrame) -> DataFrame:
-    """Per feed with valid records: estimated distinct article numbers."""
-    return records.groupBy("feed_id", "supplier_id").agg(
-        F.round(F.hll_sketch_estimate(F.hll_sketch_agg("article_no", HLL_LG_K)))
-        .cast("bigint")
-        .alias("approx_articles")
+    """Per feed with valid records: estimated distinct article numbers, exact below 100."""
+    feed = ["feed_id", "supplier_id"]
+    estimates = records.groupBy(*feed).agg(
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg("article_no", HLL_LG_K))).cast("bigint").alias("estimate")
+    )
+    few = estimates.where(F.col("estimate") < COUNTED_BELOW).select("feed_id")
+    exact = records.join(few, "feed_id", "left_semi").groupBy("feed_id").agg(F.countDistinct("article_no").alias("exact"))
+    return estimates.join(exact, "feed_id", "left").select(
+        *feed, F.coalesce("exact", "estimate").alias("approx_articles")
     )
 
 
@@ -50,68 +51,12 @@ def approx_price_quantiles(prices: DataFrame) -> DataFrame:
     )
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most k counters, subtracting the (k+1)-th largest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = batch.groupby(["supplier_id", "article_no"], dropna=False).size()
-            if summary is not None:
-                counts = pd.concat([summary, counts]).groupby(level=[0, 1], dropna=False).sum()
-            summary = _reduce(counts.astype("int64"), k)
-        if summary is None:
-            out = pd.DataFrame({"supplier_id": [], "article_no": [], "count": []})
-        else:
-            out = summary.rename("count").reset_index()
-        out["is_total"] = False
-        marker = pd.DataFrame(
-            {"supplier_id": [None], "article_no": [None], "count": [total], "is_total": [True]}
-        )
-        yield pd.concat([out, marker], ignore_index=True)
-
-    return summarize
+def approx_heavy_articles(records: DataFrame, share: float = 0.01) -> DataFrame:
+    """Articles with at least ``share`` of all records, and their number of records.
 
-
-def approx_heavy_articles(records: DataFrame, share: float = 0.01, k: int = 199) -> DataFrame:
-    """Articles with at least ``share`` of all records, with never-overcounted counts.
-
-    With k counters the undercount is at most N / (k + 1); rows are reported
-    when their count reaches N * share / 2, so every article at or above
-    ``share`` appears and none below half of it does, for k + 1 >= 2 / share.
+    Counts are exact: they combine in each task before the shuffle, so a hot
+    article costs one row per task.
     """
-    if (k + 1) * share < 2:
-        raise ValueError("k + 1 must be at least 2 / share")
-    schema = "supplier_id bigint, article_no string, count bigint, is_total boolean"
-    summaries = records.select(*ARTICLE_KEY).mapInPandas(_summaries(k), schema)
-    total = summaries.filter(F.col("is_total")).agg(F.sum("count").alias("n"))
-    merged = (
-        summaries.filter(~F.col("is_total"))
-        .groupBy(*ARTICLE_KEY)
-        .agg(F.sum("count").alias("count"))
-    )
-    # The merged table holds at most k rows per input partition; the
-    # (k + 1)-th largest count is taken with a top-k, and attached to every
-    # row through a one-row broadcast side keyed by a constant.
-    top = merged.orderBy(F.desc("count"), *ARTICLE_KEY).limit(k + 1)
-    cut = top.agg(
-        F.when(F.count(F.lit(1)) == k + 1, F.min("count")).otherwise(F.lit(0)).alias("cut")
-    )
-    scalars = cut.withColumn("one", F.lit(1)).join(total.withColumn("one", F.lit(1)), "one")
-    return (
-        merged.withColumn("one", F.lit(1))
-        .join(F.broadcast(scalars), "one")
-        .withColumn("approx_records", F.col("count") - F.col("cut"))
-        .filter(F.col("approx_records") >= F.col("n") * F.lit(share / 2.0))
-        .filter(F.col("approx_records") > 0)
-        .select(*ARTICLE_KEY, F.col("approx_records").cast("bigint"))
-    )
+    counts = records.groupBy(*ARTICLE_KEY).agg(F.count(F.lit(1)).alias("approx_records"))
+    total = counts.agg(F.sum("approx_records"))
+    return counts.where(F.col("approx_records") >= total.scalar() * F.lit(share))

@@ -182,7 +182,7 @@ def strict_load_check(feeds: FeedTables) -> DataFrame:
         F.min(F.struct("line_no", "raw_line")).alias("first")
     )
     with_lines = feeds.feed_files.select("feed_id").join(
-        feeds.feed_lines.select("feed_id"), "feed_id", "left_semi"
+        feeds.feed_lines.select("feed_id").distinct(), "feed_id", "left_semi"
     )
     first_bad = F.col("first.line_no")
     return with_lines.join(earliest, "feed_id", "left").select(

@@ -70,14 +70,18 @@ def _by_low(ranges: Column) -> Column:
 def tier_gaps(catalog: Catalog) -> DataFrame:
     """Maximal open quantity intervals between tiers that no eligible tier covers.
 
-    A sweep over the ranges sorted by low end: whenever the next range starts
-    above everything covered so far, the interval between is a gap.
+    A sweep from the lowest low end to the largest finite end: whenever the
+    next range starts above everything covered so far, the interval between is
+    a gap. A tier whose minimum exceeds its maximum covers nothing, but its
+    ends count for where the sweep starts and stops.
     """
     tiers = _tiers_per_base(catalog.steps)
-    ranges = _by_low(F.col("tiers"))
+    ends = F.flatten(F.transform("tiers", lambda r: F.array(r["lo"], r["hi"])))
+    last = F.array_max(F.filter(ends, lambda x: x < F.lit(INFINITY)))
+    ranges = F.array_append(_by_low(F.col("tiers")), F.struct(last.alias("lo"), last.alias("hi")))
     gap_type = "array<struct<gap_from:double,gap_to:double>>"
     start = F.struct(
-        F.get(ranges, 0)["lo"].alias("reach"),
+        F.array_min(F.transform("tiers", lambda r: r["lo"])).alias("reach"),
         F.array().cast(gap_type).alias("gaps"),
     )
 

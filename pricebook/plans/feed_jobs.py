@@ -13,6 +13,7 @@ from pricebook.operators import approx, quality, records
 from pricebook.plans.catalog import article_changes, routed_records, step_changes
 from pricebook.sources import feeds as feed_source
 from pricebook.sources.tables import read_feeds
+from pricebook.sources.workspace import new_run_folder
 
 
 def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,10 +64,16 @@ def classify_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed records with feed, line number, file name and reason."""
+def validate_records(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the malformed records with feed, line number, file name and reason; return the written table.
+
+    The table goes to ``target``, which must not exist yet (by default a fresh
+    folder under the shared checkpoint root).
+    """
     feeds = read_feeds(spark, tables_dir)
-    return records.rejected_records(routed_records(feeds), feeds.feed_files)
+    path = target or new_run_folder(spark, "rejects")
+    records.rejected_records(routed_records(feeds), feeds.feed_files).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def unparsed_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

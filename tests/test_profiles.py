@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pricebook.operators.approx import approx_distinct_articles
 from pricebook.plans import feed_jobs, pricing_jobs
 from tests import plain_model
 
@@ -144,7 +145,17 @@ def test_approx_heavy_articles_within_bounds(spark, odd, model):
         if c < 0.005 * n:
             assert key not in got
     for key, estimate in got.items():
-        assert counts[key] - 0.005 * n <= estimate <= counts[key]
+        assert estimate == counts[key]
+
+
+def test_few_articles_are_counted_exactly(spark):
+    records = spark.range(99 * 3000).selectExpr("id % 3000 as feed_id", "1L as supplier_id", "cast(id as string) as article_no")
+    assert approx_distinct_articles(records).where("approx_articles <> 99").isEmpty()
+
+
+def test_rejects_are_written(spark, data_dir, tmp_path):
+    written = feed_jobs.validate_records(spark, f"{data_dir}/sf0.01", str(tmp_path / "rejects"))
+    assert written.count() == spark.read.parquet(str(tmp_path / "rejects")).count() > 0
 
 
 def test_approx_price_quantiles_within_rank_bounds(spark, odd):

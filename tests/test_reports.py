@@ -52,6 +52,12 @@ def test_gaps(catalog):
     assert got == [("T1", 1, 49.0, 60.0)]
 
 
+def test_gap_up_to_a_tier_with_swapped_ends(spark):
+    lines = ["A;N;T;Swapped;;PCS;1;1;10", "Z;N;T;01;1;a;;1;+;1;1;9;;1;1;9", "Z;N;T;02;1;b;;1;+;1;1;8;;1;50;10"]
+    swapped = build_catalog(feed_tables(spark, [{"feed_id": 1, "lines": lines}]))
+    assert [(r.gap_from, r.gap_to) for r in tiers.tier_gaps(swapped).collect()] == [(9.0, 50.0)]
+
+
 def test_shadowed(catalog):
     got = sorted((r.article_no, r.step_code) for r in tiers.shadowed_tiers(catalog).collect())
     assert got == [("T2", "02")]
