@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricebook.operators import history, ladder, lookup, records, tiers
 from pricebook.operators.merge import ARTICLE_KEY, Catalog, article_registers
-from pricebook.operators.quality import strict_feeds
+from pricebook.operators.quality import strict_feeds, strict_load_check
 from pricebook.plans.catalog import article_changes, build_catalog, feed_changes, routed_records
 from pricebook.sources.store import (
     CatalogStore,
@@ -82,6 +82,25 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, target: str | None = None
     return saved_articles(store, version)
 
 
+def strict_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the feeds without any malformed record; return the written articles.
+
+    Every feed is a load of its own: one with a malformed record is refused
+    whole and listed in the ``failures`` table (feed_id, first_bad_line,
+    error). Tables go under ``target``, a fresh folder by default.
+    """
+    feeds = read_feeds(spark, tables_dir)
+    root = target or new_run_folder(spark, "strict_load")
+    failures = strict_load_check(feeds).where("not ok").select("feed_id", "first_bad_line", "error")
+    failures.write.parquet(f"{root}/failures")
+    failed = spark.read.parquet(f"{root}/failures").select("feed_id")
+    applied = FeedTables(*(table.join(failed, "feed_id", "left_anti") for table in (feeds.feed_files, feeds.feed_lines)))
+    store = CatalogStore(spark, f"{root}/catalog")
+    version = (store.latest_version() or 0) + 1
+    save_catalog(store, version, build_catalog(applied))
+    return saved_articles(store, version)
+
+
 def catalog_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Save both merged tables as a new snapshot version and return the reopened articles."""
     store = CatalogStore(spark, target or new_run_folder(spark, "catalog_snapshot"))

@@ -26,18 +26,20 @@ STANDARD_CHARSETS = {"utf-8", "utf8", "us-ascii", "iso-8859-1", "latin1", "utf-1
 def plain_number(x: Column) -> Column:
     """Shortest round-trip text of a double in plain decimal notation.
 
-    Java prints doubles outside [1e-3, 1e7) with an exponent; those are
-    re-read as decimals, which print plainly, and trailing zeros of the
-    fraction are dropped (one digit after the point is kept). Non-finite
-    values keep their text.
+    Java prints doubles outside [1e-3, 1e7) with an exponent; the point is
+    then moved by hand, so that no digit is lost. Non-finite values keep
+    their text.
     """
     text = x.cast("string")
-    plain = F.regexp_replace(
-        text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?[0-9])0+$", "$1"
-    )
-    # Beyond the decimal range every double is a whole number.
-    whole = F.call_function("format_number", x, F.lit("0"))
-    return F.when(F.contains(text, F.lit("E")), F.coalesce(plain, whole)).otherwise(text)
+    fraction = F.regexp_extract(text, r"\.([0-9]+)E", 1)
+    digits = F.concat(F.regexp_extract(text, r"([0-9])\.", 1), F.when(fraction == "0", "").otherwise(fraction))
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), F.lit("0"))
+    large = F.concat(F.substring(padded, F.lit(1), exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
+    sign = F.when(F.startswith(text, F.lit("-")), "-").otherwise("")
+    plain = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(F.contains(text, F.lit("E")), plain).otherwise(text)
 
 
 def _as_text(df: DataFrame) -> DataFrame:

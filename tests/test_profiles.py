@@ -4,10 +4,13 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricebook.operators.approx import approx_distinct_articles
-from pricebook.plans import feed_jobs, pricing_jobs
+from pricebook.plans import catalog_jobs, feed_jobs, pricing_jobs
+from pricebook.sources.export import plain_number
 from tests import plain_model
+from tests.helpers import feed_tables
 
 
 @pytest.fixture(scope="module")
@@ -153,9 +156,23 @@ def test_few_articles_are_counted_exactly(spark):
     assert approx_distinct_articles(records).where("approx_articles <> 99").isEmpty()
 
 
-def test_rejects_are_written(spark, data_dir, tmp_path):
-    written = feed_jobs.validate_records(spark, f"{data_dir}/sf0.01", str(tmp_path / "rejects"))
-    assert written.count() == spark.read.parquet(str(tmp_path / "rejects")).count() > 0
+def test_rejects_are_written_and_refuse_a_strict_load(spark, tmp_path):
+    bad = {"feed_id": 1, "lines": ["A;N;X1;Kept out;;PCS;1;1;10", "A;N"]}
+    good = {"feed_id": 2, "lines": ["A;N;X2;Loaded;;PCS;1;1;10"]}
+    feeds = feed_tables(spark, [bad, good])
+    feeds.feed_files.write.parquet(str(tmp_path / "feed_files.parquet"))
+    feeds.feed_lines.write.parquet(str(tmp_path / "feed_lines.parquet"))
+    feed_jobs.validate_records(spark, str(tmp_path), str(tmp_path / "rejects"))
+    assert [(r.feed_id, r.line_no) for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == [(1, 2)]
+    loaded = catalog_jobs.strict_load(spark, str(tmp_path), str(tmp_path / "load"))
+    assert [r.article_no for r in loaded.collect()] == ["X2"]
+    assert [r.first_bad_line for r in spark.read.parquet(str(tmp_path / "load/failures")).collect()] == [2]
+
+
+def test_plain_numbers_lose_no_digit(spark):
+    values = [0.00012345678901234567, 1e-20, -2.5e-7, 1e7, 12345678.25, -1.5e300, 5e-324, 0.5, 0.0, 1234.5]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_number(F.col("v")).alias("t")).collect()
+    assert all(float(r.t) == r.v and "E" not in r.t for r in rows)
 
 
 def test_approx_price_quantiles_within_rank_bounds(spark, odd):
