@@ -2,7 +2,7 @@
 
 from pricebook.functions.numbers import parse_integer, parse_number, field
 from pricebook.functions.rounding import python_round, validate_digits
-from pricebook.functions.text import canonical_charset, decode_line
+from pricebook.functions.text import codec_name, decode_texts
 
 __all__ = [
     "parse_integer",
@@ -10,6 +10,6 @@ __all__ = [
     "field",
     "python_round",
     "validate_digits",
-    "canonical_charset",
-    "decode_line",
+    "codec_name",
+    "decode_texts",
 ]

@@ -1,4 +1,4 @@
-"""Decoding of raw feed lines, JVM-side.
+"""Decoding of raw bytes in any declared character set, JVM-side.
 
 Feeds declare a character set; undecodable bytes are dropped, as a reader
 opened with ``errors="ignore"`` would do.
@@ -10,59 +10,56 @@ opened with ``errors="ignore"`` would do.
   as Latin-1, one character per byte, and ``translate`` maps each character to
   the charset's character, deleting bytes the charset leaves undefined. The
   tables come from Python's own codecs, so they are exactly Python's.
+* Other character sets (UTF-16, Shift JIS, ...) are decoded by the JVM; U+FFFD
+  marks what it could not decode and is removed.
+
+A label that names no character set is an error as soon as a line needs it.
 """
 
 from __future__ import annotations
 
-import codecs
+import encodings
+import pkgutil
 import re
-from encodings import aliases as _aliases
-
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from encodings.aliases import aliases
+from functools import cache
+from importlib import import_module
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LATIN_1 = "latin_1"
 UTF_8 = "utf_8"
 
-# Single-byte character sets decoded with a translation table, plus UTF-8.
-SINGLE_BYTE_CODECS = (
-    "latin_1",
-    "cp1250",
-    "cp1251",
-    "cp1252",
-    "iso8859_2",
-    "iso8859_5",
-    "iso8859_15",
-    "koi8_r",
-    "cp437",
-    "cp850",
-    "ascii",
-)
-SUPPORTED_CODECS = SINGLE_BYTE_CODECS + (UTF_8,)
-
-REPLACEMENT = "�"
-PLACEHOLDER = "￿"
-
-
-def _codec_module_name(name: str) -> str:
-    return codecs.lookup(name).name.replace("-", "_")
-
-
-def _alias_table() -> dict[str, str]:
-    """Normalized label -> supported codec, from Python's alias registry."""
-    supported = {_codec_module_name(c): c for c in SUPPORTED_CODECS}
-    table = {}
-    for alias, module in _aliases.aliases.items():
-        try:
-            codec = supported.get(_codec_module_name(module))
-        except LookupError:
-            continue
-        if codec:
-            table[alias] = codec
-    for codec in SUPPORTED_CODECS:
-        table[codec] = codec
-        table[_codec_module_name(codec)] = codec
-    return table
+# Character sets of several bytes a character: Python's name and the JVM's.
+JVM_CHARSETS = {
+    "big5": "Big5",
+    "big5hkscs": "Big5-HKSCS",
+    "cp932": "windows-31j",
+    "cp949": "x-windows-949",
+    "cp950": "x-windows-950",
+    "euc_jp": "EUC-JP",
+    "euc_kr": "EUC-KR",
+    "gb18030": "GB18030",
+    "gb2312": "GB2312",
+    "gbk": "GBK",
+    "iso2022_jp": "ISO-2022-JP",
+    "iso2022_kr": "ISO-2022-KR",
+    "johab": "x-Johab",
+    "shift_jis": "Shift_JIS",
+    "utf_16": "UTF-16LE",
+    "utf_16_be": "UTF-16BE",
+    "utf_16_le": "UTF-16LE",
+    "utf_32": "UTF-32LE",
+    "utf_32_be": "UTF-32BE",
+    "utf_32_le": "UTF-32LE",
+}
+
+REPLACEMENT = "\ufffd"
+ESCAPE = "\u001a"
 
 
 def _translation(codec: str) -> tuple[str, str]:
@@ -85,101 +82,122 @@ def _translation(codec: str) -> tuple[str, str]:
     return "".join(mapped_from + dropped), "".join(mapped_to)
 
 
-def canonical_charset(label: Column) -> Column:
-    """Supported codec name for a declared charset label; null label means Latin-1.
-
-    Labels are normalized as Python does (case-insensitive, punctuation as
-    ``_``). Labels outside the supported set fall back to Latin-1, which keeps
-    every byte.
-    """
-    normalized = F.regexp_replace(F.lower(F.trim(label)), r"[^a-z0-9.]+", "_")
-    table = _alias_table()
-    mapping = F.create_map(*[F.lit(x) for pair in sorted(table.items()) for x in pair])
-    return F.when(label.isNull(), F.lit(LATIN_1)).otherwise(
-        F.coalesce(F.element_at(mapping, normalized), F.lit(LATIN_1))
+@cache
+def single_byte_codecs() -> frozenset[str]:
+    """Python's codecs that decode each byte on its own."""
+    platform_only = {"mbcs", "oem"}  # cannot be imported outside Windows
+    names = {m.name for m in pkgutil.iter_modules(encodings.__path__)} - platform_only
+    tables = {name for name in names if hasattr(import_module(f"encodings.{name}"), "decoding_table")}
+    return frozenset(tables | {LATIN_1, "ascii"})
+
+
+@cache
+def codecs_by_label() -> dict[str, str]:
+    """Normalized label -> codec, for every name and alias of every character set."""
+    known = single_byte_codecs() | JVM_CHARSETS.keys() | {UTF_8}
+    table = {alias: codec for alias, codec in aliases.items() if codec in known}
+    return table | {codec: codec for codec in known} | {"utf_8_sig": UTF_8}
+
+
+@cache
+def _charset_rows() -> pa.Table:
+    translations = {codec: _translation(codec) for codec in single_byte_codecs()}
+    rows = sorted(codecs_by_label().items())
+    return pa.table(
+        {
+            "label": [label for label, _ in rows],
+            "codec": [codec for _, codec in rows],
+            "from_chars": [translations.get(codec, ("", ""))[0] for _, codec in rows],
+            "to_chars": [translations.get(codec, ("", ""))[1] for _, codec in rows],
+            "jvm_charset": pa.array([JVM_CHARSETS.get(codec) for _, codec in rows], pa.string()),
+        }
     )
 
 
-def _decode_utf8(raw: Column) -> Column:
-    text = raw.cast("string")
-    protected = F.replace(text, F.lit(REPLACEMENT), F.lit(PLACEHOLDER))
-    repaired = F.replace(
-        F.replace(F.make_valid_utf8(protected), F.lit(REPLACEMENT), F.lit("")),
-        F.lit(PLACEHOLDER),
-        F.lit(REPLACEMENT),
-    )
-    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
-
-
-TRANSLATION_SCHEMA = "codec string, from_chars string, to_chars string"
-CHARSET_SCHEMA = "label string, codec string, from_chars string, to_chars string"
-
-
-def translation_rows() -> list[tuple[str, str, str]]:
-    """(codec, from, to) translation strings of every single-byte charset."""
-    return [(name, *_translation(name)) for name in SINGLE_BYTE_CODECS]
-
-
-def translation_table(spark) -> DataFrame:
-    """Small table of translation strings per single-byte codec, joined to feed registers.
+def codec_name(label: str | None) -> str:
+    """Codec for a charset label; a missing label means Latin-1, an unknown one is an error."""
+    if label is None:
+        return LATIN_1
+    codec = codecs_by_label().get(re.sub(r"[^a-z0-9.]+", "_", label.strip().lower()))
+    if codec is None:
+        raise LookupError(f"Unknown character set: {label}")
+    return codec
 
-    Keeping the strings as data rather than literals keeps query plans small.
-    """
-    return spark.createDataFrame(translation_rows(), TRANSLATION_SCHEMA)
 
+def jvm_charset(label: str | None) -> str:
+    """The JVM's name of a charset label."""
+    codec = codec_name(label)
+    return {LATIN_1: "ISO-8859-1", UTF_8: "UTF-8", "ascii": "US-ASCII", **JVM_CHARSETS}.get(codec, codec)
 
-def normalized_label(label: Column) -> Column:
-    """Charset label normalized as Python normalizes codec names."""
-    return F.regexp_replace(F.lower(F.trim(label)), r"[^a-z0-9.]+", "_")
 
+@contextmanager
+def every_jvm_charset(spark: SparkSession) -> Iterator[None]:
+    """Lets expressions and writes made inside use every JVM charset and mark bad bytes with U+FFFD."""
+    settings = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
+    before = [spark.conf.get(name, "false") for name in settings]
+    for name in settings:
+        spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        for name, value in zip(settings, before):
+            spark.conf.set(name, value)
 
-def charset_table(spark) -> DataFrame:
-    """Every supported normalized label with its codec and translation strings.
 
-    A few dozen rows; joined to the feed register instead of being written
-    into each plan as literals.
-    """
-    tables = {name: _translation(name) for name in SINGLE_BYTE_CODECS}
-    rows = [
-        (label, codec, *tables.get(codec, ("", "")))
-        for label, codec in sorted(_alias_table().items())
-    ]
-    return spark.createDataFrame(rows, CHARSET_SCHEMA)
+def _decode_utf8(raw: Column) -> Column:
+    text = raw.cast("string")
+    repaired = text
+    for old, new in (
+        (ESCAPE, ESCAPE + "0"),
+        (REPLACEMENT, ESCAPE + "1"),
+        (None, None),
+        (REPLACEMENT, ""),
+        (ESCAPE + "1", REPLACEMENT),
+        (ESCAPE + "0", ESCAPE),
+    ):
+        repaired = F.make_valid_utf8(repaired) if old is None else F.replace(repaired, F.lit(old), F.lit(new))
+    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
-def decode_line(raw: Column, codec: Column, from_chars: Column, to_chars: Column) -> Column:
-    """Decode a binary line in the codec named by ``canonical_charset``.
+def computed_once(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """``table`` with a column that later filters and columns read but never compute again.
 
-    ``from_chars`` and ``to_chars`` are the codec's translation strings (see
-    ``translation_table``); one ``translate`` serves every single-byte charset.
+    The optimizer copies expressions into filters below; a generator stops it.
     """
-    latin = F.decode(raw, "ISO-8859-1")
-    single_byte = F.call_function(
-        "translate", latin, F.coalesce(from_chars, F.lit("")), F.coalesce(to_chars, F.lit(""))
-    )
-    return (
-        F.when(codec == F.lit(LATIN_1), latin)
-        .when(codec == F.lit(UTF_8), _decode_utf8(raw))
-        .otherwise(single_byte)
-    )
+    return table.select("*", F.inline(F.array(F.struct(value.alias(name)))))
 
 
-def decode_with_codec(raw: Column, codec_name: str) -> Column:
-    """Decode with one codec known when the plan is built."""
-    if codec_name in SINGLE_BYTE_CODECS and codec_name != LATIN_1:
-        source, target = _translation(codec_name)
-        return decode_line(raw, F.lit(codec_name), F.lit(source), F.lit(target))
-    return decode_line(raw, F.lit(codec_name), F.lit(""), F.lit(""))
+def charset_label(charset: Column) -> Column:
+    """A declared charset label as :func:`decode_texts` looks it up; null means Latin-1."""
+    return F.coalesce(F.regexp_replace(F.lower(F.trim(charset)), r"[^a-z0-9.]+", "_"), F.lit(LATIN_1))
 
 
-def codec_name(label: str | None) -> str:
-    """Supported codec for a charset label, as ``canonical_charset`` resolves it."""
-    if label is None:
-        return LATIN_1
-    normalized = re.sub(r"[^a-z0-9.]+", "_", label.strip().lower())
-    return _alias_table().get(normalized, LATIN_1)
-
+def decode_texts(table: DataFrame) -> DataFrame:
+    """``table`` (raw, label, ...) with decoded and lost_bytes: ``raw`` as text, and how many bytes that dropped.
 
-def is_single_byte(codec: Column) -> Column:
-    """True for codecs that map each kept byte to exactly one character."""
-    return codec.isin(*SINGLE_BYTE_CODECS)
+    ``label`` comes from :func:`charset_label` and is dropped. Each value is decoded once: filters on the text run
+    after the decoding and do not repeat it.
+    """
+    spark = table.sparkSession
+    # One row for each name of a known character set: a few hundred, whatever the data.
+    charsets = F.broadcast(spark.createDataFrame(_charset_rows()))
+    labelled = table.join(charsets, "label", "left")
+    value, codec, jvm = F.col("raw"), F.col("codec"), F.col("jvm_charset")
+    latin = F.decode(value, "ISO-8859-1")
+    with every_jvm_charset(spark):
+        text = (
+            F.when(codec == LATIN_1, latin)
+            .when(codec == UTF_8, _decode_utf8(value))
+            .when(jvm.isNotNull(), F.replace(F.call_function("decode", value, jvm), F.lit(REPLACEMENT), F.lit("")))
+            .when(codec.isNotNull(), F.call_function("translate", latin, F.col("from_chars"), F.col("to_chars")))
+            .otherwise(F.raise_error(F.concat(F.lit("Unknown character set: "), F.col("label"))).cast("string"))
+        )
+        once = computed_once(labelled, "decoded", text)
+        kept = (
+            F.when(codec == UTF_8, F.octet_length("decoded"))
+            .when(jvm.isNotNull(), F.octet_length(F.call_function("encode", F.col("decoded"), jvm)))
+            .otherwise(F.char_length("decoded"))
+        )
+        return once.withColumn("lost_bytes", F.octet_length(value) - kept).drop(
+            "label", "codec", "from_chars", "to_chars", "jvm_charset"
+        )

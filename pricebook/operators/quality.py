@@ -86,28 +86,23 @@ def day(ts):
 def late_feeds(feed_files: DataFrame) -> DataFrame:
     """Feeds overtaken by a later-issued feed of the same supplier that arrived earlier.
 
-    A feed g can overtake f only if it was issued while f was under way
-    (f.issued_at <= g.issued_at < f.received_at), given that no feed is
-    received before it is issued. Each feed is keyed by the days of that
-    window and joined to feeds issued on those days, so the join pairs only
-    feeds close in time instead of all feeds of a supplier.
+    When g overtakes f, the spans between their issue and receipt overlap,
+    whichever of the two comes first. Each feed is keyed by the days of its
+    span, so the join pairs only feeds close in time instead of all feeds of a
+    supplier.
     """
-    f = feed_files.select(
-        F.col("feed_id").alias("f_id"),
-        "supplier_id",
-        F.col("issued_at").alias("f_issued"),
-        F.col("received_at").alias("f_received"),
-        F.explode(
-            F.sequence(day(F.col("issued_at")), F.greatest(day(F.col("issued_at")), day(F.col("received_at"))))
-        ).alias("day"),
-    )
-    g = feed_files.select(
-        F.col("feed_id").alias("g_id"),
-        "supplier_id",
-        F.col("issued_at").alias("g_issued"),
-        F.col("received_at").alias("g_received"),
-        day(F.col("issued_at")).alias("day"),
-    )
+
+    def by_day(prefix: str) -> DataFrame:
+        ends = day(F.col("issued_at")), day(F.col("received_at"))
+        return feed_files.select(
+            F.col("feed_id").alias(f"{prefix}_id"),
+            "supplier_id",
+            F.col("issued_at").alias(f"{prefix}_issued"),
+            F.col("received_at").alias(f"{prefix}_received"),
+            F.explode(F.sequence(F.least(*ends), F.greatest(*ends))).alias("day"),
+        )
+
+    f, g = by_day("f"), by_day("g")
     later_in_order = (F.col("g_issued") > F.col("f_issued")) | (
         (F.col("g_issued") == F.col("f_issued")) & (F.col("g_id") > F.col("f_id"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.numbers import field, parse_integer, parse_number
+from pricebook.functions.text import computed_once
 
 ARTICLE = "A"
 STEP = "Z"
@@ -32,12 +33,9 @@ def route_records(lines: DataFrame) -> DataFrame:
     Adds record_type, fields (the split line) and n_fields; other lines drop out.
     """
     record_type = F.substring(F.col("line"), 1, 1)
-    return (
-        lines.withColumn("record_type", record_type)
-        .filter(F.col("record_type").isin(ARTICLE, STEP))
-        .withColumn("fields", F.split(F.col("line"), ";", -1))
-        .withColumn("n_fields", F.size("fields").cast("bigint"))
-    )
+    records = lines.withColumn("record_type", record_type).filter(F.col("record_type").isin(ARTICLE, STEP))
+    split = computed_once(records, "fields", F.split(F.col("line"), ";", -1))
+    return split.withColumn("n_fields", F.size("fields").cast("bigint"))
 
 
 def is_malformed():

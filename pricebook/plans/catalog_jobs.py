@@ -18,8 +18,7 @@ from pricebook.sources.store import (
     saved_articles,
     saved_price_steps,
 )
-from pricebook.sources.feeds import REGISTER_BROADCAST_ROWS
-from pricebook.sources.tables import FeedTables, read_feeds, read_requests, with_optional_broadcast
+from pricebook.sources.tables import FeedTables, read_feeds, read_requests
 from pricebook.sources.workspace import new_run_folder
 
 UTC = dt.timezone.utc
@@ -129,6 +128,20 @@ def apply_feed(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, targ
 STAGED_LINES_SCHEMA = "feed_id bigint, line_no bigint, raw binary, round int"
 
 
+def feed_rounds(feed_files: DataFrame, feeds_per_round: int) -> DataFrame:
+    """(feed_id, round): feeds in feed order, cut into rounds of equal size.
+
+    Feeds are ranked within their day; a running count over the days, one row
+    each, gives the number of feeds before.
+    """
+    files = feed_files.select("feed_id", "issued_at", F.coalesce(F.unix_date(F.to_date("issued_at")), F.lit(-(2**31))).alias("day"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = files.groupBy("day").count().select("day", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("day").orderBy("issued_at", "feed_id")) - 1
+    ranked = files.withColumn("within", within).join(before, "day")
+    return ranked.select("feed_id", F.floor((F.col("before") + F.col("within")) / feeds_per_round).cast("int").alias("round"))
+
+
 def replay_feeds_incrementally(
     spark: SparkSession, tables_dir: str, feeds_per_round: int = 25, target: str | None = None
 ) -> DataFrame:
@@ -136,18 +149,14 @@ def replay_feeds_incrementally(
     if feeds_per_round < 1:
         raise ValueError("feeds_per_round must be at least 1")
     feeds = read_feeds(spark, tables_dir)
-    order = Window.orderBy("issued_at", "feed_id")
-    # The register has one row per delivered file; ranking it is small work.
-    ranked = feeds.feed_files.select(
-        "feed_id", ((F.row_number().over(order) - 1) / feeds_per_round).cast("int").alias("round")
-    )
+    ranked = feed_rounds(feeds.feed_files, feeds_per_round)
     rounds = ranked.agg(F.max("round").alias("r")).first()["r"]
     root = target or new_run_folder(spark, "replay_feeds")
     store = CatalogStore(spark, f"{root}/catalog")
     # Lines are tagged with their round once and written partitioned by round,
     # so each round reads only its own partition instead of the whole table.
     staged = f"{root}/lines_by_round"
-    tagged = feeds.feed_lines.join(with_optional_broadcast(ranked, REGISTER_BROADCAST_ROWS), "feed_id")
+    tagged = feeds.feed_lines.join(ranked, "feed_id").hint("rebalance", "round")
     tagged.write.mode("overwrite").partitionBy("round").parquet(staged)
     previous = None
     for number in range(0, (rounds if rounds is not None else -1) + 1):

@@ -237,8 +237,9 @@ def export_price_list_csv(
     limit: int | None = None,
     encoding: str = "utf-8",
     target: str | None = None,
+    one_file: bool = False,
 ) -> DataFrame:
-    """Write the price list as CSV in a chosen charset and return the rows read back.
+    """Write the price list as CSV in a chosen charset, as one file if asked, and return the rows read back.
 
     The ten price columns are written, plus quantity and totals when the
     quantity is positive. Rows are written in (supplier_id, article_no) order.
@@ -247,7 +248,7 @@ def export_price_list_csv(
     priced = pricing.price_list(catalog_from(spark, tables_dir), overhead, quantity, article_no, limit)
     with_totals = quantity is not None and float(quantity) > 0
     columns = ["supplier_id"] + pricing.PRICE_COLUMNS + (pricing.TOTAL_COLUMNS if with_totals else [])
-    export.write_csv(priced.select(*columns).orderBy(*ARTICLE_KEY), path, encoding)
+    export.write_csv(priced.select(*columns).orderBy(*ARTICLE_KEY), path, encoding, one_file)
     written = T.StructType([f for f in PRICE_LIST_SCHEMA.fields if f.name in columns])
     back = export.read_csv(spark, path, written, encoding)
     return back.select(

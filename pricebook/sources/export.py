@@ -11,16 +11,14 @@ returns what it wrote, read back with the exact schema.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricebook.functions.text import codec_name, decode_with_codec
+from pricebook.functions.text import charset_label, decode_texts, every_jvm_charset, jvm_charset
 
-LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
-STANDARD_CHARSETS = {"utf-8", "utf8", "us-ascii", "iso-8859-1", "latin1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
+# Charsets that Spark's own CSV reader decodes.
+READER_CHARSETS = {"UTF-8", "US-ASCII", "ISO-8859-1", "UTF-16BE", "UTF-16LE"}
 
 
 def plain_number(x: Column) -> Column:
@@ -71,45 +69,36 @@ def _csv_options(encoding: str) -> dict[str, str]:
     }
 
 
-@contextmanager
-def _charset_enabled(spark: SparkSession, encoding: str):
-    """Allows every JVM charset (such as windows-1251) for the duration of a write or read."""
-    if encoding.lower() in STANDARD_CHARSETS:
-        yield
-        return
-    previous = spark.conf.get(LEGACY_CHARSETS, "false")
-    spark.conf.set(LEGACY_CHARSETS, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(LEGACY_CHARSETS, previous)
-
+def write_csv(df: DataFrame, path: str, encoding: str = "utf-8", one_file: bool = False) -> None:
+    """Write rows as CSV part files with a header (also when empty), overwriting ``path``.
 
-def write_csv(df: DataFrame, path: str, encoding: str = "utf-8") -> None:
-    """Write rows as CSV part files with a header (also when empty), overwriting ``path``."""
-    spark = df.sparkSession
-    with _charset_enabled(spark, encoding):
-        _as_text(df).write.mode("overwrite").options(**_csv_options(encoding)).csv(path)
+    ``encoding`` is any charset label. With ``one_file`` a single task writes
+    all rows into one part file, in their order.
+    """
+    rows = _as_text(df.coalesce(1) if one_file else df)
+    with every_jvm_charset(df.sparkSession):
+        rows.write.mode("overwrite").options(**_csv_options(jvm_charset(encoding))).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "utf-8") -> DataFrame:
     """Read CSV written by ``write_csv`` back into typed columns.
 
-    Charsets outside the standard set are read as raw lines, decoded with the
-    feed decoder and parsed with ``from_csv``, so the session's charset
-    setting is never left changed.
+    Charsets that Spark's CSV reader does not take are read as raw lines,
+    decoded as feed lines are and parsed with ``from_csv``.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    options = _csv_options(encoding)
-    if encoding.lower() in STANDARD_CHARSETS:
+    charset = jvm_charset(encoding)
+    options = _csv_options(charset)
+    if charset in READER_CHARSETS:
         raw = spark.read.options(**options).schema(text_schema).csv(path)
     else:
         header = ",".join(f.name for f in schema.fields)
-        decoded = decode_with_codec(F.col("value").cast("binary"), codec_name(encoding))
-        lines = spark.read.text(path).select(F.rtrim(decoded, F.lit("\r")).alias("line"))
+        lines = spark.read.text(path, lineSep="\r\n").select(
+            F.col("value").cast("binary").alias("raw"), charset_label(F.lit(encoding)).alias("label")
+        )
         parse_options = {k: v for k, v in options.items() if k not in ("header", "encoding", "lineSep")}
-        raw = lines.filter(F.col("line") != header).select(
-            F.from_csv(F.col("line"), text_schema.simpleString(), parse_options).alias("r")
+        raw = decode_texts(lines).filter(F.col("decoded") != header).select(
+            F.from_csv(F.col("decoded"), text_schema.simpleString(), parse_options).alias("r")
         ).select("r.*")
     typed = []
     for f in schema.fields:

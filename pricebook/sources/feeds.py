@@ -12,86 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.functions.text import (
-    LATIN_1,
-    charset_table,
-    decode_line,
-    is_single_byte,
-    normalized_label,
-)
-from pricebook.sources.tables import FeedTables, with_optional_broadcast
+from pricebook.functions.text import charset_label, computed_once, decode_texts
+from pricebook.sources.tables import FeedTables
 
-# Feed registers above this many rows are joined by the planner's choice
-# instead of an explicit broadcast.
-REGISTER_BROADCAST_ROWS = 2_000_000
-
-BOM = "﻿"
-
-
-def feed_register(feed_files: DataFrame) -> DataFrame:
-    """Register columns the line pipeline needs: resolved codec and its translation strings."""
-    register = feed_files.select(
-        "feed_id",
-        "supplier_id",
-        "issued_at",
-        F.coalesce(F.lower(F.col("encoding")), F.lit("latin-1")).alias("charset"),
-        normalized_label(F.col("encoding")).alias("label"),
-    )
-    # A few dozen rows: one per supported charset label.
-    charsets = F.broadcast(charset_table(feed_files.sparkSession))
-    # Labels outside the supported set, and missing labels, read as Latin-1.
-    return register.join(charsets, "label", "left").select(
-        "feed_id",
-        "supplier_id",
-        "issued_at",
-        "charset",
-        F.coalesce(F.col("codec"), F.lit(LATIN_1)).alias("codec"),
-        "from_chars",
-        "to_chars",
-    )
-
-
-def _register_for_join(feeds: FeedTables) -> DataFrame:
-    """The register, broadcast when its row count is proven small (one row per feed file)."""
-    return with_optional_broadcast(feed_register(feeds.feed_files), REGISTER_BROADCAST_ROWS)
-
-
-def spread_small_scan(lines: DataFrame) -> DataFrame:
-    """Spreads a scan of few, large splits over the session's cores.
-
-    Decoding and parsing cost CPU per line. A feed table stored as a handful
-    of unsplittable row groups would otherwise run in a handful of tasks; a
-    scan over many files already has enough splits and is left as it is.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() * 2 <= cores:
-        return lines.repartition(cores)
-    return lines
+BOM = "\ufeff"
 
 
 def decoded_lines(feeds: FeedTables, dedupe: bool = False) -> DataFrame:
     """All physical lines, decoded, with feed context; empty lines included.
 
-    Columns: feed_id, line_no, supplier_id, issued_at, charset, codec,
-    raw_bytes, decoded (before stripping) and line (after stripping).
-    With ``dedupe`` rows repeated in (feed_id, line_no) count once; merges
-    do not need that, since a copy repeats identical values.
+    Columns: feed_id, line_no, supplier_id, issued_at, charset, lost_bytes,
+    decoded (before stripping) and line (after stripping). With ``dedupe``
+    repeated rows count once; merges do not need that, since a copy repeats
+    identical values.
     """
-    lines = spread_small_scan(feeds.feed_lines)
-    if dedupe:
-        lines = lines.dropDuplicates(["feed_id", "line_no"])
-    joined = lines.join(_register_for_join(feeds), "feed_id")
-    decoded = decode_line(F.col("raw"), F.col("codec"), F.col("from_chars"), F.col("to_chars"))
-    without_bom = F.when(
-        (F.col("line_no") == 1) & F.startswith(F.col("decoded"), F.lit(BOM)),
-        F.substring(F.col("decoded"), 2, 1 << 30),
-    ).otherwise(F.col("decoded"))
-    return (
-        joined.withColumn("decoded", decoded)
-        .withColumn("line", F.rtrim(without_bom, F.lit("\r\n")))
-        .withColumn("raw_bytes", F.octet_length("raw"))
-        .drop("raw", "from_chars", "to_chars")
+    lines = feeds.feed_lines.select("feed_id", "line_no", "raw")
+    register = feeds.feed_files.select(
+        "feed_id",
+        "supplier_id",
+        "issued_at",
+        F.coalesce(F.lower("encoding"), F.lit("latin-1")).alias("charset"),
+        charset_label(F.col("encoding")).alias("label"),
     )
+    joined = (lines.distinct() if dedupe else lines).join(register, "feed_id")
+    decoded = decode_texts(joined).drop("raw")
+    without_bom = F.when(F.col("line_no") == 1, F.regexp_replace("decoded", f"^{BOM}", "")).otherwise(F.col("decoded"))
+    return computed_once(decoded, "line", F.rtrim(without_bom, F.lit("\r\n")))
 
 
 def feed_lines_text(feeds: FeedTables, dedupe: bool = False) -> DataFrame:
@@ -111,13 +57,9 @@ def feed_scan(feeds: FeedTables) -> DataFrame:
 def feed_decode(feeds: FeedTables) -> DataFrame:
     """Per feed: lines, lines that lost bytes in decoding, bytes dropped, characters kept."""
     lines = decoded_lines(feeds, dedupe=True)
-    kept_bytes = F.when(is_single_byte(F.col("codec")), F.char_length("decoded")).otherwise(
-        F.octet_length("decoded")
-    )
-    dropped = F.col("raw_bytes") - kept_bytes
     return lines.groupBy("feed_id", "supplier_id", "charset").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(dropped > 0).alias("bad_lines"),
-        F.sum(dropped).cast("bigint").alias("dropped_bytes"),
+        F.count_if(F.col("lost_bytes") > 0).alias("bad_lines"),
+        F.sum("lost_bytes").cast("bigint").alias("dropped_bytes"),
         F.sum(F.char_length("decoded")).cast("bigint").alias("chars"),
     )

@@ -11,11 +11,9 @@ A tables folder holds one Parquet table per name:
 
 from __future__ import annotations
 
-import weakref
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -49,27 +47,3 @@ def read_feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
 
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "price_requests")
-
-
-def small_enough_to_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Whether a side is proven to hold at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap whatever
-    the table's size.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-_CHECKED: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
-
-
-def with_optional_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint behind a size check; larger sides are left to the planner.
-
-    The check runs once per DataFrame object, however often a plan reuses it.
-    """
-    small = _CHECKED.get(df)
-    if small is None:
-        small = small_enough_to_broadcast(df, max_rows)
-        _CHECKED[df] = small
-    return F.broadcast(df) if small else df

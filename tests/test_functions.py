@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.numbers import parse_integer, parse_number
 from pricebook.functions.rounding import python_round, validate_digits
-from pricebook.functions.text import canonical_charset, decode_line, translation_table
+from pricebook.functions.text import charset_label, codec_name, decode_texts
 
 
 def _near_ties(n, seed):
@@ -93,21 +93,38 @@ PIECES = [b"a", b";", b"\xc3\xa4", b"\xe2\x82\xac", b"\xf0\x9f\x98\x80", b"\x80"
           b"\xef\xbf\xbd", b"\x98", b"\xd0\xe0"]
 
 
-@pytest.mark.parametrize("label,codec", [("UTF-8", "utf-8"), ("windows-1251", "cp1251"), ("cp1251", "cp1251"),
-                                         ("ISO-8859-1", "latin-1"), (None, "latin-1"), ("latin-1", "latin-1")])
-def test_decoding_drops_bytes_like_python(spark, label, codec):
-    rng = random.Random(7)
-    samples = [b"".join(rng.choice(PIECES) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
-    df = spark.createDataFrame([(i, bytearray(b), label) for i, b in enumerate(samples)], "i long, raw binary, enc string")
-    df = df.withColumn("codec", canonical_charset(F.col("enc"))).join(translation_table(spark), "codec", "left")
-    decoded = decode_line(F.col("raw"), F.col("codec"), F.col("from_chars"), F.col("to_chars"))
-    got = df.select("i", decoded.alias("s")).collect()
-    for row in got:
-        assert row.s == samples[row.i].decode(codec, errors="ignore"), samples[row.i]
+CHARSETS = {"UTF-8": "utf-8", "windows-1251": "cp1251", "cp1251": "cp1251", "ISO-8859-1": "latin-1", None: "latin-1",
+            "latin-1": "latin-1", "iso-8859-7": "iso8859-7", "cp866": "cp866", "windows-1254": "cp1254", "Mac-Cyrillic": "mac_cyrillic"}
 
 
-def test_charset_labels(spark):
-    labels = ["latin-1", "ISO-8859-1", "utf-8", "UTF-8", "cp1251", "windows-1251", None, "Latin1", "utf8"]
-    df = spark.createDataFrame([(x,) for x in labels], "enc string")
-    got = [r.c for r in df.select(canonical_charset(F.col("enc")).alias("c")).collect()]
-    assert got == ["latin_1", "latin_1", "utf_8", "utf_8", "cp1251", "cp1251", "latin_1", "latin_1", "utf_8"]
+def test_decoding_drops_bytes_like_python(spark):
+    rng = random.Random(7)
+    samples = [b"".join(rng.choice(PIECES) for _ in range(rng.randint(0, 9))) for _ in range(1000)]
+    samples += [bytes(range(256)), "\uffff\x1a0\ufffd".encode() + b"\xff"]
+    rows = [(i, bytearray(b), label) for i, b in enumerate(samples) for label in CHARSETS]
+    table = spark.createDataFrame(rows, "i long, raw binary, enc string").withColumn("label", charset_label(F.col("enc")))
+    got = decode_texts(table).collect()
+    assert len(got) == len(rows)
+    for row in got:
+        codec = CHARSETS[row.enc]
+        expected = samples[row.i].decode(codec, errors="ignore")
+        assert row.decoded == expected, (row.enc, samples[row.i])
+        assert row.lost_bytes == len(samples[row.i]) - len(expected.encode(codec)), (row.enc, samples[row.i])
+
+
+@pytest.mark.parametrize("label", ["utf-16", "utf-16-le", "UTF-16BE", "utf-32", "shift_jis", "gb18030", "big5", "euc-kr"])
+def test_decoding_of_wide_characters(spark, label):
+    text = "A;N;12;" + {"big5": "\u4e2d\u6587", "euc-kr": "\ud55c\uae00"}.get(label, "\u65e5\u672c")
+    codec = {"utf-16": "utf-16-le", "utf-32": "utf-32-le"}.get(label, label)
+    raw = bytearray(text.encode(codec))
+    table = spark.createDataFrame([(raw, label)], "raw binary, enc string")
+    got = decode_texts(table.withColumn("label", charset_label(F.col("enc")))).first()
+    assert (got.decoded, got.lost_bytes) == (text, 0)
+
+
+def test_unknown_charset_is_an_error(spark):
+    table = spark.createDataFrame([(bytearray(b"A"), "no_such_charset")], "raw binary, label string")
+    with pytest.raises(Exception, match="Unknown character set: no_such_charset"):
+        decode_texts(table).collect()
+    with pytest.raises(LookupError):
+        codec_name("no-such-charset")

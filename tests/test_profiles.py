@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from pricebook.operators import quality
 from pricebook.operators.approx import approx_distinct_articles
 from pricebook.plans import catalog_jobs, feed_jobs, pricing_jobs
 from pricebook.sources.export import plain_number
@@ -190,3 +191,14 @@ def test_approx_price_quantiles_within_rank_bounds(spark, odd):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(rank - target) for rank in ranks) <= 0.01 * n
+
+
+def test_late_feeds_received_before_issue(spark):
+    # Hours after the start; feed 2 is received days before it is issued.
+    feeds = [
+        {"feed_id": 1, "lines": ["A"], "issued": 100, "received": 101},
+        {"feed_id": 2, "lines": ["A"], "issued": 300, "received": 10},
+        {"feed_id": 3, "lines": ["A"], "issued": 400, "received": 401},
+    ]
+    got = quality.late_feeds(feed_tables(spark, feeds).feed_files).collect()
+    assert [tuple(r) for r in got] == [(1, 1, 1, 3600)]

@@ -17,7 +17,8 @@ from tests.helpers import feed_tables
 NAMES_FEED = [
     'A;N;Q1;Says "hi", twice;;PCS;1;1;12345678',
     "A;N;Q2;Цена;;PCS;1;2;0,0001",
-    "A;N;Q3;;;;1;1;5",
+    "A;N;Q3;;;;1;1;0,00012345678901234567",
+    "A;N;Q4;Cut\rhere;;PCS;1;1;1e-20",
 ]
 
 
@@ -30,7 +31,7 @@ def _sorted_rows(df):
     return sorted((r.asDict() for r in df.collect()), key=lambda r: r["article_no"])
 
 
-@pytest.mark.parametrize("encoding", ["utf-8", "windows-1251"])
+@pytest.mark.parametrize("encoding", ["utf-8", "windows-1251", "cp866", "utf-16-le"])
 def test_csv_round_trip(spark, names_catalog, encoding):
     rows = price_list(names_catalog, 12.5, 3.0)
     path = new_run_folder(spark, "test_csv")
@@ -46,6 +47,18 @@ def test_csv_round_trip(spark, names_catalog, encoding):
     assert '"Says ""hi"", twice"' in text
 
 
+def test_csv_in_one_file_as_latin_1(spark):
+    # Made-up rows for the test.
+    rows = spark.range(0, 1000, 1, 7).select("id", F.concat(F.lit("Stück "), "id").alias("name"))
+    path = new_run_folder(spark, "test_csv_one_file")
+    export.write_csv(rows.orderBy("id"), path, "latin-1", one_file=True)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).collect()
+    assert len(files) == 1
+    lines = bytes(files[0].content).decode("latin-1").split("\r\n")
+    assert lines == ["id,name", *(f"{i},Stück {i}" for i in range(1000)), ""]
+    assert export.read_csv(spark, path, rows.schema, "latin-1").exceptAll(rows).isEmpty()
+
+
 def test_csv_empty_selection_writes_header(spark, names_catalog):
     rows = price_list(names_catalog, 0.0, None, "NOPE")
     path = new_run_folder(spark, "test_csv_empty")
