@@ -314,7 +314,8 @@ def catalog_as_of(spark: SparkSession, tables_dir: str, at=DEFAULT_AS_OF) -> Dat
 
 def catalog_diff(spark: SparkSession, tables_dir: str, start=DEFAULT_DIFF_FROM, end=DEFAULT_DIFF_TO) -> DataFrame:
     """Articles added or changed between two times, from one pass over the records."""
-    return history.catalog_diff(article_registers_by_feed(read_feeds(spark, tables_dir)), start, end)
+    feeds = read_feeds(spark, tables_dir).where_feeds(F.col("issued_at") <= F.lit(end).cast("timestamp"))
+    return history.catalog_diff(article_registers_by_feed(feeds), start, end)
 
 
 def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,11 +31,12 @@ class FeedTables:
     feed_files: DataFrame
     feed_lines: DataFrame
 
-    def where_feeds(self, condition) -> "FeedTables":
-        """Restrict both tables to the feeds matching a condition on feed_files."""
-        files = self.feed_files.filter(condition)
-        lines = self.feed_lines.join(files.select("feed_id"), "feed_id", "left_semi")
-        return FeedTables(files, lines)
+    def where_feeds(self, condition: Column) -> "FeedTables":
+        """Restrict the register to the feeds matching a condition.
+
+        Lines are read through the register, so those of other feeds drop out there.
+        """
+        return FeedTables(self.feed_files.filter(condition), self.feed_lines)
 
 
 def read_feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
