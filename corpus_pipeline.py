@@ -32,9 +32,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document of smallest id in each group of near duplicates."""
+    """Keeps the document of smallest id in each group of near duplicates.
+
+    Of rows repeated whole one stays. Rows without a doc_id are not compared and all stay.
+    """
     firsts = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    kept = docs.join(firsts, "doc_id", "left_semi").select(docs.columns).dropDuplicates()
+    return kept.union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
