@@ -1,10 +1,12 @@
 """Secret scan: key-like strings in documents, with false positives removed by a random forest.
 
-Every run of 16 or more key characters that holds a digit is a candidate. Most
-are no secrets: identifiers, checksums, file names, numbers. Each candidate is
-described by its length, its changes between kinds of characters, how much of
-it dictionary words cover, whether it is part of a path, and the words beside
-it; a random forest trained on labelled findings decides.
+Every run of 16 or more key characters that holds a digit is a candidate, and
+so is every value assigned to a telling name such as password or token, however
+short and whatever signs it holds. Most are no secrets: identifiers, checksums,
+file names, numbers, placeholders, code. Each candidate is described by its
+length, its changes between kinds of characters, how much of it dictionary
+words cover, whether it is part of a path, and the words beside it; a random
+forest trained on labelled findings decides.
 """
 
 from __future__ import annotations
@@ -21,19 +23,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
+# The value is only looked at, so that a name inside it is found too.
+ASSIGNED = re.compile(
+    r"""(?:secret|token|passw|passphrase|pwd|key|credential)[\w\-]*["']?\]?[ \t]*(?::=|=>|[:=])[ \t]*"""
+    r"""(?=(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']+)))""",
+    re.I,
+)
 DIGIT = re.compile(r"\d")
 LETTERS = re.compile(r"[A-Za-z]{4,}")
-SECRET_WORD = re.compile(r"(secret|token|passw|pwd|api_?-?key|access_?-?key|private|credential|auth|bearer)", re.I)
+SECRET_WORD = re.compile(r"(secret|token|passw|pwd|api_?-?key|access_?-?key|private|credential|auth|bearer|key\W{1,6}$)", re.I)
 HARMLESS_WORD = re.compile(r"(sha\d*|md5|digest|checksum|commit|hash|uuid|guid|id|ref|version|isbn|phone|etag|revision)\W*$", re.I)
 BESIDE = 24
-FEATURES = "length, entropy, digits, capitals, changes, words, path, assigned, quoted, secret word, harmless word"
+FEATURES = "length, entropy, digits, capitals, changes, words, path, assigned, quoted, secret word, harmless word, signs, brackets"
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of every candidate."""
+    """Start and end of every candidate, in order; a run inside an assigned value without blanks is part of that value."""
+    spans, entire = set(), []
+    for match in ASSIGNED.finditer(text):
+        start, end = match.span(match.lastindex)
+        if match.lastindex == 3:  # without quotes, what follows the value may touch it
+            if re.search(r"[?&][\w\-]*$", text[max(0, match.start() - BESIDE) : match.start()]):  # in the query of a URL
+                end = start + len(text[start:end].partition("&")[0])
+            end = start + len(text[start:end].rstrip(".,;"))
+        if end > start:
+            spans.add((start, end))
+            if not re.search(r"\s", text[start:end]):
+                entire.append((start, end))
+    place = 0
     for match in CANDIDATE.finditer(text):
         if DIGIT.search(match[0]):
-            yield match.span()
+            while place < len(entire) and entire[place][1] <= match.start():
+                place += 1
+            if place == len(entire) or not (entire[place][0] <= match.start() and match.end() <= entire[place][1]):
+                spans.add(match.span())
+    yield from sorted(spans)
 
 
 def describe(text: str, start: int, end: int, words: frozenset[str]) -> list[float]:
@@ -50,30 +74,42 @@ def describe(text: str, start: int, end: int, words: frozenset[str]) -> list[flo
         sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
         covered / n,
         float(found.count("/") > 1 or before[-1:] in ("/", ".", "@") or after[:1] in ("/", "@") or bool(re.match(r"\.\w", after))),
-        float(bool(re.search(r"[:=]\s*[\"']?$", before))),
+        float(bool(re.search(r"[:=]>?\s*[\"']?$", before))),
         float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')),
         float(bool(SECRET_WORD.search(before))),
         float(bool(HARMLESS_WORD.search(before.rstrip(" :='\"")))),
+        kinds.count("s") / n,
+        float(bool(re.search(r"[(\[{<].*[)\]}>]|\*{3}|\.\.\.", found))),
     ]
 
 
 def example_findings(words: list[str], n: int = 2000, seed: int = 7) -> list[tuple[str, int]]:
     """Made-up labelled findings to train on: (text around one candidate, 1 for a secret).
 
-    Secrets are random keys assigned to telling names. The others are what
-    scanners wrongly report: checksums, identifiers, paths, numbers, joined words.
+    Secrets are random keys and passwords assigned to telling names. The others
+    are what scanners wrongly report: checksums, identifiers, paths, numbers,
+    joined words, and words, placeholders or code assigned to telling names.
     """
     draw = random.Random(seed)
     hexes, mixed = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     key = lambda letters, size: "".join(draw.choices(letters, k=size - 1)) + draw.choice("0123456789")
     word = lambda: draw.choice(words)
+    signs = "!@$.#%&*?"
+    passwords = [
+        lambda: f"{word()}{draw.randrange(10000)}{draw.choice(['', word(), *signs])}",
+        lambda: f"{word().capitalize()}{draw.choice(signs)}{draw.randrange(1000)}",
+        lambda: "".join(draw.choices(mixed + signs, k=draw.randrange(7, 24))),
+        lambda: "".join(draw.choices(mixed[:52], k=draw.randrange(10, 40))),
+    ]
+    names = ["token", "secret", "key", "api_key", "access_key", "password", "auth_token", "client_secret", "private_key", "db_password"]
     rows = []
     for i in range(n):
         quote, sign = draw.choice(["", '"', "'"]), draw.choice([" = ", "=", ": "])
         if i % 2:
-            name = draw.choice(["token", "secret", "api_key", "access_key", "password", "auth_token", "client_secret", "private_key"])
+            name = draw.choice(names)
             name = name.upper() if draw.random() < 0.3 else name
             value = key(draw.choice([hexes, hexes.upper(), mixed, mixed + "+/"]), draw.choice([20, 24, 32, 40, 40, 64]))
+            value = draw.choice(passwords)() if draw.random() < 0.5 else value
             middle = f"{name}{sign}{quote}{value}{quote}"
         else:
             middle = draw.choice(
@@ -85,6 +121,9 @@ def example_findings(words: list[str], n: int = 2000, seed: int = 7) -> list[tup
                     lambda: "".join(draw.choices("0123456789", k=draw.randrange(16, 20))),
                     lambda: f"{word()}-{word()}-{word()}-{word()}-{draw.randrange(2000, 2030)}",
                     lambda: f"id{sign}{quote}{key(mixed, 22)}{quote}",
+                    lambda: f"{draw.choice(names)}{sign}{quote}{word()}{quote}",
+                    lambda: f"{draw.choice(names)}{sign}{draw.choice(['None', 'null', 'true', '******', '...', '<' + word() + '>', '${' + word().upper() + '}'])}",
+                    lambda: f"{draw.choice(names)}{sign}{word()}{draw.choice(['.', '_'])}{word()}({word()})",
                 ]
             )()
         rows.append((f"{word()} {word()} {middle} {word()} {word()}", i % 2))
