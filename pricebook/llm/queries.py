@@ -14,6 +14,7 @@ from pricebook.llm.page_text import extract_text, fit_page_weights
 from pricebook.llm.quality_rules import fit_line_labels, measure_documents
 from pricebook.llm.secret_scan import example_findings, scan_secrets, train_forest
 from pricebook.llm.shingle_join import similar_documents
+from pricebook.llm.simhash_join import simhash_groups
 from pricebook.llm.suffix_dedup import remove_repeated_bytes
 from pricebook.sources.tables import read_table
 
@@ -79,3 +80,8 @@ def repeated_word_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word runs have a Jaccard similarity of 0.9 or more."""
     return similar_documents(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of four-word runs differ in four bits or fewer."""
+    return simhash_groups(read_table(spark, tables_dir, "documents"), words=4, radius=4)
