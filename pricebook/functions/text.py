@@ -1,4 +1,4 @@
-"""Decoding of raw bytes in any declared character set, JVM-side.
+"""Decoding of raw bytes in any declared character set, exactly as Python decodes them.
 
 Feeds declare a character set; undecodable bytes are dropped, as a reader
 opened with ``errors="ignore"`` would do.
@@ -10,54 +10,31 @@ opened with ``errors="ignore"`` would do.
   as Latin-1, one character per byte, and ``translate`` maps each character to
   the charset's character, deleting bytes the charset leaves undefined. The
   tables come from Python's own codecs, so they are exactly Python's.
-* Other character sets (UTF-16, Shift JIS, ...) are decoded by the JVM; U+FFFD
-  marks what it could not decode and is removed.
+* Other character sets (UTF-16, Shift JIS, ...) are decoded by Python's codecs
+  in Arrow batches. Only texts of sources that declare one take that way.
 
 A label that names no character set is an error as soon as a line needs it.
 """
 
 from __future__ import annotations
 
+import codecs
 import encodings
 import pkgutil
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
 from encodings.aliases import aliases
 from functools import cache
 from importlib import import_module
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LATIN_1 = "latin_1"
 UTF_8 = "utf_8"
 
-# Character sets of several bytes a character: Python's name and the JVM's.
-JVM_CHARSETS = {
-    "big5": "Big5",
-    "big5hkscs": "Big5-HKSCS",
-    "cp932": "windows-31j",
-    "cp949": "x-windows-949",
-    "cp950": "x-windows-950",
-    "euc_jp": "EUC-JP",
-    "euc_kr": "EUC-KR",
-    "gb18030": "GB18030",
-    "gb2312": "GB2312",
-    "gbk": "GBK",
-    "iso2022_jp": "ISO-2022-JP",
-    "iso2022_kr": "ISO-2022-KR",
-    "johab": "x-Johab",
-    "shift_jis": "Shift_JIS",
-    "utf_16": "UTF-16LE",
-    "utf_16_be": "UTF-16BE",
-    "utf_16_le": "UTF-16LE",
-    "utf_32": "UTF-32LE",
-    "utf_32_be": "UTF-32BE",
-    "utf_32_le": "UTF-32LE",
-}
-
 REPLACEMENT = "\ufffd"
 ESCAPE = "\u001a"
 
@@ -92,9 +69,9 @@ def single_byte_codecs() -> frozenset[str]:
 
 
 @cache
-def codecs_by_label() -> dict[str, str]:
-    """Normalized label -> codec, for every name and alias of every character set."""
-    known = single_byte_codecs() | JVM_CHARSETS.keys() | {UTF_8}
+def table_codecs() -> dict[str, str]:
+    """Normalized label -> codec, for every name of the character sets that built-in expressions decode."""
+    known = single_byte_codecs() | {UTF_8}
     table = {alias: codec for alias, codec in aliases.items() if codec in known}
     return table | {codec: codec for codec in known} | {"utf_8_sig": UTF_8}
 
@@ -102,46 +79,34 @@ def codecs_by_label() -> dict[str, str]:
 @cache
 def _charset_rows() -> pa.Table:
     translations = {codec: _translation(codec) for codec in single_byte_codecs()}
-    rows = sorted(codecs_by_label().items())
+    rows = sorted(table_codecs().items())
     return pa.table(
         {
             "label": [label for label, _ in rows],
             "codec": [codec for _, codec in rows],
             "from_chars": [translations.get(codec, ("", ""))[0] for _, codec in rows],
             "to_chars": [translations.get(codec, ("", ""))[1] for _, codec in rows],
-            "jvm_charset": pa.array([JVM_CHARSETS.get(codec) for _, codec in rows], pa.string()),
         }
     )
 
 
+def normalized(label: str) -> str:
+    return re.sub(r"[^a-z0-9.]+", "_", label.strip().lower())
+
+
 def codec_name(label: str | None) -> str:
     """Codec for a charset label; a missing label means Latin-1, an unknown one is an error."""
     if label is None:
         return LATIN_1
-    codec = codecs_by_label().get(re.sub(r"[^a-z0-9.]+", "_", label.strip().lower()))
-    if codec is None:
-        raise LookupError(f"Unknown character set: {label}")
-    return codec
-
-
-def jvm_charset(label: str | None) -> str:
-    """The JVM's name of a charset label."""
-    codec = codec_name(label)
-    return {LATIN_1: "ISO-8859-1", UTF_8: "UTF-8", "ascii": "US-ASCII", **JVM_CHARSETS}.get(codec, codec)
-
-
-@contextmanager
-def every_jvm_charset(spark: SparkSession) -> Iterator[None]:
-    """Lets expressions and writes made inside use every JVM charset and mark bad bytes with U+FFFD."""
-    settings = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
-    before = [spark.conf.get(name, "false") for name in settings]
-    for name in settings:
-        spark.conf.set(name, "true")
+    name = normalized(label)
+    if name in table_codecs():
+        return table_codecs()[name]
     try:
-        yield
-    finally:
-        for name, value in zip(settings, before):
-            spark.conf.set(name, value)
+        codec = codecs.lookup(name)
+        "".encode(codec.name)  # codecs that do not make text of bytes refuse
+    except (LookupError, ValueError):
+        raise LookupError(f"Unknown character set: {label}") from None
+    return codec.name
 
 
 def _decode_utf8(raw: Column) -> Column:
@@ -172,32 +137,58 @@ def charset_label(charset: Column) -> Column:
     return F.coalesce(F.regexp_replace(F.lower(F.trim(charset)), r"[^a-z0-9.]+", "_"), F.lit(LATIN_1))
 
 
-def decode_texts(table: DataFrame) -> DataFrame:
-    """``table`` (raw, label, ...) with decoded and lost_bytes: ``raw`` as text, and how many bytes that dropped.
+def decoded_with_loss(raw: bytes, codec: str) -> tuple[str, int]:
+    """Text of some bytes, and how many of them were dropped because they cannot be decoded."""
+    lost = 0
 
-    ``label`` comes from :func:`charset_label` and is dropped. Each value is decoded once: filters on the text run
-    after the decoding and do not repeat it.
+    def drop(error: UnicodeDecodeError) -> tuple[str, int]:
+        nonlocal lost
+        lost += error.end - error.start
+        return "", error.end
+
+    try:
+        return raw.decode(codec), 0
+    except UnicodeError:
+        codecs.register_error("pricebook-drop", drop)
+        raw.decode(codec, "pricebook-drop")
+        return raw.decode(codec, "ignore"), lost
+
+
+def _decode_by_codecs(table: DataFrame) -> DataFrame:
+    """Adds decoded and lost_bytes to a table (raw, label, ...), with Python's codecs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raws, labels = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("raw", "label"))
+            found = [(None, None) if raw is None else decoded_with_loss(raw, codec_name(label)) for raw, label in zip(raws, labels)]
+            columns = [pa.array([text for text, _ in found], pa.string()), pa.array([lost for _, lost in found], pa.int32())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, "decoded", "lost_bytes"])
+
+    added = [T.StructField("decoded", T.StringType()), T.StructField("lost_bytes", T.IntegerType())]
+    return table.mapInArrow(run, T.StructType([*table.schema.fields, *added]))
+
+
+def decode_texts(texts: DataFrame, sources: DataFrame, key: str) -> DataFrame:
+    """``texts`` (key, raw, ...) joined with their ``sources`` (key, label, ...), and decoded.
+
+    Adds decoded, ``raw`` as text, and lost_bytes, how many bytes that dropped. ``label`` comes from
+    :func:`charset_label` and is dropped. Each value is decoded once: filters on the text run after the decoding
+    and do not repeat it. When no source declares a character set that needs Python, its half of the plan joins with
+    an empty table and is skipped at run time.
     """
-    spark = table.sparkSession
     # One row for each name of a known character set: a few hundred, whatever the data.
-    charsets = F.broadcast(spark.createDataFrame(_charset_rows()))
-    labelled = table.join(charsets, "label", "left")
-    value, codec, jvm = F.col("raw"), F.col("codec"), F.col("jvm_charset")
+    charsets = F.broadcast(texts.sparkSession.createDataFrame(_charset_rows()))
+    labelled = sources.join(charsets, "label", "left")
+    value, codec = F.col("raw"), F.col("codec")
     latin = F.decode(value, "ISO-8859-1")
-    with every_jvm_charset(spark):
-        text = (
-            F.when(codec == LATIN_1, latin)
-            .when(codec == UTF_8, _decode_utf8(value))
-            .when(jvm.isNotNull(), F.replace(F.call_function("decode", value, jvm), F.lit(REPLACEMENT), F.lit("")))
-            .when(codec.isNotNull(), F.call_function("translate", latin, F.col("from_chars"), F.col("to_chars")))
-            .otherwise(F.raise_error(F.concat(F.lit("Unknown character set: "), F.col("label"))).cast("string"))
-        )
-        once = computed_once(labelled, "decoded", text)
-        kept = (
-            F.when(codec == UTF_8, F.octet_length("decoded"))
-            .when(jvm.isNotNull(), F.octet_length(F.call_function("encode", F.col("decoded"), jvm)))
-            .otherwise(F.char_length("decoded"))
-        )
-        return once.withColumn("lost_bytes", F.octet_length(value) - kept).drop(
-            "label", "codec", "from_chars", "to_chars", "jvm_charset"
-        )
+    text = (
+        F.when(codec == LATIN_1, latin)
+        .when(codec == UTF_8, _decode_utf8(value))
+        .otherwise(F.call_function("translate", latin, F.col("from_chars"), F.col("to_chars")))
+    )
+    by_table = computed_once(texts.join(labelled.where(codec.isNotNull()), key), "decoded", text)
+    kept = F.when(codec == UTF_8, F.octet_length("decoded")).otherwise(F.char_length("decoded"))
+    by_table = by_table.withColumn("lost_bytes", F.octet_length(value) - kept)
+    helpers = ("codec", "from_chars", "to_chars")
+    by_codec = _decode_by_codecs(texts.join(labelled.where(codec.isNull()).drop(*helpers), key))
+    return by_table.drop(*helpers).unionByName(by_codec).drop("label")

@@ -11,12 +11,14 @@ from pricebook.operators import history, ladder, lookup, records, tiers
 from pricebook.operators.merge import ARTICLE_KEY, Catalog, article_registers
 from pricebook.operators.quality import strict_feeds, strict_load_check
 from pricebook.plans.catalog import article_changes, build_catalog, feed_changes, routed_records
+from pricebook.sources.feed_files import read_feed_files
 from pricebook.sources.store import (
     CatalogStore,
     load_catalog,
     save_catalog,
     saved_articles,
     saved_price_steps,
+    write_catalog,
 )
 from pricebook.sources.tables import FeedTables, read_feeds, read_requests
 from pricebook.sources.workspace import new_run_folder
@@ -81,6 +83,19 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, target: str | None = None
     return saved_articles(store, version)
 
 
+def load_feed_files(spark: SparkSession, register: DataFrame, target: str | None = None) -> DataFrame:
+    """Load feed files as delivered, and return the written articles.
+
+    ``register`` has each file's path, feed_id, supplier_id, issued_at and encoding. Under ``target``, a new folder,
+    the load writes articles, price_steps, and rejects with the file and line of every malformed record.
+    """
+    root = target or new_run_folder(spark, "load_feed_files")
+    feeds = read_feed_files(spark, register, f"{root}/lines")
+    records.rejected_records(routed_records(feeds), feeds.feed_files).write.parquet(f"{root}/rejects")
+    write_catalog(build_catalog(feeds), root)
+    return spark.read.parquet(f"{root}/articles")
+
+
 def strict_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load the feeds without any malformed record; return the written articles.
 

@@ -250,17 +250,45 @@ def export_price_list_csv(
     columns = ["supplier_id"] + pricing.PRICE_COLUMNS + (pricing.TOTAL_COLUMNS if with_totals else [])
     export.write_csv(priced.select(*columns).orderBy(*ARTICLE_KEY), path, encoding, one_file)
     written = T.StructType([f for f in PRICE_LIST_SCHEMA.fields if f.name in columns])
-    back = export.read_csv(spark, path, written, encoding)
+    return _price_list_read_back(export.read_csv(spark, path, written, encoding))
+
+
+def _price_list_read_back(back: DataFrame, *others: str) -> DataFrame:
+    """All price list columns from those in a file: numbers and names that are empty texts come back as such."""
     return back.select(
+        *others,
         *[
             F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
             if f.name in ("article_no", "name")
-            else (F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name))
+            else (F.col(f.name) if f.name in back.columns else F.lit(None).cast(f.dataType).alias(f.name))
             for f in PRICE_LIST_SCHEMA.fields
-        ]
+        ],
     )
 
 
+def export_price_list_file(
+    spark: SparkSession,
+    tables_dir: str,
+    overhead=12.5,
+    quantity=20.0,
+    article_no: str = "",
+    limit: int | None = None,
+    encoding: str = "utf-8",
+    path: str | None = None,
+) -> DataFrame:
+    """Write the price list as one CSV file at ``path``, in any charset, and return the file read back.
+
+    Columns and format are those of :func:`export_price_list_csv`; row_no is the place of a record in the file.
+    """
+    path = path or f"{new_run_folder(spark, 'price_list_file')}/price_list.csv"
+    priced = pricing.price_list(catalog_from(spark, tables_dir), overhead, quantity, article_no, limit)
+    with_totals = quantity is not None and float(quantity) > 0
+    columns = ["supplier_id"] + pricing.PRICE_COLUMNS + (pricing.TOTAL_COLUMNS if with_totals else [])
+    export.write_csv_file(priced.select(*columns), ARTICLE_KEY, path, encoding)
+    written = T.StructType([f for f in PRICE_LIST_SCHEMA.fields if f.name in columns])
+    return _price_list_read_back(export.read_csv_file(spark, path, written, encoding), "row_no")
+
+
 def export_quotes_csv(spark: SparkSession, tables_dir: str, overhead=12.5, target: str | None = None) -> DataFrame:
     """Write every priced request as CSV (all 19 columns, UTF-8) and return the rows read back."""
     path = target or new_run_folder(spark, "quotes_csv")

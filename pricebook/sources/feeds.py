@@ -34,8 +34,7 @@ def decoded_lines(feeds: FeedTables, dedupe: bool = False) -> DataFrame:
         F.coalesce(F.lower("encoding"), F.lit("latin-1")).alias("charset"),
         charset_label(F.col("encoding")).alias("label"),
     )
-    joined = (lines.distinct() if dedupe else lines).join(register, "feed_id")
-    decoded = decode_texts(joined).drop("raw")
+    decoded = decode_texts(lines.distinct() if dedupe else lines, register, "feed_id").drop("raw")
     without_bom = F.when(F.col("line_no") == 1, F.regexp_replace("decoded", f"^{BOM}", "")).otherwise(F.col("decoded"))
     return computed_once(decoded, "line", F.rtrim(without_bom, F.lit("\r\n")))
 

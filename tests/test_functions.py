@@ -97,13 +97,20 @@ CHARSETS = {"UTF-8": "utf-8", "windows-1251": "cp1251", "cp1251": "cp1251", "ISO
             "latin-1": "latin-1", "iso-8859-7": "iso8859-7", "cp866": "cp866", "windows-1254": "cp1254", "Mac-Cyrillic": "mac_cyrillic"}
 
 
+def decoded(spark, rows):
+    """Rows (i, raw, enc) with their texts; there is one source for each label."""
+    labels = {enc: n for n, enc in enumerate({enc for _, _, enc in rows})}
+    sources = spark.createDataFrame([(n, enc) for enc, n in labels.items()], "source int, enc string")
+    texts = spark.createDataFrame([(i, raw, labels[enc]) for i, raw, enc in rows], "i long, raw binary, source int")
+    return decode_texts(texts, sources.withColumn("label", charset_label(F.col("enc"))), "source")
+
+
 def test_decoding_drops_bytes_like_python(spark):
     rng = random.Random(7)
     samples = [b"".join(rng.choice(PIECES) for _ in range(rng.randint(0, 9))) for _ in range(1000)]
     samples += [bytes(range(256)), "\uffff\x1a0\ufffd".encode() + b"\xff"]
     rows = [(i, bytearray(b), label) for i, b in enumerate(samples) for label in CHARSETS]
-    table = spark.createDataFrame(rows, "i long, raw binary, enc string").withColumn("label", charset_label(F.col("enc")))
-    got = decode_texts(table).collect()
+    got = decoded(spark, rows).collect()
     assert len(got) == len(rows)
     for row in got:
         codec = CHARSETS[row.enc]
@@ -112,19 +119,29 @@ def test_decoding_drops_bytes_like_python(spark):
         assert row.lost_bytes == len(samples[row.i]) - len(expected.encode(codec)), (row.enc, samples[row.i])
 
 
-@pytest.mark.parametrize("label", ["utf-16", "utf-16-le", "UTF-16BE", "utf-32", "shift_jis", "gb18030", "big5", "euc-kr"])
-def test_decoding_of_wide_characters(spark, label):
-    text = "A;N;12;" + {"big5": "\u4e2d\u6587", "euc-kr": "\ud55c\uae00"}.get(label, "\u65e5\u672c")
-    codec = {"utf-16": "utf-16-le", "utf-32": "utf-32-le"}.get(label, label)
-    raw = bytearray(text.encode(codec))
-    table = spark.createDataFrame([(raw, label)], "raw binary, enc string")
-    got = decode_texts(table.withColumn("label", charset_label(F.col("enc")))).first()
-    assert (got.decoded, got.lost_bytes) == (text, 0)
+WIDE = ["big5", "Big5-HKSCS", "cp932", "cp949", "euc-jp", "EUC_JISX0213", "euc-kr", "gb18030", "gbk", "hz", "iso-2022-jp", "johab",
+        "shift_jis", "shift_jis_2004", "utf-7", "utf-16", "utf-16-le", "UTF-16BE", "utf-32"]
+
+
+def test_decoding_of_wide_characters(spark):
+    """Random bytes, random text and a genuine replacement character in every kind of multi-byte set."""
+    rng = random.Random(11)
+    rows, expected = [], {}
+    for label in WIDE:
+        good = "A;N;12;\u4e2d\u6587 \ufffd".encode(label, errors="ignore")
+        for raw in [good, good[:-1], b"", *(rng.randbytes(rng.randrange(12)) for _ in range(60))]:
+            expected[len(rows)] = raw.decode(label, errors="ignore")
+            rows.append((len(rows), bytearray(raw), label))
+    got = decoded(spark, rows).collect()
+    assert {r.i: r.decoded for r in got} == expected
+    lost = {r.i: r.lost_bytes for r in got}
+    assert all(lost[i] == 0 for i, raw, label in rows if expected[i].encode(label, "ignore") == raw)
+    assert all(0 <= lost[i] <= len(raw) for i, raw, _ in rows) and any(lost.values())
 
 
 def test_unknown_charset_is_an_error(spark):
-    table = spark.createDataFrame([(bytearray(b"A"), "no_such_charset")], "raw binary, label string")
     with pytest.raises(Exception, match="Unknown character set: no_such_charset"):
-        decode_texts(table).collect()
-    with pytest.raises(LookupError):
-        codec_name("no-such-charset")
+        decoded(spark, [(1, bytearray(b"A"), "no_such_charset")]).collect()
+    for label in ("no-such-charset", "rot13", "hex"):
+        with pytest.raises(LookupError):
+            codec_name(label)

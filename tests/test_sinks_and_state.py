@@ -59,6 +59,40 @@ def test_csv_in_one_file_as_latin_1(spark):
     assert export.read_csv(spark, path, rows.schema, "latin-1").exceptAll(rows).isEmpty()
 
 
+@pytest.mark.parametrize("encoding", ["UTF-8", "utf-8-sig", "windows-1251", "utf-16", "utf-32-be", "iso8859-5", "gb18030", "cp1140", "ascii", "hz"])
+def test_one_regular_csv_file(spark, names_catalog, encoding, tmp_path):
+    path = tmp_path / "prices of today.csv"
+    path.write_text("an older file")
+    rows = price_list(names_catalog, 12.5, 3.0)
+    if encoding in ("cp1140", "ascii"):
+        with pytest.raises(Exception, match="encode"):
+            export.write_csv_file(rows, ["supplier_id", "article_no"], str(path), encoding)
+        assert [f.name for f in tmp_path.iterdir()] == [path.name] and path.read_text() == "an older file"
+        rows = rows.where("article_no <> 'Q2'")
+    export.write_csv_file(rows, ["supplier_id", "article_no"], str(path), encoding)
+    assert {f.name for f in tmp_path.iterdir()} <= {path.name, f".{path.name}.crc"} and path.is_file()
+    folder = new_run_folder(spark, "test_csv")
+    export.write_csv(rows.orderBy("supplier_id", "article_no"), folder, "utf-8", one_file=True)
+    (part,) = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).collect()
+    assert path.read_bytes().decode(encoding) == bytes(part.content).decode()
+    back = export.read_csv_file(spark, str(path), rows.schema, encoding)
+    assert [r.row_no for r in back.collect()] == list(range(1, rows.count() + 1))
+    assert _sorted_rows(back.drop("row_no").withColumn("name", F.coalesce("name", F.lit("")))) == _sorted_rows(rows)
+
+
+def test_records_over_several_lines(spark, tmp_path):
+    # Made-up names for the test, with all kinds of line ends inside.
+    rows = spark.createDataFrame([(i, f'a{end}"b"{end}') for i, end in enumerate(["\r\n", "\n", "\r", "\r\n\r\n", ","])], "id long, name string")
+    export.write_csv_file(rows, ["id"], str(tmp_path / "names.csv"), "utf-16-le")
+    back = export.read_csv_file(spark, str(tmp_path / "names.csv"), rows.schema, "utf-16-le")
+    assert [tuple(r) for r in back.collect()] == [(r.id + 1, r.id, r.name) for r in rows.collect()]
+
+
+def test_characters_that_a_charset_lacks_fail_the_export(spark, names_catalog):
+    with pytest.raises(Exception, match="(?i)encod|charset|character"):
+        export.write_csv(price_list(names_catalog), new_run_folder(spark, "test_csv"), "latin-1")
+
+
 def test_csv_empty_selection_writes_header(spark, names_catalog):
     rows = price_list(names_catalog, 0.0, None, "NOPE")
     path = new_run_folder(spark, "test_csv_empty")
@@ -67,6 +101,9 @@ def test_csv_empty_selection_writes_header(spark, names_catalog):
         r.content for r in spark.read.format("binaryFile").load(path).collect()
     ).decode("utf-8")
     assert text.startswith("supplier_id,article_no,name")
+    export.write_csv_file(rows, ["article_no"], f"{path}/file.csv")
+    (one,) = spark.read.format("binaryFile").load(f"{path}/file.csv").collect()
+    assert bytes(one.content).decode() == ",".join(rows.columns) + "\r\n"
 
 
 def test_plain_numbers(spark):
