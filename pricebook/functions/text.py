@@ -137,6 +137,11 @@ def charset_label(charset: Column) -> Column:
     return F.coalesce(F.regexp_replace(F.lower(F.trim(charset)), r"[^a-z0-9.]+", "_"), F.lit(LATIN_1))
 
 
+def encoded(text: str, codec: str) -> bytes:
+    """A text in a charset, without the byte-order mark that some put first; an error if the charset lacks a character."""
+    return text.encode(codec)[len("".encode(codec)) :]
+
+
 def decoded_with_loss(raw: bytes, codec: str) -> tuple[str, int]:
     """Text of some bytes, and how many of them were dropped because they cannot be decoded."""
     lost = 0

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.rounding import DEFAULT_DIGITS, python_round
 from pricebook.operators.ladder import (
+    INFINITY,
     LIST_BASE,
     PURCHASE_BASE,
     first_tier,
@@ -231,9 +232,50 @@ def quote_requests(
     joined = distinct.join(base, ARTICLE_KEY, "left").withColumn(
         "found", F.coalesce(F.col("found"), F.lit(False))
     )
-    priced = price_rows(joined, overhead, F.col("request_quantity"), digits)
-    nulled = [
-        F.when(F.col("found"), F.col(c)).alias(c) if c in ("quantity",) else F.col(c)
-        for c in QUOTE_COLUMNS
-    ]
-    return priced.select(*nulled)
+    return priced_quotes(joined, overhead, digits=digits)
+
+
+def priced_quotes(requests: DataFrame, overhead, *others: str, digits=DEFAULT_DIGITS) -> DataFrame:
+    """Quote columns of requests that carry their article's values and tiers, and ``found``; ``others`` are kept too."""
+    priced = price_rows(requests, overhead, F.col("request_quantity"), digits)
+    return priced.withColumn("quantity", F.when(F.col("found"), F.col("quantity"))).select(*QUOTE_COLUMNS[:2], *others, *QUOTE_COLUMNS[2:])
+
+
+def total_at(quantity: Column) -> Column:
+    """What an article's quantity costs in purchase, rounded as in a price list."""
+    return python_round(resolved_price(F.col("purchase_tiers"), F.col("purchase_price"), quantity) * quantity)
+
+
+def cheaper_order_quantities(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """Requests for which a larger quantity, at which a purchase price step begins, costs less in total.
+
+    Each article keeps, for every quantity at which a step begins, the cheapest total from there on; on ties the
+    smallest quantity. A request then only looks up the first such quantity above its own.
+    """
+    starts = F.array_sort(F.array_distinct(F.transform("purchase_tiers", lambda tier: tier["lo"])))
+    totals = F.filter(
+        F.transform(starts, lambda start: F.struct(total_at(start).alias("total"), start.alias("quantity"))),
+        lambda offer: offer["total"].isNotNull(),
+    )
+    best = F.transform(
+        "totals",
+        lambda offer, i: F.struct(offer["quantity"].alias("start"), F.array_min(F.slice("totals", i + 1, F.size("totals"))).alias("offer")),
+    )
+    articles = priced_base(catalog).where(F.size("purchase_tiers") > 0).withColumn("totals", totals)
+    articles = articles.select(*ARTICLE_KEY, "purchase_price", "purchase_tiers", best.alias("best"))
+    quantity = F.col("quantity").cast("double")
+    asked = requests.dropDuplicates(["request_id"]).where((quantity > 0) & (quantity < INFINITY))
+    offered = asked.join(articles, ARTICLE_KEY).select(
+        "request_id",
+        "order_ref",
+        *ARTICLE_KEY,
+        quantity.alias("quantity"),
+        total_at(quantity).alias("total_purchase_price"),
+        F.get(F.filter("best", lambda b: b["start"] > quantity), F.lit(0))["offer"].alias("offer"),
+    )
+    return offered.where(F.col("offer.total") < F.col("total_purchase_price")).select(
+        *offered.columns[:-1],
+        F.col("offer.quantity").alias("better_quantity"),
+        F.col("offer.total").alias("better_total"),
+        python_round(F.col("total_purchase_price") - F.col("offer.total")).alias("saving"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricebook.operators import approx, quality, records
 from pricebook.plans.catalog import article_changes, routed_records, step_changes
 from pricebook.sources import feeds as feed_source
-from pricebook.sources.tables import read_feeds
+from pricebook.sources.tables import FeedTables, read_feeds
 from pricebook.sources.workspace import new_run_folder
 
 
@@ -144,3 +144,22 @@ def approx_distinct_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles holding at least 1% of all valid records, counted in one pass."""
     return approx.approx_heavy_articles(_valid_record_keys(spark, tables_dir, dedupe=True))
+
+
+def recode_feeds(spark: SparkSession, tables_dir: str, charset: str = "utf-8", target: str | None = None) -> DataFrame:
+    """Write all feed lines in one charset, and return them.
+
+    A feed is converted whole or not at all: where its own label names no charset, or ``charset`` lacks a character
+    of one of its lines, it is listed in the table ``failures`` with the reason. Tables go under ``target``, a new folder.
+    """
+    feeds, root = read_feeds(spark, tables_dir), target or new_run_folder(spark, "recode_feeds")
+    register = feed_source.with_charset_problem(feeds.feed_files)
+    readable = FeedTables(register.where("problem is null").drop("problem"), feeds.feed_lines)
+    feed_source.recode_lines(readable, charset).write.parquet(f"{root}/converted")
+    converted = spark.read.parquet(f"{root}/converted")
+    lacking = converted.where("problem is not null").groupBy("feed_id").agg(F.min_by("problem", "line_no").alias("reason"))
+    unnamed = register.where("problem is not null").select("feed_id", F.col("problem").alias("reason"))
+    unnamed.union(lacking).write.parquet(f"{root}/failures")
+    failed = spark.read.parquet(f"{root}/failures").select("feed_id")
+    converted.drop("problem").join(failed, "feed_id", "left_anti").write.parquet(f"{root}/lines")
+    return spark.read.parquet(f"{root}/lines").select("feed_id", "line_no", "supplier_id", "raw")

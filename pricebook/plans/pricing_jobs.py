@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricebook.functions.rounding import DEFAULT_DIGITS, validate_digits
-from pricebook.operators import approx, lookup, pricing
+from pricebook.operators import approx, lookup, pricing, timeline
 from pricebook.operators.ladder import first_tier, matching_tier
 from pricebook.operators.merge import ARTICLE_KEY, Catalog
-from pricebook.plans.catalog import build_catalog
+from pricebook.plans.catalog import build_catalog, routed_records
 from pricebook.plans.catalog_jobs import catalog_from
 from pricebook.sources import export
 from pricebook.sources.store import CatalogStore, load_catalog, save_catalog
@@ -79,6 +79,21 @@ def quote_requests(spark: SparkSession, tables_dir: str, overhead=12.5) -> DataF
     )
 
 
+def quote_history(spark: SparkSession, tables_dir: str, overhead=12.5) -> DataFrame:
+    """Every distinct request priced against the catalog as it stood when the request was made."""
+    return timeline.quote_history(routed_records(read_feeds(spark, tables_dir)), read_requests(spark, tables_dir), overhead)
+
+
+def price_list_by_feed(spark: SparkSession, tables_dir: str, overhead=12.5, quantity=20.0) -> DataFrame:
+    """The price list as it stood after each feed."""
+    return timeline.price_list_by_feed(routed_records(read_feeds(spark, tables_dir)), overhead, quantity)
+
+
+def cheaper_order_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests for which buying more, up to a later price step, costs less in total."""
+    return pricing.cheaper_order_quantities(catalog_from(spark, tables_dir), read_requests(spark, tables_dir))
+
+
 def _measures(catalog: Catalog, overhead, quantity, digits=DEFAULT_DIGITS) -> DataFrame:
     return pricing.price_rows(pricing.priced_base(catalog), overhead, quantity, digits)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricebook.functions.text import LATIN_1, UTF_8, charset_label, codec_name, computed_once, decode_texts
+from pricebook.functions.text import LATIN_1, UTF_8, charset_label, codec_name, computed_once, decode_texts, encoded
 
 # The JVM's names of character sets that it does not know by Python's name.
 JVM_CHARSETS = {
@@ -173,11 +173,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
     return _typed(records.select(F.from_csv("decoded", _text_schema(schema).simpleString(), parse_options).alias("r")).select("r.*"), schema)
 
 
-def without_mark(text: str, codec: str) -> bytes:
-    """A text encoded without the byte-order mark that some codecs put first; fails on characters they lack."""
-    return text.encode(codec)[len("".encode(codec)) :]
-
-
 def write_csv_file(df: DataFrame, order: list[str], path: str, encoding: str = "utf-8") -> None:
     """Write rows as one regular CSV file at ``path``, in ascending order of some columns, replacing a file there.
 
@@ -192,8 +187,8 @@ def write_csv_file(df: DataFrame, order: list[str], path: str, encoding: str = "
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            encoded = [without_mark(line, codec) for line in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoded, pa.binary())], names=["row key", "line"])
+            texts = [encoded(line, codec) for line in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["row key", "line"])
 
     schema = T.StructType([lines.schema["row key"], T.StructField("line", T.BinaryType())])
     header = spark.range(1).select(
@@ -216,7 +211,7 @@ def write_csv_file(df: DataFrame, order: list[str], path: str, encoding: str = "
 
 def line_end(codec: str) -> str:
     """The bytes that end a line in a charset, as the text option of Spark's reader and writer that stands for them."""
-    return without_mark(LINE_END, codec).decode("utf-8")
+    return encoded(LINE_END, codec).decode("utf-8")
 
 
 def read_csv_file(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "utf-8") -> DataFrame:

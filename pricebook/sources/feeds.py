@@ -9,10 +9,13 @@ supplier; it is carried as a column, never as row order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.functions.text import charset_label, computed_once, decode_texts
+from pricebook.functions.text import charset_label, codec_name, computed_once, decode_texts, encoded
 from pricebook.sources.tables import FeedTables
 
 BOM = "\ufeff"
@@ -62,3 +65,44 @@ def feed_decode(feeds: FeedTables) -> DataFrame:
         F.sum("lost_bytes").cast("bigint").alias("dropped_bytes"),
         F.sum(F.char_length("decoded")).cast("bigint").alias("chars"),
     )
+
+
+def with_charset_problem(feed_files: DataFrame) -> DataFrame:
+    """The feed register with ``problem``: why a feed's charset label cannot be used, null for a good one."""
+
+    def problem(label: str | None) -> str | None:
+        try:
+            codec_name(label)
+        except LookupError as error:
+            return str(error)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            problems = pa.array([problem(label) for label in batch.column(1).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), problems], names=["feed_id", "problem"])
+
+    problems = feed_files.select("feed_id", "encoding").mapInArrow(run, "feed_id long, problem string")
+    return feed_files.join(problems, "feed_id")
+
+
+def recode_lines(feeds: FeedTables, charset: str) -> DataFrame:
+    """(feed_id, line_no, supplier_id, raw, problem): every line, empty ones too, as text in another charset.
+
+    ``raw`` is null and ``problem`` says why where the charset lacks a character of the line.
+    """
+    codec = codec_name(charset)
+
+    def recoded(line: str) -> tuple[bytes | None, str | None]:
+        try:
+            return encoded(line, codec), None
+        except UnicodeError as error:
+            return None, str(error)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [recoded(line) for line in batch.column(3).to_pylist()]
+            columns = [pa.array([raw for raw, _ in lines], pa.binary()), pa.array([problem for _, problem in lines], pa.string())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], names=["feed_id", "line_no", "supplier_id", "raw", "problem"])
+
+    lines = decoded_lines(feeds, dedupe=True).select("feed_id", "line_no", "supplier_id", "line")
+    return lines.mapInArrow(run, "feed_id long, line_no long, supplier_id long, raw binary, problem string")

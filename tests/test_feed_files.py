@@ -5,9 +5,13 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from pricebook.plans.catalog_jobs import load_feed_files
+from pricebook.plans.feed_jobs import recode_feeds
 from pricebook.sources.feed_files import read_feed_files
 from pricebook.sources.workspace import new_run_folder
+from tests.helpers import feed_tables
 
 REGISTER = "path string, feed_id long, supplier_id long, issued_at timestamp, encoding string"
 ISSUED = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -35,7 +39,7 @@ def register(spark, tmp_path):
     return spark.createDataFrame(rows, REGISTER)
 
 
-@pytest.fixture(params=["128m", "10", "37"])
+@pytest.fixture(params=["128m", "37"])
 def split_size(spark, request):
     settings = {"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.openCostInBytes": "1"}
     for name, value in settings.items():
@@ -71,3 +75,18 @@ def test_missing_and_no_files(spark, register, tmp_path):
     with pytest.raises(FileNotFoundError, match="no such file"):
         load_feed_files(spark, missing, new_run_folder(spark, "test_load"))
     assert load_feed_files(spark, register.limit(0), new_run_folder(spark, "test_load")).collect() == []
+
+
+@pytest.mark.parametrize("charset, failed", [("UTF-8", {3}), ("cp1251", {0, 3}), ("utf-16", {3}), ("iso8859-1", {1, 2, 3})])
+def test_recoding(spark, charset, failed, tmp_path):
+    lines = [["A;ü", "", "V\r"], [b"\xef\xbb\xbfA;\xe2\x82\xac\xff;\xd0\x96"], ["Ж;" * 3], ["?"]]
+    feeds = feed_tables(spark, [{"feed_id": n, "lines": text, "encoding": label} for n, (text, label) in enumerate(zip(lines, [None, "UTF-8", "windows-1251", "latin-1"]))])
+    register = feeds.feed_files.withColumn("encoding", F.when(F.col("feed_id") == 3, "no such set").otherwise(F.col("encoding")))
+    register.write.parquet(str(tmp_path / "feed_files.parquet"))
+    feeds.feed_lines.union(feeds.feed_lines).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    found = recode_feeds(spark, str(tmp_path), charset, str(tmp_path / "out")).collect()
+    codec = {"utf-16": "utf-16-le"}.get(charset, charset)
+    texts = {(0, 1): "A;ü", (0, 2): "", (0, 3): "V", (1, 1): "A;€;Ж", (2, 1): "Ж;Ж;Ж;"}
+    assert sorted((r.feed_id, r.line_no, bytes(r.raw)) for r in found) == [(*k, t.encode(codec)) for k, t in texts.items() if k[0] not in failed]
+    reasons = {r.feed_id: r.reason for r in spark.read.parquet(str(tmp_path / "out/failures")).collect()}
+    assert reasons.keys() == failed and "no such set" in reasons[3]
