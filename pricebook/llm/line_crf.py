@@ -62,22 +62,21 @@ class LineCrf:
         return labels[::-1]
 
 
-def fit(sequences: list[np.ndarray], labels: list[int], steps: int = 120, rate: float = 0.1) -> LineCrf:
-    """Fit on feature arrays (lines x features), every line of a sequence carrying its text's label."""
-    runs = [(s[i : i + TRAINING_RUN], y) for s, y in zip(sequences, labels) for i in range(0, len(s), TRAINING_RUN)]
-    length = max(len(s) for s, _ in runs)
+def fit(sequences: list[tuple[np.ndarray, np.ndarray]], steps: int = 150, rate: float = 0.1) -> LineCrf:
+    """Fit on sequences of lines, each an array of features (lines x features) and one of labels (0 or 1)."""
+    runs = [(x[i : i + TRAINING_RUN], y[i : i + TRAINING_RUN]) for x, y in sequences for i in range(0, len(x), TRAINING_RUN)]
+    length = max(len(y) for _, y in runs)
     x = np.zeros((len(runs), length, LINE_FEATURES))
+    label = np.zeros((len(runs), length), int)
     inside = np.zeros((len(runs), length), bool)
-    for row, (s, _) in enumerate(runs):
-        x[row, : len(s)], inside[row, : len(s)] = s, True
-    y = np.array([label for _, label in runs])
-    # Each text counts alike per class, so that the rarer class is not drowned.
-    weight = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
-    size = inside.sum(1)
+    for row, (features, labels) in enumerate(runs):
+        x[row, : len(labels)], label[row, : len(labels)], inside[row, : len(labels)] = features, labels, True
+    weight = np.full(len(runs), 1 / len(runs))
+    seen_x = np.einsum("r,rl,rlf->f", weight, label * inside, x)
+    moved = 2 * label[:, :-1] + label[:, 1:]
+    seen_moves = np.array([(weight[:, None] * ((moved == move) & inside[:, 1:])).sum() for move in range(4)])
     theta = np.zeros(LINE_FEATURES + 4)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    seen_x = np.einsum("r,rlf->f", weight * y, x * inside[..., None])
-    seen_moves = np.array([(weight * (size - 1) * (y == 0)).sum(), 0.0, 0.0, (weight * (size - 1) * (y == 1)).sum()])
     for step in range(1, steps + 1):
         emit = np.stack([np.zeros(x.shape[:2]), x @ theta[:LINE_FEATURES]], 2)
         moves = theta[LINE_FEATURES:].reshape(2, 2)

@@ -7,8 +7,11 @@ of a graph. Neighbouring blocks, and blocks under the same parent, are joined
 by smoothness edges. The minimum cut separates content from boilerplate at the
 least total cost.
 
-The classifier is a logistic regression fitted on a bounded sample of the pages
-themselves, whose semantic elements and class names label their blocks.
+The classifier is a logistic regression over a block's text, links, kind of
+element and place. It is fitted on a bounded sample of the pages themselves,
+whose semantic elements and class names tell content from boilerplate. Those
+names are labels to learn from and nothing else, so pages without any are
+judged as well. The same sample decides how strong the smoothness edges are.
 """
 
 from __future__ import annotations
@@ -42,8 +45,11 @@ BOILERPLATE_NAME = re.compile(
     r"popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|hidden|true|complementary)\b",
     re.I,
 )
-FEATURES = 9
-SMOOTHNESS = 0.4
+FEATURES = 17
+# Strengths of smoothness edges to choose from, in parts of a typical classifier cost; the first of equally good ones is taken.
+STRENGTHS = (0.8, 0.4, 0.2, 0.1)
+# Neighbours under different parents are joined this much weaker than those under the same one.
+APART = 0.25
 
 
 @dataclass
@@ -51,7 +57,8 @@ class Block:
     text: str
     parent: int
     linked: int
-    heading: bool
+    element: str
+    depth: int
     in_content: bool
     in_boilerplate: bool
 
@@ -72,7 +79,7 @@ def read_blocks(page: str) -> list[Block]:
                 _, number, _, content, boilerplate = stack[-1]
                 outer = next((e for e in reversed(stack) if e[0] not in INLINE), stack[0])
                 parent = stack[max(0, stack.index(outer) - 1)][1]
-                blocks.append(Block(text, parent, min(linked, len(text)), outer[0] in HEADINGS, content, boilerplate))
+                blocks.append(Block(text, parent, min(linked, len(text)), outer[0], len(stack), content, boilerplate))
             parts.clear()
         linked = 0
 
@@ -127,39 +134,54 @@ def read_blocks(page: str) -> list[Block]:
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
-def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """Bias, length, share of links, sentence end, heading, last block, element and name hints.
-
-    In a page without article or main element, all that is not boilerplate counts as inside one.
-    """
-    rows = []
-    marked = any(b.in_content for b in blocks)
-    for i, b in enumerate(blocks):
-        n = len(b.text)
-        inside = b.in_content if marked else not b.in_boilerplate
-        rows.append(
-            (
-                1.0,
-                min(math.log1p(n) / 5, 1.5),
-                b.linked / n,
-                float(b.text[-1] in ".!?:…"),
-                float(b.heading),
-                float(i == len(blocks) - 1),
-                float(inside),
-                float(b.in_boilerplate),
-                float(inside and not b.in_boilerplate),
-            )
-        )
-    return rows
-
-
-def fit_weights(rows: np.ndarray, labels: np.ndarray, steps: int = 300) -> np.ndarray:
+@dataclass(frozen=True)
+class PageModel:
+    """Weights of the block classifier and the capacity of a smoothness edge."""
+
+    weights: np.ndarray
+    smoothness: float
+
+
+def block_features(blocks: list[Block]) -> np.ndarray:
+    """Text, links, element, place and neighbours of each block; semantic elements and names are not looked at."""
+    n = len(blocks)
+    lengths = np.array([len(b.text) for b in blocks], float)
+    size = np.minimum(np.log1p(lengths) / 5, 1.5)
+    linked = np.array([b.linked for b in blocks]) / lengths
+    under = {}
+    for block, length in zip(blocks, lengths):
+        under[block.parent] = under.get(block.parent, 0.0) + length
+    headings = [i for i, b in enumerate(blocks) if b.element in HEADINGS]
+    place = np.arange(n)
+    around = lambda values: (np.append(0.0, values[:-1]), np.append(values[1:], 0.0))
+    return np.column_stack(
+        [
+            np.ones(n),
+            size,
+            linked,
+            [b.text[-1] in ".!?:…" for b in blocks],
+            [b.element in HEADINGS for b in blocks],
+            [b.element == "p" for b in blocks],
+            [b.element in ("li", "td", "th", "dt", "dd") for b in blocks],
+            ["©" in b.text or "(c)" in b.text.lower() for b in blocks],
+            place < (headings[0] if headings else 0),
+            place == n - 1,
+            place / n,
+            [min(b.depth / 10, 1.5) for b in blocks],
+            [under[b.parent] / lengths.sum() for b in blocks],
+            *around(size),
+            *around(linked),
+        ]
+    ).astype(float)
+
+
+def fit_weights(rows: np.ndarray, labels: np.ndarray, steps: int = 1500) -> np.ndarray:
     """Logistic regression by gradient steps, both labels weighing alike."""
     share = np.where(labels, 0.5 / labels.sum(), 0.5 / (~labels).sum())
     weights = np.zeros(rows.shape[1])
     for _ in range(steps):
         odds = 1 / (1 + np.exp(-(rows @ weights)))
-        weights += 4.0 * (rows.T @ (share * (labels - odds)) - 0.0005 * weights)
+        weights += 3.0 * (rows.T @ (share * (labels - odds)) - 0.0002 * weights)
     return weights
 
 
@@ -205,47 +227,68 @@ def content_side(scores: list[float], edges: list[tuple[int, int, float]]) -> li
             room[edge ^ 1] += flow
 
 
-def main_text(page: str, weights: np.ndarray) -> str:
+def label_blocks(features: np.ndarray, parents: list[int], model: PageModel) -> list[bool]:
+    """Which blocks of a page are content, by the minimum cut."""
+    scores = np.clip(features @ model.weights, -20, 20).tolist()
+    if len({score > 0 for score in scores}) < 2:
+        return [score > 0 for score in scores]
+    edges, last_under = [], {}
+    for i, parent in enumerate(parents):
+        if i:
+            edges.append((i - 1, i, model.smoothness * (1.0 if parent == parents[i - 1] else APART)))
+        if last_under.get(parent, i - 1) != i - 1:
+            edges.append((last_under[parent], i, model.smoothness))
+        last_under[parent] = i
+    return content_side(scores, edges)
+
+
+def main_text(page: str, model: PageModel) -> str:
     """Content blocks of a page, joined by empty lines."""
     blocks = read_blocks(page)
     if not blocks:
         return ""
-    scores = np.clip(np.array(block_features(blocks)) @ weights, -20, 20).tolist()
-    labels = [score > 0 for score in scores]
-    if len(set(labels)) > 1:
-        edges, last_under = [], {}
-        for i, block in enumerate(blocks):
-            if i:
-                edges.append((i - 1, i, SMOOTHNESS))
-            if block.parent in last_under:
-                edges.append((last_under[block.parent], i, SMOOTHNESS))
-            last_under[block.parent] = i
-        labels = content_side(scores, edges)
+    labels = label_blocks(block_features(blocks), [b.parent for b in blocks], model)
     return "\n\n".join(block.text for block, content in zip(blocks, labels) if content)
 
 
-def fit_page_weights(pages: DataFrame, max_pages: int = 300) -> np.ndarray:
+def fit_page_model(pages: DataFrame, max_pages: int = 300) -> PageModel:
     """Fit the block classifier on at most ``max_pages`` pages, picked by a hash of their id.
 
-    Blocks inside article or main elements, and outside menus, adverts and the
-    like, are content. Without such pages, long blocks with few links are.
+    Blocks inside article or main elements, and outside menus, adverts and the like, are content. Where the sample
+    has no such elements, long blocks with few links are.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [block_features(read_blocks(page.as_py())) for page in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array([[v for r in page for v in r] for page in rows], pa.list_(pa.float64()))], names=["features"])
+            found = [read_blocks(page.as_py()) for page in batch.column(0)]
+            found = [blocks for blocks in found if blocks]
+            columns = [
+                pa.array([block_features(blocks).ravel() for blocks in found], pa.list_(pa.float64())),
+                pa.array([[b.parent for b in blocks] for blocks in found], pa.list_(pa.int64())),
+                pa.array([[b.in_content and not b.in_boilerplate for b in blocks] for blocks in found], pa.list_(pa.bool_())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["features", "parents", "content"])
 
     sample = pages.where("html is not null").orderBy(F.xxhash64("page_id", "html")).limit(max_pages).select("html")
-    found = [row.features for row in sample.mapInArrow(run, "features array<double>").collect() if row.features]
-    rows = np.array([v for page in sorted(found) for v in page]).reshape(-1, FEATURES)
-    labels = rows[:, FEATURES - 1] > 0
+    found = sorted(map(tuple, sample.mapInArrow(run, "features array<double>, parents array<long>, content array<boolean>").collect()))
+    features = [np.array(row[0]).reshape(-1, FEATURES) for row in found]
+    rows = np.concatenate(features) if found else np.zeros((0, FEATURES))
+    labels = np.array([content for row in found for content in row[2]], bool)
+    if not labels.any():
+        labels = (rows[:, 1] > 0.9) & (rows[:, 2] < 0.3)
     if len(set(labels.tolist())) < 2:
-        return np.array([-2.0, 3.0, -4.0, 1.0, 1.0, -1.0, 2.0, -6.0, 2.0])
-    return fit_weights(rows, labels)
+        return PageModel(np.eye(FEATURES)[0], 0.0)
+    weights = fit_weights(rows, labels)
+    typical = float(np.median(np.abs(rows @ weights)))
+
+    def wrong(model: PageModel) -> int:
+        cut = [label for page, row in zip(features, found) for label in label_blocks(page, row[1], model)]
+        return int((np.array(cut) != labels).sum())
+
+    return min((PageModel(weights, part * typical) for part in STRENGTHS), key=wrong)
 
 
-def extract_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
+def extract_text(pages: DataFrame, model: PageModel) -> DataFrame:
     """(page_id, url, text, n_chars): the main text of every page, empty when there is none.
 
     A null or empty page gives an empty text; repeated rows each give a row;
@@ -254,7 +297,7 @@ def extract_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py() or "", weights) for page in batch.column(2)]
+            texts = [main_text(page.as_py() or "", model) for page in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"],

@@ -12,6 +12,7 @@ The labeller is fitted on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -114,12 +115,30 @@ def keep_documents(docs: DataFrame, model: LineCrf | None) -> DataFrame:
     return docs.mapInArrow(run, docs.schema)
 
 
+def mixed_sequences(good: list[np.ndarray], bad: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sequences of lines with their labels, in which lines of a good and of a bad document follow each other.
+
+    Every document takes part; those of the smaller group do so again and again. Every other sequence begins
+    with the bad lines, and every third has good lines on both sides of them.
+    """
+    found = []
+    for i in range(max(len(good), len(bad))):
+        parts = [(good[i % len(good)], 1), (bad[i % len(bad)], 0)]
+        parts = parts[::-1] if i % 2 else parts
+        if i % 3 == 0:
+            parts.append((good[(i + 1) % len(good)], 1))
+        found.append((np.concatenate([x for x, _ in parts]), np.concatenate([np.full(len(x), y) for x, y in parts])))
+    return found
+
+
 def fit_line_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 1000) -> LineCrf | None:
     """Fit the line labeller on labelled documents (labels: doc_id, quality 0 or 1).
 
     Takes at most ``max_documents`` labelled documents, picked by a hash of
-    their id, and of each at most as many lines as one training run. Lines
-    take their document's label. Returns None when either label is missing.
+    their id, and of each at most as many lines as half a training run. Lines
+    of good documents count as content, those of bad ones as boilerplate, and
+    the labeller learns from sequences that mix both. Returns None when
+    either label is missing.
     """
     picked = (
         labels.where("quality in (0, 1) and doc_id is not null")
@@ -133,7 +152,7 @@ def fit_line_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 100
             found = []
             for text in batch.column(1):
                 rows = [(line, line.split()) for line in (text.as_py() or "").encode().split(b"\n")]
-                found.append([v for a, b in rows if b for v in line_features(a, b)][: TRAINING_RUN * LINE_FEATURES])
+                found.append([v for a, b in rows if b for v in line_features(a, b)][: TRAINING_RUN // 2 * LINE_FEATURES])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.list_(pa.float64()))], names=["quality", "features"]
             )
@@ -144,4 +163,8 @@ def fit_line_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 100
         return None
     # The order of collected rows varies; sums over sorted rows do not.
     rows.sort(key=lambda r: (r.quality, r.features))
-    return fit([np.array(r.features).reshape(-1, LINE_FEATURES) for r in rows], [r.quality for r in rows])
+    good, bad = ([np.array(r.features).reshape(-1, LINE_FEATURES) for r in rows if r.quality == label] for label in (1, 0))
+    # Sorted documents differ gradually; a fixed shuffle pairs all kinds with each other.
+    for group in (good, bad):
+        random.Random(len(group)).shuffle(group)
+    return fit(mixed_sequences(good, bad))

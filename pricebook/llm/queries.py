@@ -10,7 +10,7 @@ from pricebook.llm.cover_dedup import remove_repeated_words
 from pricebook.llm.decontaminate import find_benchmark_passages
 from pricebook.llm.license_lookup import known_licences, scan_licences
 from pricebook.llm.line_chunks import remove_repeated_chunks
-from pricebook.llm.page_text import extract_text, fit_page_weights
+from pricebook.llm.page_text import extract_text, fit_page_model
 from pricebook.llm.quality_rules import fit_line_labels, measure_documents
 from pricebook.llm.secret_scan import example_findings, scan_secrets, train_forest
 from pricebook.llm.shingle_join import similar_documents
@@ -45,7 +45,7 @@ def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, tables_dir, "pages")
-    return extract_text(pages, fit_page_weights(pages))
+    return extract_text(pages, fit_page_model(pages))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,12 @@ their own:
 2. Inside a family the order puts rare n-grams first. Similar sets share one
    of their first n-grams, which yields the candidates. Their overlaps are
    counted fragment by fragment and summed per pair, until the sum decides.
+   A large family is dealt out in blocks: every two blocks meet in a task of
+   their own, so no task holds more than two blocks.
 
 Documents with equal sets are one class from step 1 on, represented by the
 smallest doc_id, so large groups of copies are never compared. Pairs never
-leave a task; only components do.
+leave a task; only links to the first set reached there do.
 """
 
 from __future__ import annotations
@@ -39,8 +41,12 @@ TO_LOWER = bytes.maketrans(UPPER, UPPER.lower())
 SIZE_STEP = 1.4
 # Fragments per possible difference: some spare ones, since a few stay empty.
 SPARE = 1.3
-# Documents looked at to learn which n-grams are common. The result does not depend on them, only the time.
-COMMON_SAMPLE = 3000
+# An n-gram is common if one document in so many has it. There are at most so many times the n-grams of an average document.
+COMMON_IN = 1000
+# Documents whose n-grams are counted together; what only one of them has is not common.
+COUNTED_TOGETHER = 1000
+# Sets of a family in one block.
+BLOCK_SETS = 1000
 # Parts in which the overlap of a pair is counted.
 COUNTED_PARTS = 8
 
@@ -100,17 +106,19 @@ def fragment_keys(grams: np.ndarray, common: np.ndarray, percent: int) -> np.nda
 
 
 def common_grams(texts: DataFrame, words: int) -> np.ndarray:
-    """Sorted hashes of n-grams that several of about COMMON_SAMPLE documents hold."""
+    """Sorted hashes of the n-grams that one document in COMMON_IN has, counted over all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # The smallest hashes of a long text are the same n-grams in every document.
-            grams = [shingle_set(text.as_py(), words)[:5000].view(np.int64) for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams) if grams else [], pa.int64())], names=["gram"])
-
-    every = max(1, texts.count() // COMMON_SAMPLE)
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").mapInArrow(run, "gram long")
-    found = sample.groupBy("gram").count().where("count > 2").orderBy(F.desc("count"), "gram").limit(200_000).toArrow()
+            for start in range(0, len(batch), COUNTED_TOGETHER):
+                grams = [shingle_set(text.as_py(), words) for text in batch.column(0).slice(start, COUNTED_TOGETHER)]
+                found, counts = np.unique(np.concatenate(grams), return_counts=True)
+                several = counts > 1
+                yield pa.RecordBatch.from_arrays([pa.array(found[several].view(np.int64)), pa.array(counts[several])], names=["gram", "n"])
+
+    least = max(2, texts.count() // COMMON_IN)
+    counts = texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") >= least).select("gram").toArrow()
     return np.sort(found.column("gram").to_numpy().view(np.uint64))
 
 
@@ -219,11 +227,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         table = table.sort_by("doc_id")
         ids = table.column("doc_id").to_pylist()
         first = similar_within([shingle_set(text.as_py(), words) for text in table.column("text")], percent)
-        return pa.table({"class_id": ids, "component_id": [ids[i] for i in first]})
+        linked = [(i, ids[place]) for i, place in zip(ids, first) if ids[place] != i]
+        return pa.table({"a": pa.array([a for a, _ in linked], pa.int64()), "b": pa.array([b for _, b in linked], pa.int64())})
 
     # Families grow with the corpus, so they are merged with the texts at every size, never broadcast.
-    members = texts.join(families.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id").dropDuplicates(["doc_id"])
-    components = members.groupBy("component").applyInArrow(run, "class_id long, component_id long")
+    members = texts.join(in_blocks(families).hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    met = members.withColumn("own", own).withColumn("other", other)
+    links = met.groupBy("component", F.least("own", "other"), F.greatest("own", "other")).applyInArrow(run, "a long, b long")
+    components = connected_components(links).withColumnsRenamed({"node": "class_id", "component": "component_id"})
     return classes.join(components, "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")
     )
+
+
+def in_blocks(families: DataFrame) -> DataFrame:
+    """(doc_id, component, blocks): members of families with the number of blocks that theirs is dealt out in."""
+    large = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")).where("blocks > 1")
+    return families.join(large, "component", "left").select(F.col("node").alias("doc_id"), "component", F.coalesce("blocks", F.lit(1)).cast("long").alias("blocks"))
