@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricebook.llm.byte_bpe import encode_texts, rank_file
 from pricebook.llm.decontaminate import drop_contaminated
-from pricebook.llm.line_chunks import remove_repeated_chunks
+from pricebook.llm.line_chunks import without_repeated_chunks
 from pricebook.llm.quality_rules import fit_line_labels, keep_documents
 from pricebook.llm.shingle_join import similar_documents
 from pricebook.llm.staging import staged
@@ -28,7 +28,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages of several lines that occur earlier in the corpus out of the texts."""
-    return remove_repeated_chunks(docs).select(docs.columns)
+    return without_repeated_chunks(docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
