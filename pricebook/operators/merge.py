@@ -89,12 +89,18 @@ REGISTER_KEY = ["supplier_id", "article_no", "step_code"]
 REGISTER_VALUES = ARTICLE_VALUES + ["row"]
 
 
-def record_registers(records: DataFrame) -> DataFrame:
+# What prices depend on in a step.
+TIER_INPUTS = ["price_kind", "base_price_type", "value", "min_quantity", "max_quantity"]
+
+
+def record_registers(records: DataFrame, prices_only: bool = False) -> DataFrame:
     """One register row per valid article or step record, in one schema.
 
     Key (supplier_id, article_no, step_code), step_code null for article
     records. Article records fill name, unit, list_price, purchase_price and
     raw_line; step records fill row. One scan of the lines feeds both tables.
+    With ``prices_only`` the lines' text and what steps have besides
+    TIER_INPUTS are left out, so that they are not shuffled for a price list.
     """
     f = F.col("fields")
     kind = F.col("record_type")
@@ -104,7 +110,8 @@ def record_registers(records: DataFrame) -> DataFrame:
     z = step_fields(f)
     lst = list_price(a["price_type"], a["price_value"])
     pur = purchase_price(a["price_type"], a["price_value"])
-    step_row = F.struct(*[z[c].alias(c) if c in z else F.col("line").alias(c) for c in STEP_VALUES])
+    line = F.lit("") if prices_only else F.col("line")
+    step_row = F.struct(*[z.get(c, line).alias(c) for c in (TIER_INPUTS if prices_only else STEP_VALUES)])
 
     def when_article(condition: Column, value: Column) -> Column:
         return F.when(is_article & condition, _position_struct(value))
@@ -117,7 +124,7 @@ def record_registers(records: DataFrame) -> DataFrame:
         when_article(a["unit"].isNotNull(), a["unit"]).alias("unit"),
         when_article(lst.isNotNull(), lst).alias("list_price"),
         when_article(pur.isNotNull(), pur).alias("purchase_price"),
-        when_article(F.lit(True), F.col("line")).alias("raw_line"),
+        when_article(F.lit(True), line).alias("raw_line"),
         F.when(is_step, _position_struct(step_row)).alias("row"),
     )
 

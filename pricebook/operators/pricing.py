@@ -35,7 +35,7 @@ from pricebook.operators.ladder import (
     sorted_collect,
     tier_struct,
 )
-from pricebook.operators.merge import ARTICLE_KEY, ARTICLE_VALUES, Catalog, articles_view
+from pricebook.operators.merge import ARTICLE_KEY, ARTICLE_VALUES, TIER_INPUTS, Catalog, articles_view
 
 PRICE_COLUMNS = [
     "article_no",
@@ -65,9 +65,6 @@ def as_column(value, dtype: str = "double") -> Column:
     return F.lit(value).cast(dtype)
 
 
-TIER_INPUTS = ["price_kind", "base_price_type", "value", "min_quantity", "max_quantity"]
-
-
 def priced_base(catalog: Catalog, articles: DataFrame | None = None) -> DataFrame:
     """Catalog articles with their eligible tiers, one row per article.
 

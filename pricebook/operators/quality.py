@@ -194,17 +194,3 @@ def strict_load_check(feeds: FeedTables) -> DataFrame:
             ),
         ).alias("error"),
     )
-
-
-def failed_feeds(feeds: FeedTables) -> DataFrame:
-    """Feed ids a strict load refuses: feeds with at least one malformed record."""
-    records = route_records(feed_lines_text(feeds))
-    return records.filter(is_malformed()).select("feed_id").distinct()
-
-
-def strict_feeds(feeds: FeedTables) -> FeedTables:
-    """The feeds a strict load applies: every feed with a malformed record is left out whole."""
-    bad = failed_feeds(feeds)
-    files = feeds.feed_files.join(bad, "feed_id", "left_anti")
-    lines = feeds.feed_lines.join(bad, "feed_id", "left_anti")
-    return FeedTables(files, lines)

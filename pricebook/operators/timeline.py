@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricebook.operators.ladder import BASES, LIST_BASE, PURCHASE_BASE, eligible_tiers
-from pricebook.operators.merge import ARTICLE_KEY, record_registers
+from pricebook.operators.merge import ARTICLE_KEY, TIER_INPUTS, record_registers
 from pricebook.operators.pricing import PRICE_COLUMNS, TOTAL_COLUMNS, price_rows, priced_quotes
 
 # Requests for one article that one task prices; more are dealt out to several.
@@ -35,13 +35,13 @@ CHANGE_TYPES = {"has_article": "boolean", "name": "string", "unit": "string", "l
 
 def feed_changes(records: DataFrame) -> DataFrame:
     """What each feed changes of each article: (supplier_id, article_no, issued_at, feed_id, has_article, values, steps)."""
-    registers = record_registers(records)
+    registers = record_registers(records, prices_only=True)
     at = F.coalesce("raw_line.at", "row.at")
     feed = ["issued_at", "feed_id"]
     by_record = registers.select("*", *[at[c].alias(c) for c in feed]).groupBy(*ARTICLE_KEY, "step_code", *feed).agg(
         *[F.max(c).alias(c) for c in (*VALUES, "raw_line", "row")]
     )
-    step = F.struct("step_code", *[F.col(f"row.v.{c}").alias(c) for c in ("price_kind", "base_price_type", "value", "min_quantity", "max_quantity")])
+    step = F.struct("step_code", *[F.col(f"row.v.{c}").alias(c) for c in TIER_INPUTS])
     return by_record.groupBy(*ARTICLE_KEY, *feed).agg(
         F.max(F.col("raw_line").isNotNull()).alias("has_article"),
         *[F.max(f"{c}.v").alias(c) for c in VALUES],

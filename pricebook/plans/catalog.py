@@ -31,11 +31,11 @@ def step_changes(feeds: FeedTables, dedupe: bool = False) -> DataFrame:
     return extract_price_steps(valid_records(routed_records(feeds, dedupe)))
 
 
-def feed_changes(feeds: FeedTables) -> Changes:
+def feed_changes(feeds: FeedTables, prices_only: bool = False) -> Changes:
     """Mergeable registers of every valid record from one scan; copies of a line are harmless."""
-    return Changes(record_registers(routed_records(feeds)))
+    return Changes(record_registers(routed_records(feeds), prices_only))
 
 
-def build_catalog(feeds: FeedTables) -> Catalog:
-    """The current catalog: all feeds merged in feed order."""
-    return feed_changes(feeds).merged()
+def build_catalog(feeds: FeedTables, prices_only: bool = False) -> Catalog:
+    """The current catalog: all feeds merged in feed order; with ``prices_only`` only what price lists need of it."""
+    return feed_changes(feeds, prices_only).merged()

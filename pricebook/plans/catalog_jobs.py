@@ -9,17 +9,10 @@ from pyspark.sql import functions as F
 
 from pricebook.operators import history, ladder, lookup, records, tiers
 from pricebook.operators.merge import ARTICLE_KEY, Catalog, article_registers
-from pricebook.operators.quality import strict_feeds, strict_load_check
+from pricebook.operators.quality import strict_load_check
 from pricebook.plans.catalog import article_changes, build_catalog, feed_changes, routed_records
 from pricebook.sources.feed_files import read_feed_files
-from pricebook.sources.store import (
-    CatalogStore,
-    load_catalog,
-    save_catalog,
-    saved_articles,
-    saved_price_steps,
-    write_catalog,
-)
+from pricebook.sources.store import read_articles, read_price_steps, write_catalog
 from pricebook.sources.tables import FeedTables, read_feeds, read_requests
 from pricebook.sources.workspace import new_run_folder
 
@@ -34,20 +27,21 @@ def catalog_from(spark: SparkSession, tables_dir: str) -> Catalog:
     return build_catalog(read_feeds(spark, tables_dir))
 
 
-def _saved_catalog(spark: SparkSession, tables_dir: str, target: str | None, job: str) -> CatalogStore:
-    store = CatalogStore(spark, target or new_run_folder(spark, job))
-    save_catalog(store, 1, catalog_from(spark, tables_dir))
-    return store
+def _save(feeds: FeedTables, target: str | None, job: str) -> str:
+    """Write the catalog of some feeds under a new folder, and return the folder."""
+    root = target or new_run_folder(feeds.feed_files.sparkSession, job)
+    write_catalog(build_catalog(feeds), root)
+    return root
 
 
 def merge_articles(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Current articles, one row per supplier and article number: written as a table, read back."""
-    return saved_articles(_saved_catalog(spark, tables_dir, target, "merge_articles"), 1)
+    return read_articles(spark, _save(read_feeds(spark, tables_dir), target, "merge_articles"))
 
 
 def merge_price_steps(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Current price steps, orphans included: written as a table, read back."""
-    return saved_price_steps(_saved_catalog(spark, tables_dir, target, "merge_price_steps"), 1)
+    return read_price_steps(spark, _save(read_feeds(spark, tables_dir), target, "merge_price_steps"))
 
 
 def price_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,22 +59,15 @@ def quantity_tier_price(spark: SparkSession, tables_dir: str, quantity: float =
     return ladder.quantity_tier_price(catalog_from(spark, tables_dir).steps, quantity)
 
 
-def ingest_feeds(spark: SparkSession, tables_dir: str, target: str | None = None, strict: bool = False) -> DataFrame:
-    """Load every feed: write articles, price steps and rejects, return the written articles.
+def ingest_feeds(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load every feed: write articles, price steps and rejects under a new folder, return the written articles."""
+    return load_feeds(read_feeds(spark, tables_dir), target or new_run_folder(spark, "ingest_feeds"))
 
-    With ``strict`` a feed holding any malformed record is not applied at all.
-    Tables go to a new version of the catalog store at ``target`` (a fresh
-    folder under the shared checkpoint root by default).
-    """
-    feeds = read_feeds(spark, tables_dir)
-    root = target or new_run_folder(spark, "ingest_feeds")
-    rejects = records.rejected_records(routed_records(feeds), feeds.feed_files)
-    rejects.write.mode("overwrite").parquet(f"{root}/rejects")
-    applied = strict_feeds(feeds) if strict else feeds
-    store = CatalogStore(spark, f"{root}/catalog")
-    version = (store.latest_version() or 0) + 1
-    save_catalog(store, version, build_catalog(applied))
-    return saved_articles(store, version)
+
+def load_feeds(feeds: FeedTables, root: str) -> DataFrame:
+    """Write the tables ``articles``, ``price_steps`` and ``rejects`` of some feeds, and return the articles."""
+    records.rejected_records(routed_records(feeds), feeds.feed_files).write.parquet(f"{root}/rejects")
+    return write_catalog(build_catalog(feeds), root).articles
 
 
 def load_feed_files(spark: SparkSession, register: DataFrame, target: str | None = None) -> DataFrame:
@@ -90,54 +77,45 @@ def load_feed_files(spark: SparkSession, register: DataFrame, target: str | None
     the load writes articles, price_steps, and rejects with the file and line of every malformed record.
     """
     root = target or new_run_folder(spark, "load_feed_files")
-    feeds = read_feed_files(spark, register, f"{root}/lines")
-    records.rejected_records(routed_records(feeds), feeds.feed_files).write.parquet(f"{root}/rejects")
-    write_catalog(build_catalog(feeds), root)
-    return spark.read.parquet(f"{root}/articles")
+    return load_feeds(read_feed_files(spark, register, f"{root}/lines"), root)
 
 
 def strict_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Load the feeds without any malformed record; return the written articles.
+    """Load the feeds without any malformed record under a new folder; return the written articles."""
+    return load_feeds_strictly(read_feeds(spark, tables_dir), target or new_run_folder(spark, "strict_load"))
+
+
+def load_feeds_strictly(feeds: FeedTables, root: str) -> DataFrame:
+    """Write the catalog of the feeds without any malformed record, and return its articles.
 
     Every feed is a load of its own: one with a malformed record is refused
-    whole and listed in the ``failures`` table (feed_id, first_bad_line,
-    error). Tables go under ``target``, a fresh folder by default.
+    whole and listed in the table ``failures`` (feed_id, first_bad_line, error).
     """
-    feeds = read_feeds(spark, tables_dir)
-    root = target or new_run_folder(spark, "strict_load")
+    spark = feeds.feed_files.sparkSession
     failures = strict_load_check(feeds).where("not ok").select("feed_id", "first_bad_line", "error")
     failures.write.parquet(f"{root}/failures")
     failed = spark.read.parquet(f"{root}/failures").select("feed_id")
     applied = FeedTables(*(table.join(failed, "feed_id", "left_anti") for table in (feeds.feed_files, feeds.feed_lines)))
-    store = CatalogStore(spark, f"{root}/catalog")
-    version = (store.latest_version() or 0) + 1
-    save_catalog(store, version, build_catalog(applied))
-    return saved_articles(store, version)
+    return write_catalog(build_catalog(applied), root).articles
 
 
-def catalog_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Save both merged tables as a new snapshot version and return the reopened articles."""
-    store = CatalogStore(spark, target or new_run_folder(spark, "catalog_snapshot"))
-    version = (store.latest_version() or 0) + 1
-    save_catalog(store, version, catalog_from(spark, tables_dir))
-    return saved_articles(store, version)
+def catalog_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None, version: int = 1) -> DataFrame:
+    """Save both merged tables as a snapshot version, a folder of its own, and return the reopened articles."""
+    root = f"{target or new_run_folder(spark, 'catalog_snapshot')}/version={version}"
+    return read_articles(spark, _save(read_feeds(spark, tables_dir), root, "catalog_snapshot"))
 
 
 def apply_feed(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, target: str | None = None) -> DataFrame:
     """Save a catalog of feeds received by the cut-off, then merge the later feeds into it.
 
     Saved values keep their feed positions, so a late feed issued before
-    saved ones lands where it belongs. The merged result is a new version;
-    the version being read is never overwritten.
+    saved ones lands where it belongs. The merged catalog is written beside the saved one.
     """
-    feeds = read_feeds(spark, tables_dir)
+    feeds, root = read_feeds(spark, tables_dir), target or new_run_folder(spark, "apply_feed")
     limit = F.lit(cutoff).cast("timestamp")
-    store = CatalogStore(spark, target or new_run_folder(spark, "apply_feed"))
-    save_catalog(store, 1, build_catalog(feeds.where_feeds(F.col("received_at") <= limit)))
-    saved = load_catalog(store, 1)
+    saved = write_catalog(build_catalog(feeds.where_feeds(F.col("received_at") <= limit)), f"{root}/before")
     later = feed_changes(feeds.where_feeds(F.col("received_at") > limit)).as_catalog_input()
-    save_catalog(store, 2, saved.merge(later))
-    return saved_articles(store, 2)
+    return write_catalog(saved.merge(later), f"{root}/after").articles
 
 
 STAGED_LINES_SCHEMA = "feed_id bigint, line_no bigint, raw binary, round int"
@@ -167,7 +145,6 @@ def replay_feeds_incrementally(
     ranked = feed_rounds(feeds.feed_files, feeds_per_round)
     rounds = ranked.agg(F.max("round").alias("r")).first()["r"]
     root = target or new_run_folder(spark, "replay_feeds")
-    store = CatalogStore(spark, f"{root}/catalog")
     # Lines are tagged with their round once and written partitioned by round,
     # so each round reads only its own partition instead of the whole table.
     staged = f"{root}/lines_by_round"
@@ -185,11 +162,8 @@ def replay_feeds_incrementally(
         batch = FeedTables(feeds.feed_files.join(ids, "feed_id", "left_semi"), lines)
         changes = feed_changes(batch)
         merged = changes.merged() if previous is None else previous.merge(changes.as_catalog_input())
-        save_catalog(store, number + 1, merged)
-        previous = load_catalog(store, number + 1)
-    if previous is None:
-        return feed_changes(feeds).merged().articles
-    return saved_articles(store, number + 1)
+        previous = write_catalog(merged, f"{root}/round={number}")
+    return (previous or feed_changes(feeds).merged()).articles
 
 
 def write_catalog_partitioned(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -201,9 +175,7 @@ def write_catalog_partitioned(spark: SparkSession, tables_dir: str, target: str
     """
     root = target or new_run_folder(spark, "catalog_partitioned")
     # The merged registers are saved once, so both tables come from one scan of the lines.
-    store = CatalogStore(spark, f"{root}/registers")
-    save_catalog(store, 1, catalog_from(spark, tables_dir))
-    catalog = load_catalog(store, 1)
+    catalog = write_catalog(catalog_from(spark, tables_dir), f"{root}/merged")
     for name, df in (("articles", catalog.articles), ("steps", catalog.steps)):
         (
             df.repartitionByRange(*ARTICLE_KEY)

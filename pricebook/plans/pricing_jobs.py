@@ -13,7 +13,7 @@ from pricebook.operators.merge import ARTICLE_KEY, Catalog
 from pricebook.plans.catalog import build_catalog, routed_records
 from pricebook.plans.catalog_jobs import catalog_from
 from pricebook.sources import export
-from pricebook.sources.store import CatalogStore, load_catalog, save_catalog
+from pricebook.sources.store import write_catalog
 from pricebook.sources.tables import read_feeds, read_requests
 from pricebook.sources.workspace import new_run_folder
 
@@ -46,6 +46,11 @@ DOCUMENT_SCHEMA = T.StructType(
 )
 
 
+def _prices_from(spark: SparkSession, tables_dir: str) -> Catalog:
+    """The current catalog as far as prices need it."""
+    return build_catalog(read_feeds(spark, tables_dir), prices_only=True)
+
+
 def price_list(
     spark: SparkSession,
     tables_dir: str,
@@ -55,27 +60,26 @@ def price_list(
     limit: int | None = None,
 ) -> DataFrame:
     """Priced catalog at an overhead and quantity; optionally one article or the first N."""
-    return pricing.price_list(catalog_from(spark, tables_dir), overhead, quantity, article_no, limit)
+    return pricing.price_list(_prices_from(spark, tables_dir), overhead, quantity, article_no, limit)
 
 
 def select_article(
     spark: SparkSession, tables_dir: str, article_no: str = "MZ-CU-0001", overhead=0.0, quantity=None
 ) -> DataFrame:
     """Price rows of one exact article number, one per supplier having it."""
-    return pricing.price_list(catalog_from(spark, tables_dir), overhead, quantity, article_no)
+    return pricing.price_list(_prices_from(spark, tables_dir), overhead, quantity, article_no)
 
 
 def price_feed(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load all feeds into saved tables and price every article at zero overhead, no quantity."""
-    store = CatalogStore(spark, target or new_run_folder(spark, "price_feed"))
-    save_catalog(store, 1, build_catalog(read_feeds(spark, tables_dir)))
-    return pricing.price_list(load_catalog(store, 1), 0.0, None)
+    saved = write_catalog(build_catalog(read_feeds(spark, tables_dir)), target or new_run_folder(spark, "price_feed"))
+    return pricing.price_list(saved, 0.0, None)
 
 
 def quote_requests(spark: SparkSession, tables_dir: str, overhead=12.5) -> DataFrame:
     """Every distinct request priced at its own quantity; unknown articles flagged."""
     return pricing.quote_requests(
-        catalog_from(spark, tables_dir), read_requests(spark, tables_dir), overhead
+        _prices_from(spark, tables_dir), read_requests(spark, tables_dir), overhead
     )
 
 
@@ -91,7 +95,7 @@ def price_list_by_feed(spark: SparkSession, tables_dir: str, overhead=12.5, quan
 
 def cheaper_order_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests for which buying more, up to a later price step, costs less in total."""
-    return pricing.cheaper_order_quantities(catalog_from(spark, tables_dir), read_requests(spark, tables_dir))
+    return pricing.cheaper_order_quantities(_prices_from(spark, tables_dir), read_requests(spark, tables_dir))
 
 
 def _measures(catalog: Catalog, overhead, quantity, digits=DEFAULT_DIGITS) -> DataFrame:
@@ -100,7 +104,7 @@ def _measures(catalog: Catalog, overhead, quantity, digits=DEFAULT_DIGITS) -> Da
 
 def resolve_prices(spark: SparkSession, tables_dir: str, quantity=None) -> DataFrame:
     """Resolved list and purchase price of each article at a quantity."""
-    base = pricing.priced_base(catalog_from(spark, tables_dir))
+    base = pricing.priced_base(_prices_from(spark, tables_dir))
     return pricing.resolve_prices(base, pricing.as_column(quantity)).select(
         *ARTICLE_KEY, "list_price", "purchase_price"
     )
@@ -108,42 +112,42 @@ def resolve_prices(spark: SparkSession, tables_dir: str, quantity=None) -> DataF
 
 def supplier_discount(spark: SparkSession, tables_dir: str, quantity=None) -> DataFrame:
     """Supplier discount in percent between resolved list and purchase price."""
-    return _measures(catalog_from(spark, tables_dir), 0.0, quantity).select(
+    return _measures(_prices_from(spark, tables_dir), 0.0, quantity).select(
         *ARTICLE_KEY, "list_price", "purchase_price", "supplier_discount_pct"
     )
 
 
 def calculated_purchase(spark: SparkSession, tables_dir: str, overhead=0.0, quantity=None) -> DataFrame:
     """Purchase price with the overhead added."""
-    return _measures(catalog_from(spark, tables_dir), overhead, quantity).select(
+    return _measures(_prices_from(spark, tables_dir), overhead, quantity).select(
         *ARTICLE_KEY, "purchase_price", "overhead_pct", "calculated_purchase_price"
     )
 
 
 def sale_price(spark: SparkSession, tables_dir: str, overhead=0.0, quantity=None) -> DataFrame:
     """Sale price: list price, else calculated purchase price."""
-    return _measures(catalog_from(spark, tables_dir), overhead, quantity).select(
+    return _measures(_prices_from(spark, tables_dir), overhead, quantity).select(
         *ARTICLE_KEY, "list_price", "calculated_purchase_price", "sale_price"
     )
 
 
 def markup(spark: SparkSession, tables_dir: str, overhead=0.0, quantity=None) -> DataFrame:
     """Markup of the sale price over the rounded calculated purchase price."""
-    return _measures(catalog_from(spark, tables_dir), overhead, quantity).select(
+    return _measures(_prices_from(spark, tables_dir), overhead, quantity).select(
         *ARTICLE_KEY, "sale_price", "calculated_purchase_price", "markup_pct"
     )
 
 
 def line_totals(spark: SparkSession, tables_dir: str, overhead=0.0, quantity=20.0) -> DataFrame:
     """Rounded totals of the four prices at a positive quantity."""
-    return _measures(catalog_from(spark, tables_dir), overhead, quantity).select(
+    return _measures(_prices_from(spark, tables_dir), overhead, quantity).select(
         *ARTICLE_KEY, *pricing.TOTAL_COLUMNS
     )
 
 
 def round_prices(spark: SparkSession, tables_dir: str, digits=2, overhead=12.5, quantity=20.0) -> DataFrame:
     """The price list with every rounded column rounded to ``digits``; invalid digits give no rows."""
-    catalog = catalog_from(spark, tables_dir)
+    catalog = _prices_from(spark, tables_dir)
     try:
         d = validate_digits(digits)
     except ValueError:
@@ -153,7 +157,7 @@ def round_prices(spark: SparkSession, tables_dir: str, digits=2, overhead=12.5,
 
 def negative_markup_articles(spark: SparkSession, tables_dir: str, overhead=12.5, quantity=20.0) -> DataFrame:
     """Articles selling below their calculated purchase price."""
-    priced = pricing.price_list(catalog_from(spark, tables_dir), overhead, quantity)
+    priced = pricing.price_list(_prices_from(spark, tables_dir), overhead, quantity)
     return priced.filter(F.col("markup_pct") < 0).select(
         *ARTICLE_KEY, "list_price", "calculated_purchase_price", "sale_price", "markup_pct"
     )
@@ -161,7 +165,7 @@ def negative_markup_articles(spark: SparkSession, tables_dir: str, overhead=12.5
 
 def price_resolution_source(spark: SparkSession, tables_dir: str, quantity=20.0) -> DataFrame:
     """Per article and side: which source gave the price (tier, article, entry, none)."""
-    base = pricing.priced_base(catalog_from(spark, tables_dir))
+    base = pricing.priced_base(_prices_from(spark, tables_dir))
     q = F.coalesce(pricing.as_column(quantity), F.lit(1.0))
 
     def side(name: str, tiers: str, price: str) -> Column:
@@ -193,7 +197,7 @@ def price_list_quantity_grid(
 ) -> DataFrame:
     """Every article priced at each quantity break; rows = articles x distinct breaks."""
     breaks = sorted({float(q) for q in quantities})
-    base = pricing.priced_base(catalog_from(spark, tables_dir))
+    base = pricing.priced_base(_prices_from(spark, tables_dir))
     grid = base.withColumn("grid_quantity", F.explode(F.array(*[F.lit(q) for q in breaks])))
     priced = pricing.price_rows(grid, overhead, F.col("grid_quantity"))
     return priced.select(*pricing.PRICE_LIST_COLUMNS)
@@ -231,7 +235,7 @@ def sample_price_list(
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    priced = pricing.price_list(catalog_from(spark, tables_dir), overhead, quantity)
+    priced = pricing.price_list(_prices_from(spark, tables_dir), overhead, quantity)
     key = F.xxhash64(F.lit(seed), F.col("supplier_id"), F.col("article_no"))
     unit_value = F.pmod(key, F.lit(1_000_000)).cast("double") / F.lit(1_000_000.0)
     return priced.withColumn("sample_key", unit_value).filter(F.col("sample_key") < F.lit(fraction))
@@ -239,7 +243,7 @@ def sample_price_list(
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per supplier: approximate quartiles and 99th percentile of sale prices."""
-    prices = pricing.price_list(catalog_from(spark, tables_dir), 0.0, None)
+    prices = pricing.price_list(_prices_from(spark, tables_dir), 0.0, None)
     return approx.approx_price_quantiles(prices)
 
 
@@ -260,7 +264,7 @@ def export_price_list_csv(
     quantity is positive. Rows are written in (supplier_id, article_no) order.
     """
     path = target or new_run_folder(spark, "price_list_csv")
-    priced = pricing.price_list(catalog_from(spark, tables_dir), overhead, quantity, article_no, limit)
+    priced = pricing.price_list(_prices_from(spark, tables_dir), overhead, quantity, article_no, limit)
     with_totals = quantity is not None and float(quantity) > 0
     columns = ["supplier_id"] + pricing.PRICE_COLUMNS + (pricing.TOTAL_COLUMNS if with_totals else [])
     export.write_csv(priced.select(*columns).orderBy(*ARTICLE_KEY), path, encoding, one_file)
@@ -296,7 +300,7 @@ def export_price_list_file(
     Columns and format are those of :func:`export_price_list_csv`; row_no is the place of a record in the file.
     """
     path = path or f"{new_run_folder(spark, 'price_list_file')}/price_list.csv"
-    priced = pricing.price_list(catalog_from(spark, tables_dir), overhead, quantity, article_no, limit)
+    priced = pricing.price_list(_prices_from(spark, tables_dir), overhead, quantity, article_no, limit)
     with_totals = quantity is not None and float(quantity) > 0
     columns = ["supplier_id"] + pricing.PRICE_COLUMNS + (pricing.TOTAL_COLUMNS if with_totals else [])
     export.write_csv_file(priced.select(*columns), ARTICLE_KEY, path, encoding)

@@ -1,13 +1,14 @@
-"""Streaming ingest of feed lines into the saved catalog.
+"""Streaming ingest of feed lines into the current catalog.
 
-Feed lines arrive as a stream (any batch split, any arrival order); the feed
-register is a static table. Every micro-batch is parsed and merged within
-itself, then written to the catalog store as a delta version numbered by the
-batch id and committed; every ``compact_every`` batches the current catalog
-is rewritten as a new base. Because registers carry feed positions, a late
-line of an earlier feed never overrides a later feed's value, and a batch
-replayed after a restart changes nothing. Progress lives in the streaming
-checkpoint; a batch whose version is already committed is skipped.
+Feed lines arrive as a stream, in any order and split into any batches; the
+feed register is a static table. The latest value of every article and step is
+a streaming aggregation, so Spark keeps it in its state store and takes care of
+progress and restarts. Each micro-batch gives the registers that it changed,
+with all their latest values, which are written to the batch's own folder; a
+batch that is run again after a restart replaces what it wrote.
+
+Registers carry feed positions, so a late line of an earlier feed never
+overrides a later feed's value.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricebook.operators.merge import Catalog
+from pricebook.operators.merge import Catalog, merge_registers
 from pricebook.plans.catalog import feed_changes
-from pricebook.sources.store import BASE, DELTA, CatalogStore, load_catalog, save_catalog
 from pricebook.sources.tables import FeedTables
 
 FEED_LINES_SCHEMA = "feed_id bigint, line_no bigint, raw binary"
@@ -32,39 +32,26 @@ def read_feed_line_stream(spark: SparkSession, source: str, files_per_batch: int
 
 
 class FeedIngest:
-    """Upserts streamed feed lines into a versioned catalog store."""
+    """Keeps a catalog under a folder up to date from streamed feed lines."""
 
-    def __init__(self, feed_files: DataFrame, store: CatalogStore, compact_every: int = 10):
+    def __init__(self, feed_files: DataFrame, root: str):
         self.feed_files = feed_files
-        self.store = store
-        self.compact_every = max(1, compact_every)
-
-    def batch_catalog(self, lines: DataFrame) -> Catalog:
-        """Registers of one batch of lines, merged within the batch."""
-        return feed_changes(FeedTables(self.feed_files, lines)).merged()
+        self.root = root.rstrip("/")
 
-    def process_batch(self, lines: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if self.store.is_committed(version):
-            return
-        self.save_delta(self.batch_catalog(lines), version)
+    @property
+    def registers(self) -> str:
+        return f"{self.root}/registers"
 
-    def save_delta(self, delta: Catalog, version: int) -> None:
-        """Write one batch's merged registers as a delta, or compact into a new base."""
-        if version % self.compact_every == 0:
-            current = load_catalog(self.store)
-            merged = delta if current is None else current.merge(delta)
-            save_catalog(self.store, version, merged, BASE)
-        else:
-            save_catalog(self.store, version, delta, DELTA)
+    def process_batch(self, changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{self.registers}/batch={batch_id}")
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = lines.writeStream.foreachBatch(self.process_batch).option(
-            "checkpointLocation", checkpoint
-        )
+        latest = feed_changes(FeedTables(self.feed_files, lines)).merged().state
+        writer = latest.writeStream.outputMode("update").foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
-    def current(self) -> Catalog | None:
-        return load_catalog(self.store)
+    def current(self) -> Catalog:
+        """The catalog after all batches so far; there must have been one."""
+        return Catalog(merge_registers(self.feed_files.sparkSession.read.parquet(self.registers)))

@@ -1,103 +1,40 @@
-"""Streaming price-change feed: re-price the articles each batch touches.
+"""Streaming price changes: every article whose price row a batch of feed lines changed.
 
-Per micro-batch of feed lines: the batch's registers are merged into the
-catalog state of the touched articles only, those articles are re-priced
-(overhead 0, no quantity), rows that differ from the current price table are
-written as that batch's changes, and the new rows are upserted into the
-current price table. The price table is an upsert log: each batch writes
-only its rows tagged with the version, the current table keeps the highest
-version per article, and every ``compact_every`` batches it is rewritten
-whole. All steps are idempotent, so a replayed batch writes the same result.
+After each micro-batch the articles it touched are priced as they were before
+and as they are now (overhead 0, no quantity). Rows that differ are written to
+the batch's own folder; the latest row of each article is its current price.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from pricebook.operators.merge import ARTICLE_KEY, Catalog
+from pricebook.operators.merge import ARTICLE_KEY, Catalog, merge_registers
 from pricebook.operators.pricing import PRICE_LIST_COLUMNS, price_list
-from pricebook.sources.store import BASE, DELTA, CatalogStore, load_catalog
 from pricebook.streaming.ingest import FeedIngest
 
 
-def current_prices(store: CatalogStore) -> DataFrame | None:
-    """Current price table: the highest-version row of each article in the upsert log."""
-    versions = store.current_versions()
-    if not versions:
-        return None
-    rows = None
-    for v in versions:
-        part = store.read_version(v)["prices"]
-        rows = part if rows is None else rows.unionByName(part)
-    values = [c for c in PRICE_LIST_COLUMNS if c not in ARTICLE_KEY]
-    latest = rows.groupBy(*ARTICLE_KEY).agg(
-        F.max(F.struct(F.col("version"), F.struct(*values).alias("row"))).alias("last")
-    )
-    return latest.select(*ARTICLE_KEY, "last.row.*").select(*PRICE_LIST_COLUMNS)
+class PriceChangeFeed(FeedIngest):
+    """Keeps a catalog and its price changes from streamed feed lines."""
 
-
-class PriceChangeFeed:
-    """Keeps a current price list up to date from streamed feed lines."""
-
-    def __init__(
-        self, feed_files: DataFrame, catalog_store: CatalogStore, price_store: CatalogStore, compact_every: int = 10
-    ):
-        self.ingest = FeedIngest(feed_files, catalog_store, compact_every)
-        self.catalog_store = catalog_store
-        self.price_store = price_store
-        self.compact_every = max(1, compact_every)
-
-    def process_batch(self, lines: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        # The batch's merged registers feed both the re-pricing and the
-        # catalog delta; they are kept for the duration of the batch.
-        delta = Catalog(self.ingest.batch_catalog(lines).state.persist())
-        try:
-            if not self.price_store.is_committed(version):
-                self._reprice(delta, version)
-            if not self.catalog_store.is_committed(version):
-                self.ingest.save_delta(delta, version)
-        finally:
-            delta.state.unpersist()
-
-    def _reprice(self, delta: Catalog, version: int) -> None:
-        keys = delta.keys()
-        saved = load_catalog(self.catalog_store)
-        touched = delta if saved is None else saved.restricted(keys).merge(delta)
-        fresh = price_list(touched, 0.0, None)
-        old = current_prices(self.price_store)
-        if old is None:
-            changed = fresh
-        else:
-            values = [c for c in PRICE_LIST_COLUMNS if c not in ARTICLE_KEY]
-            previous = old.join(keys, ARTICLE_KEY, "left_semi").select(
-                *ARTICLE_KEY, F.struct(*values).alias("old_row")
-            )
-            same = F.col("old_row").eqNullSafe(F.struct(*[F.col(c) for c in values]))
-            changed = fresh.join(previous, ARTICLE_KEY, "left").filter(~same).select(*PRICE_LIST_COLUMNS)
-        changes_path = f"{self.price_store.root}/changes/batch_id={version - 1}"
-        changed.write.mode("overwrite").parquet(changes_path)
-        tagged = fresh.withColumn("version", F.lit(version).cast("bigint"))
-        if version % self.compact_every == 0 and old is not None:
-            whole = old.join(keys, ARTICLE_KEY, "left_anti").withColumn(
-                "version", F.lit(version).cast("bigint")
-            )
-            self.price_store.write_version(version, {"prices": whole.unionByName(tagged)}, BASE)
-        else:
-            self.price_store.write_version(version, {"prices": tagged}, DELTA)
-
-    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = lines.writeStream.foreachBatch(self.process_batch).option(
-            "checkpointLocation", checkpoint
+    def process_batch(self, changed: DataFrame, batch_id: int) -> None:
+        super().process_batch(changed, batch_id)
+        registers = changed.sparkSession.read.parquet(self.registers)
+        touched = registers.where(F.col("batch") == batch_id).select(*ARTICLE_KEY).distinct()
+        of_touched = registers.join(touched, ARTICLE_KEY, "left_semi")
+        before, now = (
+            price_list(Catalog(merge_registers(of_touched.where(batches))), 0.0, None)
+            for batches in (F.col("batch") < batch_id, F.col("batch") <= batch_id)
         )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+        now.exceptAll(before).write.mode("overwrite").parquet(f"{self.root}/price_changes/batch={batch_id}")
 
-    def current(self) -> DataFrame | None:
-        return current_prices(self.price_store)
+    def changes(self) -> DataFrame:
+        """All changed price rows, with the batch that changed them."""
+        return self.feed_files.sparkSession.read.parquet(f"{self.root}/price_changes")
 
-    def changes(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.price_store.root}/changes")
+    def current_prices(self) -> DataFrame:
+        """The current price list: the latest row of each article."""
+        values = F.struct(*[c for c in PRICE_LIST_COLUMNS if c not in ARTICLE_KEY])
+        latest = self.changes().groupBy(*ARTICLE_KEY).agg(F.max_by(values, "batch").alias("row"))
+        return latest.select(*ARTICLE_KEY, "row.*").select(*PRICE_LIST_COLUMNS)

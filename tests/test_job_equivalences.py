@@ -51,6 +51,20 @@ def test_apply_feed_cutoff_does_not_matter(spark, tables, cutoff):
     assert rows(catalog_jobs.apply_feed(spark, tables, at)) == rows(catalog_jobs.merge_articles(spark, tables))
 
 
+def test_saved_steps_and_rejects(spark, tables, tmp_path):
+    steps = rows(catalog_jobs.merge_price_steps(spark, tables))
+    catalog_jobs.apply_feed(spark, tables, target=str(tmp_path / "applied"))
+    catalog_jobs.replay_feeds_incrementally(spark, tables, 40, str(tmp_path / "replayed"))
+    catalog_jobs.ingest_feeds(spark, tables, str(tmp_path / "loaded"))
+    last = max(int(folder.name[6:]) for folder in (tmp_path / "replayed").glob("round=*"))
+    for folder in ("applied/after", f"replayed/round={last}", "loaded"):
+        assert rows(spark.read.parquet(str(tmp_path / folder / "price_steps"))) == steps
+    files, lines = plain_model.load(tables)
+    short = {(f, n) for _, _, f, n, text in plain_model.decoded_lines(files, lines) if len(text.split(";")) < {"A": 3, "Z": 6}.get(text[:1], 0)}
+    rejects = spark.read.parquet(str(tmp_path / "loaded/rejects")).collect()
+    assert {(r.feed_id, r.line_no) for r in rejects} == short and len(rejects) == len(short)
+
+
 def test_price_feed_equals_price_list_at_zero(spark, tables):
     expected = pricing_jobs.price_list(spark, tables, 0.0, None)
     assert rows(pricing_jobs.price_feed(spark, tables)) == rows(expected)

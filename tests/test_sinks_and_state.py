@@ -5,11 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pricebook.operators.merge import Catalog
 from pricebook.operators.pricing import price_list
 from pricebook.plans.catalog import build_catalog, feed_changes
+from pricebook.plans.catalog_jobs import load_feeds_strictly
 from pricebook.sources import export
-from pricebook.sources.store import CatalogStore, load_catalog, save_catalog
+from pricebook.sources.store import read_catalog, write_catalog
 from pricebook.sources.workspace import new_run_folder
 from tests.helpers import feed_tables
 
@@ -135,9 +135,9 @@ def test_late_feed_merges_in_feed_order(spark):
     feeds = feed_tables(spark, SPLIT_FEEDS)
     whole = build_catalog(feeds)
     first = build_catalog(feeds.where_feeds(F.col("feed_id") == 10))
-    store = CatalogStore(spark, new_run_folder(spark, "test_store"))
-    save_catalog(store, 1, first)
-    saved = load_catalog(store, 1)
+    folder = new_run_folder(spark, "test_store")
+    write_catalog(first, folder)
+    saved = read_catalog(spark, folder)
     later = feed_changes(feeds.where_feeds(F.col("feed_id") == 11)).as_catalog_input()
     merged = saved.merge(later)
     assert _sorted_rows(merged.articles) == _sorted_rows(whole.articles)
@@ -153,20 +153,18 @@ def test_reapplying_changes_changes_nothing(spark):
     assert _sorted_rows(again.articles) == _sorted_rows(whole.articles)
 
 
-def test_deltas_merge_to_the_same_catalog(spark):
+def test_saved_parts_merge_to_the_same_catalog(spark):
     feeds = feed_tables(spark, SPLIT_FEEDS)
-    store = CatalogStore(spark, new_run_folder(spark, "test_deltas"))
-    for version, fid in ((1, 11), (2, 10)):
-        part = feed_changes(feeds.where_feeds(F.col("feed_id") == fid)).merged()
-        save_catalog(store, version, part, "delta")
-    current = load_catalog(store)
-    assert isinstance(current, Catalog)
-    assert _sorted_rows(current.articles) == _sorted_rows(build_catalog(feeds).articles)
+    later, earlier = (
+        write_catalog(feed_changes(feeds.where_feeds(F.col("feed_id") == fid)).merged(), new_run_folder(spark, "test_parts"))
+        for fid in (11, 10)
+    )
+    current, whole = later.merge(earlier), build_catalog(feeds)
+    assert _sorted_rows(current.articles) == _sorted_rows(whole.articles)
+    assert sorted(map(tuple, current.steps.collect())) == sorted(map(tuple, whole.steps.collect()))
 
 
 def test_strict_load_leaves_failed_feeds_out(spark):
-    from pricebook.operators.quality import strict_feeds
-
     # The second feed holds a too-short record, so a strict load applies none of its lines.
     feeds = feed_tables(
         spark,
@@ -175,7 +173,9 @@ def test_strict_load_leaves_failed_feeds_out(spark):
             {"feed_id": 51, "lines": ["A;N;S1;Changed;;PCS;1;1;99", "A;N", "A;N;S2;New;;PCS;1;1;5"]},
         ],
     )
-    strict = build_catalog(strict_feeds(feeds)).articles.collect()
+    folder = new_run_folder(spark, "test_strict")
+    strict = load_feeds_strictly(feeds, folder).collect()
+    assert [(r.feed_id, r.first_bad_line) for r in spark.read.parquet(f"{folder}/failures").collect()] == [(51, 2)]
     assert [(r.article_no, r.name, r.list_price) for r in strict] == [("S1", "Kept", 10.0)]
     lenient = {r.article_no: r.name for r in build_catalog(feeds).articles.collect()}
     assert lenient == {"S1": "Changed", "S2": "New"}
