@@ -3,14 +3,15 @@
 Documents are cut into windows as long as the benchmark items. Each window gets
 a 64-bit SimHash of its weighted five-word shingles. The fingerprint is split
 into RADIUS + 1 blocks: two fingerprints within RADIUS bits of each other agree
-on at least one whole block, so looking up every block finds all item
-fingerprints within the radius. The weighted shingle similarity of each
-candidate is then computed exactly and decides.
-
-Items are handled in blocks of bounded size. A block's shingles and fingerprints
-are broadcast, each document is scanned where it lies, and nothing but matches
-leaves a task. Windows that share no shingle with any item have similarity zero
-and are not fingerprinted.
+on at least one whole block, so looking up every block finds all fingerprints
+within the radius among the items of the window's length. The weighted shingle
+similarity of each candidate is then computed exactly and decides.
+
+A shingle weighs less the more items of the whole benchmark have it. Items are
+handled in blocks of bounded size, one after the other. A block's shingles and
+fingerprints are broadcast, each document is scanned where it lies, and nothing
+but matches leaves a task. Windows that share no shingle with any item have
+similarity zero and are not fingerprinted.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm.text_hashes import mixed
+from pricebook.llm.staging import staged
+from pricebook.llm.text_hashes import mixed, run_hashes, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -55,6 +56,11 @@ def shingle_codes(word_ids: np.ndarray) -> np.ndarray:
     return codes
 
 
+def content_hashes(words: list[bytes]) -> np.ndarray:
+    """A hash of each run of SHINGLE words that is the same in every task and block."""
+    return run_hashes(word_hashes(np.frombuffer(b" ".join(words), np.uint8)), SHINGLE).view(np.int64)
+
+
 def fingerprints(codes: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
     """SimHash of every window of ``size`` consecutive shingles."""
     votes = np.where((codes[:, None] >> BITS) & np.uint64(1), weights[:, None], -weights[:, None])
@@ -72,12 +78,17 @@ def fingerprint_blocks(prints: np.ndarray) -> np.ndarray:
 class ItemBlock:
     """Shingles and fingerprints of some benchmark items, ready to search documents for them."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        split = [(item_id, words_of(text)) for item_id, text in items]
-        split = [(item_id, words) for item_id, words in split if len(words) >= SHINGLE]
-        self.ids = [item_id for item_id, _ in split]
-        self.vocabulary = {w: i for i, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
-        self.codes = [shingle_codes(self.word_ids(words)) for _, words in split]
+    def __init__(self, items: list[tuple[int, str, dict[int, int]]]):
+        """``items``: id, text, and in how many items of the benchmark those of its shingles are that several have."""
+        split = [(item_id, words_of(text), shared) for item_id, text, shared in items]
+        split = [(item_id, words, shared) for item_id, words, shared in split if len(words) >= SHINGLE]
+        self.ids = [item_id for item_id, *_ in split]
+        self.vocabulary = {w: i for i, w in enumerate(sorted({w for _, words, _ in split for w in words}), 1)}
+        self.codes = [shingle_codes(self.word_ids(words)) for _, words, _ in split]
+        counts = {}
+        for codes, (_, words, shared) in zip(self.codes, split):
+            if shared:
+                counts |= {code: shared.get(gram, 1) for code, gram in zip(codes.tolist(), content_hashes(words).tolist())}
         self.sizes = np.array([len(codes) for codes in self.codes], np.int64)
         items_with = defaultdict(set)
         for item, codes in enumerate(self.codes):
@@ -86,7 +97,7 @@ class ItemBlock:
         self.items_with = dict(items_with)
         self.known = np.array(sorted(items_with), np.uint64)
         # A shingle of many items (a template's words) tells less than one of a single item.
-        self.rarity = np.array([1 / (1 + np.log(len(items_with[code]))) for code in self.known.tolist()])
+        self.rarity = np.array([1 / (1 + np.log(counts.get(code, 1))) for code in self.known.tolist()])
         self.marks = np.zeros(1 << 20, bool)
         self.marks[self.known & np.uint64(0xFFFFF)] = True
         self.prints = np.array(
@@ -96,7 +107,7 @@ class ItemBlock:
         if len(self.prints):
             for item, blocks in enumerate(fingerprint_blocks(self.prints).tolist()):
                 for table, value in zip(self.by_block, blocks):
-                    table[value].append(item)
+                    table[int(self.sizes[item]), value].append(item)
 
     def word_ids(self, words: list[bytes]) -> np.ndarray:
         """Vocabulary numbers; 0 for words of no item."""
@@ -134,8 +145,8 @@ class ItemBlock:
     def near(self, prints: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         """(window, item) of all items of ``size`` shingles whose fingerprints lie within the radius."""
         for window, blocks in enumerate(fingerprint_blocks(prints).tolist()):
-            found = {item for table, value in zip(self.by_block, blocks) for item in table.get(value, ())}
-            items = np.array([item for item in found if self.sizes[item] == size], np.int64)
+            found = {item for table, value in zip(self.by_block, blocks) for item in table.get((size, value), ())}
+            items = np.array(sorted(found), np.int64)
             if len(items):
                 apart = np.bitwise_count(self.prints[items] ^ prints[window])
                 yield from ((window, int(item)) for item in items[apart <= RADIUS])
@@ -178,17 +189,32 @@ def regions(places: list[int], size: int, n: int) -> Iterator[tuple[int, int]]:
             start = i
 
 
-def item_blocks(benchmark: DataFrame) -> list[ItemBlock]:
-    """The benchmark (item_id, text) in blocks of at most BLOCK_CHARS characters, or of one longer item."""
-    blocks: list[list[tuple[int, str]]] = [[]]
-    room = BLOCK_CHARS
-    for row in benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator():
-        if blocks[-1] and len(row.text) > room:
-            blocks.append([])
-            room = BLOCK_CHARS
-        blocks[-1].append((row.item_id, row.text))
+def with_shared_shingles(items: DataFrame) -> DataFrame:
+    """Items (item_id, text) with ``shared``: (gram, n) of their shingles that n > 1 items have, counted over all items."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = [np.unique(content_hashes(words_of(text.as_py()))) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(grams, pa.list_(pa.int64()))], names=["item_id", "text", "grams"])
+
+    grams = items.mapInArrow(run, "item_id long, text string, grams array<long>").select("item_id", "text", F.explode("grams").alias("gram"))
+    several = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    shared = grams.join(several, "gram").groupBy("item_id", "text").agg(F.collect_list(F.struct("gram", "n")).alias("shared"))
+    return items.join(shared, ["item_id", "text"], "left")
+
+
+def item_blocks(benchmark: DataFrame) -> Iterator[ItemBlock]:
+    """The benchmark (item_id, text) in blocks of at most BLOCK_CHARS characters, or of one longer item, built one by one."""
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
+    block, room = [], BLOCK_CHARS
+    for row in staged(with_shared_shingles(items), "benchmark-items").orderBy("item_id", "text").toLocalIterator():
+        if block and len(row.text) > room:
+            yield ItemBlock(block)
+            block, room = [], BLOCK_CHARS
+        block.append((row.item_id, row.text, {gram: n for gram, n in row.shared or ()}))
         room -= len(row.text)
-    return [ItemBlock(block) for block in blocks if block]
+    if block:
+        yield ItemBlock(block)
 
 
 def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -212,8 +238,12 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
 
         return docs.select("doc_id", "text").mapInArrow(run, schema)
 
-    found = [search(spark.sparkContext.broadcast(block)) for block in item_blocks(benchmark)]
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
+    found = spark.createDataFrame([], schema)
+    for block in item_blocks(benchmark):
+        sent = spark.sparkContext.broadcast(block)
+        found = found.union(staged(search(sent), "benchmark-passages"))
+        sent.destroy()
+    return found
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -227,4 +257,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
 
         return docs.mapInArrow(run, docs.schema)
 
-    return reduce(clean, [spark.sparkContext.broadcast(block) for block in item_blocks(benchmark)], docs)
+    for block in item_blocks(benchmark):
+        sent = spark.sparkContext.broadcast(block)
+        docs = staged(clean(docs, sent), "clean-documents")
+        sent.destroy()
+    return docs

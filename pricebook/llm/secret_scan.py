@@ -2,11 +2,13 @@
 
 Every run of 16 or more key characters that holds a digit is a candidate, and
 so is every value assigned to a telling name such as password or token, however
-short and whatever signs it holds. Most are no secrets: identifiers, checksums,
-file names, numbers, placeholders, code. Each candidate is described by its
-length, its changes between kinds of characters, how much of it dictionary
-words cover, whether it is part of a path, and the words beside it; a random
-forest trained on labelled findings decides.
+short and whatever signs it holds, the password in a URL, and what lies between
+the lines that begin and end a key. Most are no secrets: identifiers, checksums,
+file names, numbers, placeholders, code, public keys. Each candidate is
+described by its length, its changes between kinds of characters, how much of
+it dictionary words cover, whether it is part of a path, the prefix that a
+service gives its tokens, and the words beside it; a random forest trained on
+labelled findings decides.
 """
 
 from __future__ import annotations
@@ -30,16 +32,21 @@ ASSIGNED = re.compile(
     re.I,
 )
 DIGIT = re.compile(r"\d")
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]+-----\s+(\S[^-]*?)\s*-----END ")
+URL_PASSWORD = re.compile(r"[a-z][a-z0-9+.\-]*://[^\s:/@]*:([^\s/@]+)@", re.I)
+# Prefixes by which public services mark their secret tokens.
+SERVICE_PREFIX = re.compile(r"(?:ghp_|gho_|ghs_|github_pat_|glpat-|xox[abprs]-|AKIA|ASIA|AIza|sk_live_|rk_live_|SG\.|npm_|pypi-|hf_|dop_v1_|shpat_)")
 LETTERS = re.compile(r"[A-Za-z]{4,}")
 SECRET_WORD = re.compile(r"(secret|token|passw|pwd|api_?-?key|access_?-?key|private|credential|auth|bearer|key\W{1,6}$)", re.I)
 HARMLESS_WORD = re.compile(r"(sha\d*|md5|digest|checksum|commit|hash|uuid|guid|id|ref|version|isbn|phone|etag|revision)\W*$", re.I)
 BESIDE = 24
-FEATURES = "length, entropy, digits, capitals, changes, words, path, assigned, quoted, secret word, harmless word, signs, brackets"
+FEATURES = "length, entropy, digits, capitals, changes, words, path, assigned, quoted, secret word, harmless word, signs, brackets, service prefix, private key, url password"
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of every candidate, in order; a run inside an assigned value without blanks is part of that value."""
-    spans, entire = set(), []
+    spans = {match.span(1) for pattern in (KEY_BLOCK, URL_PASSWORD) for match in pattern.finditer(text)}
+    entire = list(spans)
     for match in ASSIGNED.finditer(text):
         start, end = match.span(match.lastindex)
         if match.lastindex == 3:  # without quotes, what follows the value may touch it
@@ -50,6 +57,7 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
             spans.add((start, end))
             if not re.search(r"\s", text[start:end]):
                 entire.append((start, end))
+    entire.sort()
     place = 0
     for match in CANDIDATE.finditer(text):
         if DIGIT.search(match[0]):
@@ -80,6 +88,9 @@ def describe(text: str, start: int, end: int, words: frozenset[str]) -> list[flo
         float(bool(HARMLESS_WORD.search(before.rstrip(" :='\"")))),
         kinds.count("s") / n,
         float(bool(re.search(r"[(\[{<].*[)\]}>]|\*{3}|\.\.\.", found))),
+        float(bool(SERVICE_PREFIX.match(found))),
+        float(bool(re.search(r"PRIVATE KEY-----\s+$", before))),
+        float(after[:1] == "@" and bool(re.search(r"://[^\s:/@]*:$", text[max(0, start - 80) : start]))),
     ]
 
 
@@ -101,6 +112,15 @@ def example_findings(words: list[str], n: int = 2000, seed: int = 7) -> list[tup
         lambda: "".join(draw.choices(mixed + signs, k=draw.randrange(7, 24))),
         lambda: "".join(draw.choices(mixed[:52], k=draw.randrange(10, 40))),
     ]
+    body = lambda: "\n".join(key(mixed + "+/", 64) for _ in range(draw.randrange(3, 9)))
+    block = lambda kind: f"-----BEGIN {kind}-----\n{body()}\n-----END {kind}-----"
+    prefixes = ["ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "AKIA", "AIza", "sk_live_", "npm_", "hf_"]
+    elsewhere = [
+        lambda: f"{draw.choice(prefixes)}{key(mixed, draw.choice([16, 20, 24, 36]))}",
+        lambda: f"{draw.choice(['xoxb-', 'xoxp-'])}{draw.randrange(10**10, 10**12)}-{draw.randrange(10**10, 10**12)}-{key(mixed, 24)}",
+        lambda: block(draw.choice(["RSA PRIVATE KEY", "PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY"])),
+        lambda: f"{draw.choice(['postgres', 'mysql', 'redis', 'https', 'mongodb+srv'])}://{word()}:{draw.choice(passwords)().translate({47: 95, 64: 95})}@{word()}.example.com/{word()}",
+    ]
     names = ["token", "secret", "key", "api_key", "access_key", "password", "auth_token", "client_secret", "private_key", "db_password"]
     rows = []
     for i in range(n):
@@ -110,7 +130,7 @@ def example_findings(words: list[str], n: int = 2000, seed: int = 7) -> list[tup
             name = name.upper() if draw.random() < 0.3 else name
             value = key(draw.choice([hexes, hexes.upper(), mixed, mixed + "+/"]), draw.choice([20, 24, 32, 40, 40, 64]))
             value = draw.choice(passwords)() if draw.random() < 0.5 else value
-            middle = f"{name}{sign}{quote}{value}{quote}"
+            middle = draw.choice(elsewhere)() if draw.random() < 0.3 else f"{name}{sign}{quote}{value}{quote}"
         else:
             middle = draw.choice(
                 [
@@ -121,6 +141,9 @@ def example_findings(words: list[str], n: int = 2000, seed: int = 7) -> list[tup
                     lambda: "".join(draw.choices("0123456789", k=draw.randrange(16, 20))),
                     lambda: f"{word()}-{word()}-{word()}-{word()}-{draw.randrange(2000, 2030)}",
                     lambda: f"id{sign}{quote}{key(mixed, 22)}{quote}",
+                    lambda: block(draw.choice(["PUBLIC KEY", "CERTIFICATE", "RSA PUBLIC KEY"])),
+                    lambda: f"https://{word()}:{draw.choice(['<' + word() + '>', '******', '${' + word().upper() + '}'])}@{word()}.example.com",
+                    lambda: f"{draw.choice(prefixes)}{word()}_{word()}_{word()}_{draw.randrange(9)}",
                     lambda: f"{draw.choice(names)}{sign}{quote}{word()}{quote}",
                     lambda: f"{draw.choice(names)}{sign}{draw.choice(['None', 'null', 'true', '******', '...', '<' + word() + '>', '${' + word().upper() + '}'])}",
                     lambda: f"{draw.choice(names)}{sign}{word()}{draw.choice(['.', '_'])}{word()}({word()})",
