@@ -183,7 +183,6 @@ def decode_texts(texts: DataFrame, sources: DataFrame, key: str) -> DataFrame:
     """
     # One row for each name of a known character set: a few hundred, whatever the data.
     charsets = F.broadcast(texts.sparkSession.createDataFrame(_charset_rows()))
-    labelled = sources.join(charsets, "label", "left")
     value, codec = F.col("raw"), F.col("codec")
     latin = F.decode(value, "ISO-8859-1")
     text = (
@@ -191,9 +190,8 @@ def decode_texts(texts: DataFrame, sources: DataFrame, key: str) -> DataFrame:
         .when(codec == UTF_8, _decode_utf8(value))
         .otherwise(F.call_function("translate", latin, F.col("from_chars"), F.col("to_chars")))
     )
-    by_table = computed_once(texts.join(labelled.where(codec.isNotNull()), key), "decoded", text)
+    by_table = computed_once(texts.join(sources, key).join(charsets, "label"), "decoded", text)
     kept = F.when(codec == UTF_8, F.octet_length("decoded")).otherwise(F.char_length("decoded"))
     by_table = by_table.withColumn("lost_bytes", F.octet_length(value) - kept)
-    helpers = ("codec", "from_chars", "to_chars")
-    by_codec = _decode_by_codecs(texts.join(labelled.where(codec.isNull()).drop(*helpers), key))
-    return by_table.drop(*helpers).unionByName(by_codec).drop("label")
+    by_codec = _decode_by_codecs(texts.join(sources.join(charsets, "label", "left_anti"), key))
+    return by_table.drop("codec", "from_chars", "to_chars").unionByName(by_codec).drop("label")
