@@ -88,6 +88,17 @@ def quote_history(spark: SparkSession, tables_dir: str, overhead=12.5) -> DataFr
     return timeline.quote_history(routed_records(read_feeds(spark, tables_dir)), read_requests(spark, tables_dir), overhead)
 
 
+def order_margin_erosion(spark: SparkSession, tables_dir: str, overhead=12.5) -> DataFrame:
+    """Per order: what it was quoted at the time, what its goods cost today, and whether that is a loss."""
+    return timeline.order_margin_erosion(routed_records(read_feeds(spark, tables_dir)), read_requests(spark, tables_dir), overhead)
+
+
+def late_feed_misquotes(spark: SparkSession, tables_dir: str, overhead=12.5) -> DataFrame:
+    """Requests quoted wrongly because a feed was already issued but had not arrived yet."""
+    feeds = read_feeds(spark, tables_dir)
+    return timeline.late_feed_misquotes(routed_records(feeds), feeds.feed_files, read_requests(spark, tables_dir), overhead)
+
+
 def price_list_by_feed(spark: SparkSession, tables_dir: str, overhead=12.5, quantity=20.0) -> DataFrame:
     """The price list as it stood after each feed."""
     return timeline.price_list_by_feed(routed_records(read_feeds(spark, tables_dir)), overhead, quantity)

@@ -1,12 +1,14 @@
 """Prices of the past and cheaper quantities, against the row-by-row model on whole tables."""
 
+import datetime as dt
 import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pricebook.operators.pricing import cheaper_order_quantities
-from pricebook.operators.timeline import quote_history
+from pricebook.operators.timeline import late_feed_misquotes, quote_history
 from pricebook.plans import pricing_jobs
 from pricebook.plans.catalog import build_catalog, routed_records
 from pricebook.sources.tables import read_feeds, read_requests
@@ -56,22 +58,31 @@ def test_price_list_by_feed(case):
             assert found[key][column] == value, (key, column)
 
 
-@pytest.mark.parametrize("most", [100_000, 3])
-def test_quote_history(case, most):
-    spark, tables, files, lines, requests = case
-    by_feed = lines_by_feed(lines)
-    prices, expected = {}, {}
+def quotes_from(files, lines, requests, known):
+    """Each request priced from the feeds of its supplier for which ``known(feed, request)`` holds."""
+    by_feed, catalogs, quotes = lines_by_feed(lines), {}, {}
     for r in requests.values():
-        feeds = [f for f in files if f["supplier_id"] == r["supplier_id"] and f["issued_at"] <= r["requested_at"]]
-        state = (r["supplier_id"], len(feeds))
-        if state not in prices:
-            articles, steps = plain_model.catalog(feeds, [line for f in feeds for line in by_feed.get(f["feed_id"], [])])
-            prices[state] = articles, steps
-        articles, steps = prices[state]
+        feeds = [f for f in files if f["supplier_id"] == r["supplier_id"] and known(f, r)]
+        state = (r["supplier_id"], *[f["feed_id"] for f in feeds])
+        if state not in catalogs:
+            catalogs[state] = plain_model.catalog(feeds, [line for f in feeds for line in by_feed.get(f["feed_id"], [])])
+        articles, steps = catalogs[state]
         article = articles.get((r["supplier_id"], r["article_no"]))
         ladder = plain_model.ladder(steps, r["supplier_id"], r["article_no"]) if article else []
-        row = plain_model.price(article, ladder, 12.5, r["quantity"]) if article else {"name": None, "sale_price": None, "overhead_pct": 12.5, "quantity": None}
-        expected[r["request_id"]] = row | {"found": article is not None, "order_ref": r["order_ref"]}
+        unknown = {"name": None, "sale_price": None, "overhead_pct": 12.5, "quantity": None, "total_sale_price": None, "total_calculated_purchase_price": None}
+        row = plain_model.price(article, ladder, 12.5, r["quantity"]) if article else unknown
+        quotes[r["request_id"]] = row | {"found": article is not None, "order_ref": r["order_ref"]}
+    return quotes
+
+
+def issued(feed, request):
+    return feed["issued_at"] <= request["requested_at"]
+
+
+@pytest.mark.parametrize("most", [100_000, 3])
+def test_quote_history(case, most):
+    spark, tables, files, lines, requests = case
+    expected = quotes_from(files, lines, requests, issued)
     quotes = quote_history(routed_records(read_feeds(spark, tables)), read_requests(spark, tables), most=most)
     found = {r.request_id: r.asDict() for r in quotes.collect()}
     assert found.keys() == expected.keys()
@@ -80,6 +91,44 @@ def test_quote_history(case, most):
             assert found[key][column] == value, (key, column)
 
 
+def test_order_margin_erosion(case):
+    spark, tables, files, lines, requests = case
+    then, now = quotes_from(files, lines, requests, issued), quotes_from(files, lines, requests, lambda f, r: True)
+    orders = {}
+    for key, quote in then.items():
+        orders.setdefault(quote["order_ref"], []).append((quote["total_sale_price"], now[key]["total_calculated_purchase_price"]))
+    found = {r.order_ref: r for r in pricing_jobs.order_margin_erosion(spark, tables).collect()}
+    assert found.keys() == orders.keys()
+    for order, totals in orders.items():
+        both = [t for t in totals if None not in t]
+        sale, cost = (round(sum(t[n] for t in both), 2) if both else None for n in (0, 1))
+        margin = round(sale - cost, 2) if both else None
+        assert tuple(found[order])[1:] == (len(both), len(totals) - len(both), sale, cost, margin, margin < 0 if both else None)
+
+
+@pytest.mark.parametrize("delay_days", [0, 20])
+def test_late_feed_misquotes(case, delay_days):
+    """Also with every third feed much later, so that feeds overtake each other."""
+    spark, tables, files, lines, requests = case
+    late = {f["feed_id"] for f in files if f["feed_id"] % 3 == 0}
+    arrived = {f["feed_id"]: f["received_at"] + dt.timedelta(days=delay_days * (f["feed_id"] in late)) for f in files}
+    right = quotes_from(files, lines, requests, issued)
+    quoted = quotes_from(files, lines, requests, lambda f, r: issued(f, r) and arrived[f["feed_id"]] <= r["requested_at"])
+    expected = {}
+    for key, r in requests.items():
+        missing = sum(f["supplier_id"] == r["supplier_id"] and issued(f, r) and arrived[f["feed_id"]] > r["requested_at"] for f in files)
+        a, b = quoted[key], right[key]
+        if (a["found"], a["sale_price"]) != (b["found"], b["sale_price"]):
+            totals = a["total_sale_price"], b["total_sale_price"]
+            difference = None if None in totals else round(totals[1] - totals[0], 2)
+            expected[key] = (a["found"], b["found"], a["sale_price"], b["sale_price"], difference, missing)
+    feeds = read_feeds(spark, tables)
+    register = feeds.feed_files.withColumn("received_at", F.expr(f"received_at + make_dt_interval(if(feed_id % 3 = 0, {delay_days}, 0))"))
+    rows = late_feed_misquotes(routed_records(feeds), register, read_requests(spark, tables))
+    assert {r.request_id: tuple(r)[5:] for r in rows.collect()} == expected
+    assert expected or not delay_days
+
+
 # A made-up feed for the test: overlapping and open ranges, a step without a value, one for list prices.
 STEPS = [("01", 2, "10", "1", "9"), ("02", 2, "8", "10", "99"), ("03", 2, "5", "100", ""), ("04", 2, "1", "60", "60"),
          ("05", 2, "", "200", "200"), ("06", 1, "0,1", "20", ""), ("07", 2, "3,333", "150,5", "170")]
