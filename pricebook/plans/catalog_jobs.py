@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebook.operators import history, ladder, lookup, records, tiers
-from pricebook.operators.merge import ARTICLE_KEY, Catalog, article_registers
+from pricebook.operators import consolidate, guard, history, ladder, lookup, records, tiers
+from pricebook.operators.merge import ARTICLE_KEY, Catalog, Changes, article_registers
 from pricebook.operators.quality import strict_load_check
 from pricebook.plans.catalog import article_changes, build_catalog, feed_changes, routed_records
 from pricebook.sources.feed_files import read_feed_files
@@ -99,6 +99,38 @@ def load_feeds_strictly(feeds: FeedTables, root: str) -> DataFrame:
     return write_catalog(build_catalog(applied), root).articles
 
 
+def guarded_load(spark: SparkSession, tables_dir: str, limit: float = 25.0, target: str | None = None) -> DataFrame:
+    """Load every feed except prices that jump by more than ``limit`` percent; return the written articles."""
+    return load_feeds_guarded(read_feeds(spark, tables_dir), target or new_run_folder(spark, "guarded_load"), limit)
+
+
+def load_feeds_guarded(feeds: FeedTables, root: str, limit: float) -> DataFrame:
+    """Write the catalog of some feeds without implausible prices, and return its articles with ``held_prices``.
+
+    The prices held back go to the table ``held_prices`` for review, with feed, line, current and refused price;
+    malformed records go to ``rejects``.
+    """
+    spark = feeds.feed_files.sparkSession
+    registers = feed_changes(feeds).registers
+    guard.held_prices(registers, limit).write.parquet(f"{root}/held_prices")
+    held = spark.read.parquet(f"{root}/held_prices")
+    records.rejected_records(routed_records(feeds), feeds.feed_files).write.parquet(f"{root}/rejects")
+    catalog = write_catalog(Changes(guard.without_held(registers, held)).merged(), root)
+    return guard.with_held_counts(catalog.articles, held)
+
+
+def consolidate_feeds(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write one full feed per supplier that loads to the current catalog, and return its numbered lines."""
+    return write_full_feeds(catalog_from(spark, tables_dir), target or new_run_folder(spark, "consolidate_feeds"))
+
+
+def write_full_feeds(catalog: Catalog, root: str) -> DataFrame:
+    """Write a catalog as full feeds, one per supplier: the table ``feeds`` of (supplier_id, line_no, line)."""
+    pieces = consolidate.write_in_pieces(consolidate.catalog_lines(catalog), f"{root}/pieces")
+    consolidate.numbered_lines(pieces).write.parquet(f"{root}/feeds")
+    return pieces.sparkSession.read.parquet(f"{root}/feeds")
+
+
 def catalog_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None, version: int = 1) -> DataFrame:
     """Save both merged tables as a snapshot version, a folder of its own, and return the reopened articles."""
     root = f"{target or new_run_folder(spark, 'catalog_snapshot')}/version={version}"

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricebook.functions.rounding import DEFAULT_DIGITS, validate_digits
-from pricebook.operators import approx, lookup, pricing, timeline
+from pricebook.operators import approx, lookup, pricing, purchasing, timeline
+from pricebook.operators.details import article_details
 from pricebook.operators.ladder import first_tier, matching_tier
 from pricebook.operators.merge import ARTICLE_KEY, Catalog
 from pricebook.plans.catalog import build_catalog, routed_records
 from pricebook.plans.catalog_jobs import catalog_from
 from pricebook.sources import export
+from pricebook.sources.feeds import feed_lines_text
 from pricebook.sources.store import write_catalog
 from pricebook.sources.tables import read_feeds, read_requests
 from pricebook.sources.workspace import new_run_folder
@@ -109,6 +111,27 @@ def cheaper_order_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.cheaper_order_quantities(_prices_from(spark, tables_dir), read_requests(spark, tables_dir))
 
 
+def weekly_bulk_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What buying each week's requests for an article together saves."""
+    return purchasing.weekly_bulk_purchases(_prices_from(spark, tables_dir), read_requests(spark, tables_dir))
+
+
+def cheapest_suppliers(spark: SparkSession, tables_dir: str, quantity: float = 20.0) -> DataFrame:
+    """Articles that other suppliers sell too, and the cheapest of their offers."""
+    details = article_details(feed_lines_text(read_feeds(spark, tables_dir)))
+    return purchasing.cheapest_suppliers(_prices_from(spark, tables_dir), details, quantity)
+
+
+def shop_articles(spark: SparkSession, tables_dir: str, overhead=12.5) -> DataFrame:
+    """Everything a web shop shows of an article: names, long text, groups, barcode, tax rate and sale price."""
+    details = article_details(feed_lines_text(read_feeds(spark, tables_dir)))
+    priced = pricing.price_list(_prices_from(spark, tables_dir), overhead, None).select(*ARTICLE_KEY, "name", "unit", "sale_price")
+    groups = ["product_group", "group_short", "group_name", "ean", "vat_pct"]
+    return priced.join(details, ARTICLE_KEY, "left").select(
+        *ARTICLE_KEY, "name", "extra_description", "unit", *groups, "sale_price", "long_text"
+    )
+
+
 def _measures(catalog: Catalog, overhead, quantity, digits=DEFAULT_DIGITS) -> DataFrame:
     return pricing.price_rows(pricing.priced_base(catalog), overhead, quantity, digits)
 
