@@ -218,6 +218,11 @@ def quote_requests(
     across tasks by adaptive skew-join handling, since the catalog side holds
     one row per key.
     """
+    return quotes_from_base(priced_base(catalog), requests, overhead, digits)
+
+
+def quotes_from_base(base: DataFrame, requests: DataFrame, overhead=12.5, digits=DEFAULT_DIGITS) -> DataFrame:
+    """Quotes as in :func:`quote_requests`, from the articles and tiers of a catalog as :func:`priced_base` gives them."""
     distinct = requests.dropDuplicates(["request_id"]).select(
         "request_id",
         "order_ref",
@@ -225,8 +230,7 @@ def quote_requests(
         "article_no",
         F.col("quantity").cast("double").alias("request_quantity"),
     )
-    base = priced_base(catalog).withColumn("found", F.lit(True))
-    joined = distinct.join(base, ARTICLE_KEY, "left").withColumn(
+    joined = distinct.join(base.withColumn("found", F.lit(True)), ARTICLE_KEY, "left").withColumn(
         "found", F.coalesce(F.col("found"), F.lit(False))
     )
     return priced_quotes(joined, overhead, digits=digits)

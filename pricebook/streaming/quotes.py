@@ -1,5 +1,8 @@
 """Streaming quotes: price requests as they arrive against a fixed catalog.
 
+The catalog comes as a saved price base (:func:`~pricebook.sources.store.save_price_base`),
+so a batch neither merges nor shuffles it.
+
 Repeated request ids are dropped across batches by streaming deduplication
 (state kept in the checkpoint; an optional watermark on requested_at bounds
 it when copies are known to arrive close together). Each micro-batch is
@@ -12,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricebook.operators.merge import Catalog
-from pricebook.operators.pricing import QUOTE_COLUMNS, quote_requests
+from pricebook.operators.pricing import QUOTE_COLUMNS, quotes_from_base
 
 REQUEST_SCHEMA = (
     "request_id bigint, order_ref string, supplier_id bigint, article_no string, "
@@ -31,13 +33,13 @@ def read_request_stream(spark: SparkSession, source: str, files_per_batch: int |
 class QuoteStream:
     """Prices streamed requests and appends them to an output table."""
 
-    def __init__(self, catalog: Catalog, output: str, overhead=12.5):
-        self.catalog = catalog
+    def __init__(self, prices: DataFrame, output: str, overhead=12.5):
+        self.prices = prices
         self.output = output.rstrip("/")
         self.overhead = overhead
 
     def process_batch(self, requests: DataFrame, batch_id: int) -> None:
-        priced = quote_requests(self.catalog, requests, self.overhead)
+        priced = quotes_from_base(self.prices, requests, self.overhead)
         priced.write.mode("overwrite").parquet(f"{self.output}/batch_id={batch_id}")
 
     def start(

@@ -5,7 +5,11 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
+from pricebook.operators.pricing import quotes_from_base
 from pricebook.plans import catalog_jobs, pricing_jobs
+from pricebook.plans.catalog import build_catalog
+from pricebook.sources.store import save_price_base
+from pricebook.sources.tables import read_feeds, read_requests
 from tests import plain_model
 
 
@@ -105,3 +109,14 @@ def test_quotes_match_the_model(spark, tables):
                 assert row[col] == value, (rid, col)
         else:
             assert row["sale_price"] is None and row["overhead_pct"] == 12.5
+
+
+def test_quotes_from_a_saved_price_base(spark, tables, tmp_path):
+    """The quotes are the same, and of the two sides only the requests are shuffled."""
+    catalog = build_catalog(read_feeds(spark, tables), prices_only=True)
+    prices = save_price_base(catalog, str(tmp_path / "prices"))
+    quotes = quotes_from_base(prices.hint("merge"), read_requests(spark, tables))
+    plan = quotes._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffled) == 2 and sum("request_id" in line for line in shuffled) == 1 and "Bucketed: true" in plan
+    assert rows(quotes) == rows(pricing_jobs.quote_requests(spark, tables))
