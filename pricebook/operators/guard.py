@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.operators.merge import ARTICLE_KEY, REGISTER_KEY
+from pricebook.operators.records import ARTICLE, STEP, article_fields, list_price, purchase_price, step_fields, valid_records
 
-PRICE_SIDES = ("list_price", "purchase_price")
+# Place of the price among the fields of an article record.
+PRICE_FIELD = 8
 STEP_SIDE = "step"
 PLACE = ["issued_at", "feed_id", "line_no"]
 HELD_SCHEMA = (
@@ -27,18 +29,23 @@ HELD_SCHEMA = (
 )
 
 
-def price_settings(registers: DataFrame) -> DataFrame:
+def price_settings(records: DataFrame) -> DataFrame:
     """One narrow row per record that sets a price: key, side (list_price, purchase_price or step), place and price."""
-    side = F.when(F.col("row").isNotNull(), STEP_SIDE)
-    for name in PRICE_SIDES:
-        side = side.when(F.col(name).isNotNull(), name)
-    at = F.coalesce("row.at", "raw_line.at")
-    price = F.coalesce("row.v.value", *[f"{name}.v" for name in PRICE_SIDES])
-    settings = registers.select(*REGISTER_KEY, side.alias("side"), *[at[c].alias(c) for c in PLACE], price.alias("price"))
+    article, step = article_fields(F.col("fields")), step_fields(F.col("fields"))
+    is_step, kind, value = F.col("record_type") == STEP, article["price_type"], article["price_value"]
+    side = F.when(is_step, STEP_SIDE).when(list_price(kind, value).isNotNull(), "list_price").when(purchase_price(kind, value).isNotNull(), "purchase_price")
+    settings = valid_records(records).select(
+        "supplier_id",
+        article["article_no"].alias("article_no"),
+        F.when(is_step, step["step_code"]).alias("step_code"),
+        side.alias("side"),
+        *PLACE,
+        F.when(is_step, step["value"]).otherwise(value).alias("price"),
+    )
     return settings.where("side is not null")
 
 
-def held_prices(registers: DataFrame, limit: float = 25.0) -> DataFrame:
+def held_prices(records: DataFrame, limit: float = 25.0) -> DataFrame:
     """Prices more than ``limit`` percent off the current price of their article side or step, with both prices.
 
     A missing price, or a current one that is not above 0, holds nothing back. Copies of a line count once.
@@ -68,17 +75,16 @@ def held_prices(registers: DataFrame, limit: float = 25.0) -> DataFrame:
             columns = [*rows.columns[:-1], pa.array(before, pa.float64()), rows.columns[-1]]
             yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names[:-1], "current_price", "refused_price"])
 
-    in_order = price_settings(registers).repartition(*group).sortWithinPartitions(*group, *PLACE)
+    in_order = price_settings(records).repartition(*group).sortWithinPartitions(*group, *PLACE)
     return in_order.mapInArrow(run, HELD_SCHEMA)
 
 
-def without_held(registers: DataFrame, held: DataFrame) -> DataFrame:
-    """Registers without the prices held back: a step record goes whole, an article record loses its price only."""
-    at = F.coalesce("row.at", "raw_line.at")
-    lines = held.select("feed_id", "line_no").distinct().withColumn("refused", F.lit(True))
-    placed = registers.withColumns({"feed_id": at["feed_id"], "line_no": at["line_no"]})
-    marked = placed.join(lines, ["feed_id", "line_no"], "left").where("refused is null or row is null")
-    return marked.withColumns({name: F.when(F.col("refused").isNull(), F.col(name)) for name in PRICE_SIDES}).select(registers.columns)
+def without_held(records: DataFrame, held: DataFrame) -> DataFrame:
+    """Records without the prices held back: a step record goes whole, an article record loses its price only."""
+    lines = held.select("feed_id", "line_no").withColumn("refused", F.lit(True))
+    marked = records.join(lines, ["feed_id", "line_no"], "left").where((F.col("record_type") == ARTICLE) | F.col("refused").isNull())
+    before_price = F.slice("fields", 1, PRICE_FIELD)
+    return marked.withColumn("fields", F.when(F.col("refused"), before_price).otherwise(F.col("fields"))).drop("refused")
 
 
 def with_held_counts(articles: DataFrame, held: DataFrame) -> DataFrame:

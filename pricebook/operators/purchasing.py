@@ -49,34 +49,43 @@ def weekly_bulk_purchases(catalog: Catalog, requests: DataFrame) -> DataFrame:
     )
 
 
-# What two offers have in common if they are for the same article: all columns of a group, none of them null.
-SAME_ARTICLE = {"by_ean": ["unit", "ean"], "by_name": ["unit", "words"], "by_both": ["unit", "ean", "words"]}
-
-
 def name_words(name: Column) -> Column:
     """The distinct lower-case words of a name in order, null if it has none."""
     words = F.array_remove(F.array_sort(F.array_distinct(F.split(F.lower(name), r"\p{IsWhite_Space}+"))), "")
     return F.when(F.size(words) > 0, words)
 
 
-def offers_of_others(articles: DataFrame, name: str, same: list[str]) -> DataFrame:
-    """Articles with ``name``: number and cheapest of the offers that other suppliers make for the same article.
+# Articles are the same if all of these are equal; what a kind of likeness doesn't compare is left empty.
+LIKENESS = ["kind", "unit", "ean", "words"]
+
+
+def by_likeness(articles: DataFrame) -> DataFrame:
+    """Each article once by barcode, once by name and once by both, as far as it has them."""
+    no_words = F.array().cast("array<string>")
+    ways = F.array(
+        F.struct(F.lit("ean").alias("kind"), F.col("ean"), no_words.alias("words")),
+        F.struct(F.lit("name").alias("kind"), F.lit("").alias("ean"), F.col("words")),
+        F.struct(F.lit("both").alias("kind"), F.col("ean"), F.col("words")),
+    )
+    return articles.select(*ARTICLE_KEY, "unit", "price", F.inline(ways)).dropna(subset=LIKENESS)
+
+
+def offers_of_others(alike: DataFrame) -> DataFrame:
+    """Per group of like articles and supplier: number and cheapest of the offers that other suppliers make.
 
-    Each group of like articles is summed up per supplier first. The two suppliers with the cheapest offers are enough
-    to know the best offer of another supplier for every article, so no two articles are ever paired.
+    Groups are summed up per supplier first, and the two suppliers with the cheapest offers are enough to know the best
+    one for every supplier. So no two articles are ever paired, and a group gathers one entry per supplier.
     """
-    offer = F.struct(F.col("price"), F.col("supplier_id"), F.col("article_no"))
-    suppliers = articles.where(F.col("price") > 0).dropna(subset=same).groupBy(*same, "supplier_id").agg(
-        F.count("*").alias("own"), F.min(offer).alias("best")
+    offer = F.when(F.col("price") > 0, F.struct("price", "supplier_id", "article_no"))
+    suppliers = alike.groupBy(*LIKENESS, "supplier_id").agg(F.count(offer).alias("own"), F.min(offer).alias("best"))
+    groups = suppliers.groupBy(*LIKENESS).agg(
+        F.sum("own").alias("total"),
+        F.slice(F.array_sort(F.collect_list("best")), 1, 2).alias("cheapest"),
+        F.collect_list(F.struct("supplier_id", "own")).alias("suppliers"),
     )
-    groups = suppliers.groupBy(*same).agg(F.sum("own").alias("all"), F.min("best").alias("first"), F.min_by(F.col("supplier_id"), F.col("best")).alias("leader"))
-    others = suppliers.join(groups.select(*same, "leader"), same).where(F.col("supplier_id") != F.col("leader"))
-    second = others.groupBy(*same).agg(F.min("best").alias("second"))
-    own = suppliers.select(*same, "supplier_id", "own")
-    met = articles.join(groups.join(second, same, "left"), same, "left").join(own, [*same, "supplier_id"], "left")
-    count = F.coalesce(F.col("all") - F.coalesce("own", F.lit(0)), F.lit(0))
-    best = F.when(F.col("leader") == F.col("supplier_id"), F.col("second")).otherwise(F.col("first"))
-    return met.select(*articles.columns, F.struct(count.alias("offers"), best.alias("best")).alias(name))
+    each = groups.select(*LIKENESS, "total", "cheapest", F.inline("suppliers"))
+    others = F.filter("cheapest", lambda best: best["supplier_id"] != F.col("supplier_id"))
+    return each.select(*LIKENESS, "supplier_id", (F.col("total") - F.col("own")).alias("offers"), F.get(others, F.lit(0)).alias("best"))
 
 
 def cheapest_suppliers(catalog: Catalog, details: DataFrame, quantity: float = 20.0) -> DataFrame:
@@ -87,11 +96,12 @@ def cheapest_suppliers(catalog: Catalog, details: DataFrame, quantity: float = 2
     price = resolved_price(F.col("purchase_tiers"), F.col("purchase_price"), F.lit(float(quantity)))
     priced = priced_base(catalog).select(*ARTICLE_KEY, "unit", name_words(F.col("name")).alias("words"), price.alias("price"))
     articles = priced.join(details.select(*ARTICLE_KEY, "ean"), ARTICLE_KEY, "left")
-    for name, same in SAME_ARTICLE.items():
-        articles = offers_of_others(articles, name, same)
-    # Offers alike in both ways are counted in both groups.
-    offers = F.col("by_ean.offers") + F.col("by_name.offers") - F.col("by_both.offers")
-    best = articles.withColumn("best", F.least("by_ean.best", "by_name.best")).withColumn("offers", offers).where("offers > 0")
+    alike = by_likeness(articles)
+    is_both = F.col("kind") == "both"
+    # Offers alike in both ways are counted by barcode and by name.
+    best = alike.join(offers_of_others(alike), [*LIKENESS, "supplier_id"]).groupBy(*ARTICLE_KEY, "price").agg(
+        F.sum(F.when(is_both, -F.col("offers")).otherwise(F.col("offers"))).alias("offers"), F.min("best").alias("best")
+    ).where("offers > 0")
     return best.select(
         *ARTICLE_KEY,
         F.col("price").alias("purchase_price"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebook.operators import consolidate, guard, history, ladder, lookup, records, tiers
-from pricebook.operators.merge import ARTICLE_KEY, Catalog, Changes, article_registers
+from pricebook.operators.merge import ARTICLE_KEY, Catalog, Changes, article_registers, record_registers
 from pricebook.operators.quality import strict_load_check
 from pricebook.plans.catalog import article_changes, build_catalog, feed_changes, routed_records
 from pricebook.sources.feed_files import read_feed_files
@@ -111,11 +111,11 @@ def load_feeds_guarded(feeds: FeedTables, root: str, limit: float) -> DataFrame:
     malformed records go to ``rejects``.
     """
     spark = feeds.feed_files.sparkSession
-    registers = feed_changes(feeds).registers
-    guard.held_prices(registers, limit).write.parquet(f"{root}/held_prices")
+    routed = routed_records(feeds)
+    guard.held_prices(routed, limit).write.parquet(f"{root}/held_prices")
     held = spark.read.parquet(f"{root}/held_prices")
-    records.rejected_records(routed_records(feeds), feeds.feed_files).write.parquet(f"{root}/rejects")
-    catalog = write_catalog(Changes(guard.without_held(registers, held)).merged(), root)
+    records.rejected_records(routed, feeds.feed_files).write.parquet(f"{root}/rejects")
+    catalog = write_catalog(Changes(record_registers(guard.without_held(routed, held))).merged(), root)
     return guard.with_held_counts(catalog.articles, held)
 
 

@@ -11,7 +11,7 @@ from pricebook.operators.guard import held_prices
 from pricebook.operators.merge import ARTICLE_KEY, STEP_KEY
 from pricebook.operators.purchasing import cheapest_suppliers
 from pricebook.plans import catalog_jobs, pricing_jobs
-from pricebook.plans.catalog import build_catalog, feed_changes
+from pricebook.plans.catalog import build_catalog, routed_records
 from pricebook.sources.store import read_price_steps
 from pricebook.sources.tables import FeedTables, read_feeds
 from pricebook.sources.workspace import new_run_folder
@@ -163,10 +163,10 @@ def test_guard_follows_the_price_that_stays(spark):
     prices = [100, 130, 120, 149, 151, 0, 110, "", 500]
     feeds = feed_tables(spark, [{"feed_id": 1, "lines": [f"A;N;P;Pipe;;M;;1;{p}" for p in prices]}])
     twice = FeedTables(feeds.feed_files, feeds.feed_lines.union(feeds.feed_lines))
-    rows = held_prices(feed_changes(twice).registers).orderBy("line_no").collect()
+    rows = held_prices(routed_records(twice)).orderBy("line_no").collect()
     assert [(r.line_no, r.current_price, r.refused_price) for r in rows] == [(2, 100, 130), (6, 151, 0), (7, 151, 110), (9, 151, 500)]
     with pytest.raises(ValueError):
-        held_prices(feed_changes(feeds).registers, -1)
+        held_prices(routed_records(feeds), -1)
 
 
 def test_consolidate_feeds(case):
