@@ -11,6 +11,7 @@ from pricebook.plans.catalog import build_catalog
 from pricebook.sources.store import save_price_base
 from pricebook.sources.tables import read_feeds, read_requests
 from tests import plain_model
+from tests.helpers import feed_tables
 
 
 @pytest.fixture(scope="module", params=["odd"])
@@ -49,6 +50,30 @@ def test_replay_round_size_does_not_matter(spark, tables, per_round):
     assert rows(catalog_jobs.replay_feeds_incrementally(spark, tables, per_round)) == expected
 
 
+def test_replay_rounds_write_only_what_they_change(spark, tmp_path):
+    full = [f"A;N;R{n};Part {n};;PCS;1;1;5" for n in range(20)] + ["Z;N;R1;01;1;t;;1;+;1;1;4;;1;1;9"]
+    feeds = feed_tables(
+        spark,
+        [
+            {"feed_id": 1, "lines": full},
+            {"feed_id": 2, "lines": ["A;N;R1;;;;1;2;3"]},
+            {"feed_id": 3, "lines": ["A;N;R2;Renamed;;;1;1;"]},
+            {"feed_id": 4, "lines": ["A;N;R1;;;;1;1;6"]},
+        ],
+    )
+    feeds.feed_files.write.parquet(str(tmp_path / "feed_files.parquet"))
+    feeds.feed_lines.write.parquet(str(tmp_path / "feed_lines.parquet"))
+    got = catalog_jobs.replay_feeds_incrementally(spark, str(tmp_path), 1, str(tmp_path / "replayed"))
+    assert rows(got) == rows(build_catalog(feeds).articles)
+
+    def written(number, table):
+        return rows(spark.read.parquet(str(tmp_path / f"replayed/round={number}/{table}")))
+
+    assert written(1, "articles") == [(1, "R1", "Part 1", "PCS", 5.0, 3.0, "A;N;R1;;;;1;2;3")]
+    assert written(2, "articles") == [(1, "R2", "Renamed", "PCS", 5.0, None, "A;N;R2;Renamed;;;1;1;")]
+    assert written(1, "price_steps") == [] and len(written(3, "price_steps")) == 1
+
+
 @pytest.mark.parametrize("cutoff", ["2026-01-20T00:00:00Z", "2030-01-01T00:00:00Z"])
 def test_apply_feed_cutoff_does_not_matter(spark, tables, cutoff):
     at = dt.datetime.fromisoformat(cutoff.replace("Z", "+00:00"))
