@@ -127,43 +127,47 @@ def resent_feeds(feeds: FeedTables) -> DataFrame:
 
     Each feed gets a content fingerprint: its distinct line count plus two
     independent sums of 64-bit and 32-bit line hashes, summed as decimals so
-    line order does not matter and sums never overflow. Feeds of a supplier
-    with equal fingerprints are candidate copies; each candidate is then
-    confirmed line by line against its first copy, joining only the lines of
-    candidate feeds.
+    line order does not matter and sums never overflow. Only the hashes are
+    shuffled for that, not the lines. Feeds of a supplier with equal
+    fingerprints are candidate copies; each candidate is then confirmed line
+    by line against its first copy, shuffling the lines of such feeds once.
     """
-    lines = feeds.feed_lines.dropDuplicates(["feed_id", "line_no"])
-    prints = lines.groupBy("feed_id").agg(
+    hashes = feeds.feed_lines.select(
+        "feed_id",
+        "line_no",
+        F.xxhash64("line_no", "raw").alias("h1"),
+        F.hash("raw", "line_no").alias("h2"),
+        F.octet_length("raw").alias("bytes"),
+    )
+    prints = hashes.dropDuplicates(["feed_id", "line_no"]).groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.xxhash64("line_no", "raw").cast("decimal(20,0)")).alias("h1"),
-        F.sum(F.hash("raw", "line_no").cast("decimal(20,0)")).alias("h2"),
-        F.sum(F.octet_length("raw")).alias("bytes"),
+        F.sum(F.col("h1").cast("decimal(20,0)")).alias("h1"),
+        F.sum(F.col("h2").cast("decimal(20,0)")).alias("h2"),
+        F.sum("bytes").alias("bytes"),
     )
     register = feeds.feed_files.select("feed_id", "supplier_id")
-    keyed = prints.join(register, "feed_id")
-    content = ["supplier_id", "lines", "h1", "h2", "bytes"]
-    first = Window.partitionBy(*content)
+    alike = Window.partitionBy("supplier_id", "lines", "h1", "h2", "bytes")
     candidates = (
-        keyed.withColumn("first_feed_id", F.min("feed_id").over(first))
-        .filter(F.col("feed_id") != F.col("first_feed_id"))
-        .select("feed_id", "supplier_id", "first_feed_id", F.col("lines").cast("bigint"))
-    )
-    involved = candidates.select("feed_id").unionByName(
-        candidates.select(F.col("first_feed_id").alias("feed_id"))
-    )
-    candidate_lines = lines.join(involved, "feed_id", "left_semi")
-    copy = candidate_lines.join(candidates.select("feed_id", "first_feed_id"), "feed_id")
-    original = candidate_lines.select(
-        F.col("feed_id").alias("first_feed_id"), "line_no", F.col("raw").alias("first_raw")
+        prints.join(register, "feed_id")
+        .withColumns({"first_feed_id": F.min("feed_id").over(alike), "feeds": F.count(F.lit(1)).over(alike)})
+        .filter(F.col("feeds") > 1)
+        .select("feed_id", "supplier_id", "first_feed_id", "lines")
     )
-    matched = (
-        copy.join(original, ["first_feed_id", "line_no"])
-        .filter(F.col("raw") == F.col("first_raw"))
-        .groupBy("feed_id")
-        .agg(F.count(F.lit(1)).alias("matched"))
+    # Candidates are a few rows of the feed register: sent to the lines, so that other feeds' lines are not shuffled.
+    # Equal line numbers of a first feed and its copies meet in one partition, which serves both steps below.
+    place = ["first_feed_id", "line_no"]
+    lines = (
+        feeds.feed_lines.join(F.broadcast(candidates), "feed_id")
+        .repartition(*place)
+        .dropDuplicates([*place, "feed_id"])
     )
+    is_first = F.col("feed_id") == F.col("first_feed_id")
+    first_raw = F.max(F.when(is_first, F.col("raw"))).over(Window.partitionBy(*place))
     return (
-        candidates.join(matched, "feed_id")
+        lines.withColumn("first_raw", first_raw)
+        .filter(~is_first & F.col("line_no").isNotNull() & (F.col("raw") == F.col("first_raw")))
+        .groupBy("feed_id", "supplier_id", "first_feed_id", "lines")
+        .agg(F.count(F.lit(1)).alias("matched"))
         .filter(F.col("matched") == F.col("lines"))
         .select("feed_id", "supplier_id", "first_feed_id", "lines")
     )

@@ -186,6 +186,12 @@ def test_resent_feeds_on_built_feeds(spark):
     assert got == [(31, 1, 30, 2), (34, 1, 30, 2)]
 
 
+def test_resent_feeds_reads_the_lines_twice(spark, odd):
+    """Once for the fingerprints, whose shuffle has no line texts, and once to compare lines."""
+    plan = feed_jobs.resent_feeds(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "raw#" in line for line in plan.splitlines()) == 2
+
+
 def test_article_overview(spark, odd):
     overview = {r.supplier_id: r for r in catalog_jobs.article_overview(spark, odd).collect()}
     firsts = {r.supplier_id: r.first_article_no for r in catalog_jobs.first_article(spark, odd).collect()}
