@@ -1,11 +1,12 @@
 """Streaming ingest of feed lines into the current catalog.
 
 Feed lines arrive as a stream, in any order and split into any batches; the
-feed register is a static table. The latest value of every article and step is
-a streaming aggregation, so Spark keeps it in its state store and takes care of
-progress and restarts. Each micro-batch gives the registers that it changed,
-with all their latest values, which are written to the batch's own folder; a
-batch that is run again after a restart replaces what it wrote.
+feed register is a static table. Each micro-batch is merged into registers,
+the latest value it has of every article and step, which are written to the
+batch's own folder. The catalog is the merge of all of them, made when it is
+read, so a stream keeps no state in memory and a batch costs what it holds,
+however large the catalog is. Spark's checkpoint takes care of progress; a batch
+that is run again after a restart replaces what it wrote.
 
 Registers carry feed positions, so a late line of an earlier feed never
 overrides a later feed's value.
@@ -42,12 +43,13 @@ class FeedIngest:
     def registers(self) -> str:
         return f"{self.root}/registers"
 
-    def process_batch(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self.registers}/batch={batch_id}")
+    def process_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Merge a batch's changes, a register row for each record, into the saved catalog."""
+        merge_registers(changes).write.mode("overwrite").parquet(f"{self.registers}/batch={batch_id}")
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        latest = feed_changes(FeedTables(self.feed_files, lines)).merged().state
-        writer = latest.writeStream.outputMode("update").foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+        changes = feed_changes(FeedTables(self.feed_files, lines)).registers
+        writer = changes.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
