@@ -3,6 +3,7 @@
 import pytest
 
 from pricebook.streaming.ingest import FeedIngest, read_feed_line_stream
+from pricebook.streaming.price_changes import PriceChangeFeed
 from tests.helpers import feed_tables
 
 # Made up for these tests: feed 2 raises a price and adds an article; the first batch has it, before feed 1.
@@ -38,3 +39,13 @@ def test_ingest_keeps_no_state_in_memory(spark, feeds, tmp_path):
     query = run(ingest, spark, tmp_path)
     assert len(query.recentProgress) >= 3 and not any(p.stateOperators for p in query.recentProgress)
     assert articles(ingest) == CURRENT
+
+
+def test_price_changes_are_those_to_the_current_price_list(spark, feeds, tmp_path):
+    feed = PriceChangeFeed(feeds.feed_files, str(tmp_path / "catalog"))
+    query = run(feed, spark, tmp_path)
+    assert not any(p.stateOperators for p in query.recentProgress)
+    changes = sorted((r.batch, r.article_no, r.name, r.list_price) for r in feed.changes().collect())
+    first = [(0, "R1", "", 6.0), (0, "R3", "Part three", 8.0)]
+    assert changes == first + [(1, "R1", "Part one", 6.0), (1, "R2", "Part two", 7.0)]
+    assert sorted((r.article_no, r.name, r.list_price) for r in feed.current_prices().collect()) == CURRENT
