@@ -1,6 +1,9 @@
 """Streams of feed lines, in batches that come in another order than their feeds."""
 
+import os
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pricebook.streaming.ingest import FeedIngest, read_feed_line_stream
 from pricebook.streaming.price_changes import PriceChangeFeed
@@ -41,6 +44,21 @@ def test_ingest_keeps_no_state_in_memory(spark, feeds, tmp_path):
     assert articles(ingest) == CURRENT
 
 
+def test_restarted_ingest_needs_no_saved_state(spark, feeds, tmp_path):
+    class Stopped(FeedIngest):
+        def process_batch(self, changes, batch_id):
+            super().process_batch(changes, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("stopped within a batch")
+
+    with pytest.raises(StreamingQueryException):
+        run(Stopped(feeds.feed_files, str(tmp_path / "catalog")), spark, tmp_path)
+    ingest = FeedIngest(feeds.feed_files, str(tmp_path / "catalog"))
+    run(ingest, spark, tmp_path)
+    assert not os.path.exists(tmp_path / "checkpoint" / "state")
+    assert articles(ingest) == CURRENT
+
+
 def test_price_changes_are_those_to_the_current_price_list(spark, feeds, tmp_path):
     feed = PriceChangeFeed(feeds.feed_files, str(tmp_path / "catalog"))
     query = run(feed, spark, tmp_path)
