@@ -1,10 +1,12 @@
 """Streams of feed lines, in batches that come in another order than their feeds."""
 
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricebook.plans.catalog import feed_changes
 from pricebook.streaming.ingest import FeedIngest, read_feed_line_stream
 from pricebook.streaming.price_changes import PriceChangeFeed
 from tests.helpers import feed_tables
@@ -67,3 +69,11 @@ def test_price_changes_are_those_to_the_current_price_list(spark, feeds, tmp_pat
     first = [(0, "R1", "", 6.0), (0, "R3", "Part three", 8.0)]
     assert changes == first + [(1, "R1", "Part one", 6.0), (1, "R2", "Part two", 7.0)]
     assert sorted((r.article_no, r.name, r.list_price) for r in feed.current_prices().collect()) == CURRENT
+
+
+def test_code_that_parses_records_is_compiled(feeds, capsys):
+    state = feed_changes(feeds).merged().state
+    assert len(state.collect()) == 3
+    state.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # bytes; the JVM interprets longer methods
